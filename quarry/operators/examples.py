@@ -65,7 +65,7 @@ def feature_stats(examples: DataFrame) -> DataFrame:
     total = examples.agg(F.count(F.lit(1)).alias("n_total"))
     per_feature = entries(examples, "label").groupBy("feature").agg(
         F.count(F.lit(1)).alias("n_rows"),
-        F.sum((F.col("label") > 0.5).cast("long")).alias("n_positive"),
+        F.count(F.when(F.col("label") > 0.5, 1)).alias("n_positive"),
         F.sum("value").alias("sum_value"),
         F.max("value").alias("max_value"),
     )

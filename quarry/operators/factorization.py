@@ -40,6 +40,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from quarry import storage
 from quarry.functions.hashing import DEFAULT_SEED, hashed_factor
 
 # Fixed-side factor tables at most this many rows are broadcast to the join.
@@ -181,20 +182,20 @@ class TrainingStopped(RuntimeError):
     """Raised when a run is asked to stop after a given half-step."""
 
 
-def _done(path: str) -> bool:
-    return os.path.exists(os.path.join(path, "_SUCCESS"))
+def _done(spark: SparkSession, path: str) -> bool:
+    return storage.exists(spark, os.path.join(path, "_SUCCESS"))
 
 
 def _half_dir(run_dir: str, h: int, side: str) -> str:
     return os.path.join(run_dir, f"half-{h:03d}-{side}")
 
 
-def last_completed_half_step(run_dir: str, total: int) -> int:
+def last_completed_half_step(spark: SparkSession, run_dir: str, total: int) -> int:
     """Index of the last half-step whose factors are fully written (-1 if none)."""
     last = -1
     for h in range(total):
         side = "item" if h % 2 == 0 else "user"
-        if _done(_half_dir(run_dir, h, side)):
+        if _done(spark, _half_dir(run_dir, h, side)):
             last = h
         else:
             break
@@ -227,14 +228,11 @@ def fit_als_unscaled(
     settings = dict(rank=rank, iterations=iterations, reg=reg, implicit=implicit,
                     alpha=alpha, seed=seed, scale_by_count=scale_by_count)
     meta_path = os.path.join(run_dir, "settings.json")
-    if os.path.exists(meta_path):
-        with open(meta_path) as fh:
-            if json.load(fh) != settings:
-                raise ValueError(f"{run_dir} holds a run with other settings")
+    if storage.exists(spark, meta_path):
+        if json.loads(storage.read_text(spark, meta_path)) != settings:
+            raise ValueError(f"{run_dir} holds a run with other settings")
     else:
-        os.makedirs(run_dir, exist_ok=True)
-        with open(meta_path, "w") as fh:
-            json.dump(settings, fh)
+        storage.write_text(spark, meta_path, json.dumps(settings))
 
     rows = train.select("user_id", "item_id", F.col("rating").cast("double"))
     if implicit:
@@ -245,7 +243,7 @@ def fit_als_unscaled(
         n_items = ratings.select("item_id").distinct().count()
         broadcast_items = n_items <= BROADCAST_FACTOR_ROWS
         total = 2 * iterations
-        done = last_completed_half_step(run_dir, total)
+        done = last_completed_half_step(spark, run_dir, total)
         if done < 0:
             users = hashed_user_factors(ratings.select("user_id").distinct(), "user_id", rank, seed)
             items = None

@@ -133,7 +133,7 @@ def fit_gd(
             last = t == steps + 1
             if last and not trace_objective:
                 break
-            grads, data_terms, touched = _gradient_pass(spark, data, specs, dim, n_parts)
+            grads, data_terms, touched = gradient_pass(spark, data, specs, dim, n_parts)
             if occurring is None:
                 occurring = touched
             if trace_objective and t > 1:
@@ -186,7 +186,7 @@ def _partition_partials(batches, W, losses, dim):
     return grads, terms, touched
 
 
-def _gradient_pass(spark: SparkSession, data: DataFrame, specs: list[GDModel], dim: int,
+def gradient_pass(spark: SparkSession, data: DataFrame, specs: list[GDModel], dim: int,
                    n_parts: int | None = None):
     """One pass: per-model gradient sums, data terms of the objective, touched features.
 
@@ -301,7 +301,7 @@ def objective(train: DataFrame, loss: str, weights: np.ndarray, reg: float) -> f
     n = data.count()
     if n == 0:
         return float("nan")
-    _, terms, _ = _gradient_pass(spark, data, [spec], weights.shape[0])
+    _, terms, _ = gradient_pass(spark, data, [spec], weights.shape[0])
     return float(terms[0] / n + 0.5 * reg * float(weights @ weights))
 
 

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import time
 from contextlib import contextmanager
 
@@ -23,9 +22,7 @@ def write_parquet(df: DataFrame, path: str) -> DataFrame:
 
 def run_dir(spark: SparkSession, name: str, out_dir: str | None = None) -> str:
     """``out_dir`` when given, otherwise a fresh folder for this run."""
-    path = out_dir or new_run_dir(spark, name)
-    os.makedirs(path, exist_ok=True) if "://" not in path else None
-    return path
+    return out_dir or new_run_dir(spark, name)
 
 
 @contextmanager

@@ -14,7 +14,8 @@ from quarry.operators import approx
 from quarry.operators import ratings as ops
 from quarry.operators.baselines import bias_baseline_rmse as bias_rmse_op
 from quarry.operators.baselines import global_mean_rmse as global_mean_op
-from quarry.plans.common import tables
+from quarry.operators.upsert import merge_latest
+from quarry.plans.common import run_dir, tables
 
 
 def _ratings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -121,3 +122,15 @@ def global_mean_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
 def bias_baseline_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Held-out RMSE of a damped user and movie bias model."""
     return bias_rmse_op(ops.keyed_split_ratings(_ratings(spark, data_dir)))
+
+
+def upsert_latest_ratings(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Merge the ratings into a table keyed by (user, movie) holding the current rating.
+
+    The merge is recorded under a merge id; running it again over the same
+    input leaves the table as it is.
+    """
+    table = run_dir(spark, "upsert-latest-ratings", out_dir)
+    ratings = _ratings(spark, data_dir)
+    merge_latest(ratings, table, merge_id="ratings")
+    return merge_latest(ratings, table, merge_id="ratings")
