@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -58,7 +59,8 @@ def load_ratings_text(lines: DataFrame, out_dir: str) -> DataFrame:
     when no line is well-formed.  Both tables are overwritten, so a rerun is
     idempotent.
     """
-    validated = rating_lines.validate_rating_lines(lines)
+    # Validated once, then written to both tables.
+    validated = rating_lines.validate_rating_lines(lines).persist(StorageLevel.MEMORY_AND_DISK)
     typed = rating_lines.typed_columns(F.col("value"))
     good = validated.where(F.col("status") == "ok").select(
         "line_id", "path",
@@ -68,8 +70,11 @@ def load_ratings_text(lines: DataFrame, out_dir: str) -> DataFrame:
     bad = validated.where(F.col("status") != "ok").select(
         "line_id", "path", "line_no", "value", "status"
     )
-    table = write_parquet(good, os.path.join(out_dir, "ratings"))
-    write_parquet(bad, os.path.join(out_dir, "quarantine"))
+    try:
+        table = write_parquet(good, os.path.join(out_dir, "ratings"))
+        write_parquet(bad, os.path.join(out_dir, "quarantine"))
+    finally:
+        validated.unpersist()
     if table.limit(1).count() == 0:
         raise NoValidLines("no well-formed ratings line in the input")
     return table
@@ -125,7 +130,7 @@ def load_libsvm_text(lines: DataFrame, out_dir: str) -> DataFrame:
     Blank and comment lines vanish without quarantine.  The dimension is one
     small aggregation, attached to every row through a one-row broadcast.
     """
-    validated = libsvm.validate_libsvm_lines(lines)
+    validated = libsvm.validate_libsvm_lines(lines).persist(StorageLevel.MEMORY_AND_DISK)
     cols = libsvm.example_columns(F.col("value"))
     dim = libsvm.libsvm_dimension(validated).select("num_features")
     good = validated.where(F.col("status") == "ok").select(
@@ -135,8 +140,11 @@ def load_libsvm_text(lines: DataFrame, out_dir: str) -> DataFrame:
     bad = validated.where(~F.col("status").isin("ok", "skipped")).select(
         "line_id", "path", "line_no", "value", "status"
     )
-    table = write_parquet(good, os.path.join(out_dir, "examples"))
-    write_parquet(bad, os.path.join(out_dir, "quarantine"))
+    try:
+        table = write_parquet(good, os.path.join(out_dir, "examples"))
+        write_parquet(bad, os.path.join(out_dir, "quarantine"))
+    finally:
+        validated.unpersist()
     return table
 
 

@@ -50,8 +50,8 @@ def _field_count(fields: Column) -> Column:
 def line_status(value: Column) -> Column:
     """Validation status of one ratings line (see the module docstring)."""
     fields = _fields(value)
-    user, item = fields.getItem(0), fields.getItem(1)
-    rating_text = trim_control(fields.getItem(2))
+    user, item = F.get(fields, 0), F.get(fields, 1)
+    rating_text = trim_control(F.get(fields, 2))
     rating = decimal_value(rating_text)
     return (
         F.when(value.rlike(r"^\s*$"), F.lit("blank"))
@@ -69,7 +69,7 @@ def validate_rating_lines(lines: DataFrame, value_col: str = "value") -> DataFra
 
 
 def _epoch_field(fields: Column) -> Column:
-    text = trim_control(fields.getItem(3))
+    text = trim_control(F.get(fields, 3))
     seconds = text.try_cast("bigint")
     # Ten million years either way is far outside any rating time but still representable.
     in_range = seconds.between(-(10**14), 10**14)
@@ -82,9 +82,9 @@ def typed_columns(value: Column) -> dict[str, Column]:
     """Typed fields of an 'ok' line: user_id, item_id, rating and rated_at."""
     fields = _fields(value)
     return {
-        "user_id": fields.getItem(0).cast("int"),
-        "item_id": fields.getItem(1).cast("int"),
-        "rating": decimal_value(trim_control(fields.getItem(2))),
+        "user_id": F.get(fields, 0).cast("int"),
+        "item_id": F.get(fields, 1).cast("int"),
+        "rating": decimal_value(trim_control(F.get(fields, 2))),
         "rated_at": _epoch_field(fields),
     }
 
