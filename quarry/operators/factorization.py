@@ -32,6 +32,7 @@ products computed with ``aggregate(zip_with(...))`` inside the JVM.
 from __future__ import annotations
 
 import json
+import math
 import os
 
 import numpy as np
@@ -81,16 +82,18 @@ def normal_equations(
     implicit: bool = False,
     alpha: float = 1.0,
     broadcast_fixed: bool = False,
+    extra_keys: tuple[str, ...] = (),
 ) -> DataFrame:
     """Per solved id: upper-triangle Gram sums ``g``, right-hand side ``b``, count ``n``.
 
     Explicit: ``g = sum f f'``, ``b = sum r f``.  Implicit: ``g = sum alpha r f f'``
-    (the confidence minus one), ``b = sum (1 + alpha r) f``.
+    (the confidence minus one), ``b = sum (1 + alpha r) f``.  ``extra_keys``
+    (such as a salt column) join along with the fixed side's id.
     """
-    side = fixed.select(F.col("id").alias(fixed_key), F.col("factors").alias("_f"))
+    side = fixed.select(F.col("id").alias(fixed_key), *extra_keys, F.col("factors").alias("_f"))
     if broadcast_fixed:
         side = F.broadcast(side)
-    joined = ratings.join(side, fixed_key)
+    joined = ratings.join(side, [fixed_key, *extra_keys])
     f = [F.col("_f").getItem(k) for k in range(rank)]
     r = F.col("rating")
     weight = (F.lit(alpha) * r) if implicit else F.lit(1.0)
@@ -166,11 +169,13 @@ def half_step(
     implicit: bool = False,
     alpha: float = 1.0,
     broadcast_fixed: bool = False,
+    extra_keys: tuple[str, ...] = (),
+    gram_source: DataFrame | None = None,
 ) -> DataFrame:
     """New factors of the ``solve_key`` side from the ``fixed`` side's factors."""
-    extra = gram_of(fixed, rank) if implicit else None
+    extra = gram_of(gram_source if gram_source is not None else fixed, rank) if implicit else None
     eq = normal_equations(ratings, fixed, fixed_key, solve_key, rank, implicit, alpha,
-                          broadcast_fixed)
+                          broadcast_fixed, extra_keys)
     return solve_normal_equations(eq, rank, reg, scale_by_count, extra)
 
 
@@ -202,6 +207,51 @@ def last_completed_half_step(spark: SparkSession, run_dir: str, total: int) -> i
     return last
 
 
+def hot_keys(rows: DataFrame, key: str, parts: int) -> dict[int, int]:
+    """Keys holding more rows than a fair share of one partition, with salt counts.
+
+    At most ``parts`` keys can exceed ``rows / parts``, so the result is
+    bounded by the partition count whatever the data size.  Each hot key gets
+    enough salt buckets to bring its share down to about one partition.
+    """
+    total = rows.count()
+    if total == 0 or parts <= 1:
+        return {}
+    share = total / parts
+    counts = rows.groupBy(key).agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > F.lit(share))
+    return {int(r[key]): min(parts, int(math.ceil(r["n"] / share)))
+            for r in counts.collect()}
+
+
+def _salt_table(spark: SparkSession, hot: dict[int, int], key: str) -> DataFrame:
+    """(key, n_salts) for the hot keys."""
+    return spark.createDataFrame(list(hot.items()), f"{key} int, n_salts int")
+
+
+def salted(rows: DataFrame, hot: dict[int, int], key: str, seed: int) -> DataFrame:
+    """Add ``salt``: 0 for ordinary keys, uniform in [0, n_salts) for hot keys.
+
+    Any salt in range gives the same result, because partial sums of a key
+    are merged across salts; the salt only spreads a hot key over tasks.
+    """
+    table = F.broadcast(_salt_table(rows.sparkSession, hot, key))
+    return rows.join(table, key, "left").withColumn(
+        "salt",
+        F.when(F.col("n_salts").isNull(), F.lit(0))
+        .otherwise(F.floor(F.rand(seed) * F.col("n_salts")).cast("int")),
+    ).drop("n_salts")
+
+
+def replicate_salted(factors: DataFrame, hot: dict[int, int]) -> DataFrame:
+    """Factor rows with a ``salt`` column; hot ids are repeated once per salt."""
+    spark = factors.sparkSession
+    table = F.broadcast(_salt_table(spark, hot, "id"))
+    return factors.join(table, "id", "left").withColumn(
+        "salt",
+        F.explode(F.sequence(F.lit(0), F.coalesce(F.col("n_salts"), F.lit(1)) - 1)),
+    ).drop("n_salts")
+
+
 def fit_als_unscaled(
     train: DataFrame,
     run_dir: str,
@@ -238,7 +288,15 @@ def fit_als_unscaled(
     if implicit:
         rows = rows.where(F.col("rating") > 0)
     parts = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ratings = rows.repartition(parts, "user_id").persist()
+    # Ratings are laid out by user once and cached: the item half-step then
+    # joins user factors without moving ratings, and the user half-step
+    # aggregates in place.  Accounts holding more than a partition's share are
+    # salted over several partitions instead of landing in one task.
+    hot = hot_keys(rows, "user_id", parts)
+    if hot:
+        ratings = salted(rows, hot, "user_id", seed).repartition(parts, "user_id", "salt").persist()
+    else:
+        ratings = rows.repartition(parts, "user_id").persist()
     try:
         n_items = ratings.select("item_id").distinct().count()
         broadcast_items = n_items <= BROADCAST_FACTOR_ROWS
@@ -255,8 +313,14 @@ def fit_als_unscaled(
                                                     "user_id", rank, seed)))
         for h in range(done + 1, total):
             if h % 2 == 0:
-                new = half_step(ratings, users.repartition(parts, "id"), "user_id", "item_id",
-                                rank, reg, scale_by_count, implicit, alpha)
+                if hot:
+                    fixed = replicate_salted(users, hot).repartition(parts, "id", "salt")
+                    new = half_step(ratings, fixed, "user_id", "item_id", rank, reg,
+                                    scale_by_count, implicit, alpha, extra_keys=("salt",),
+                                    gram_source=users)
+                else:
+                    new = half_step(ratings, users.repartition(parts, "id"), "user_id",
+                                    "item_id", rank, reg, scale_by_count, implicit, alpha)
                 path = _half_dir(run_dir, h, "item")
                 new.write.mode("overwrite").parquet(path)
                 items = spark.read.parquet(path)

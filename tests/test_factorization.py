@@ -144,3 +144,22 @@ def test_top_items_match_brute_force(spark):
         cands.sort(key=lambda t: (-t[0], t[1]))
         want = [(i + 1, iid) for i, (_, iid) in enumerate(cands[:5])]
         assert sorted(got.get(uid, [])) == want
+
+
+def test_hot_user_is_salted_and_results_unchanged(spark, scratch_dir):
+    rows = _ratings(seed=3, n_users=10, n_items=8, n=60)
+    # One account holds most rows, several of them on the same item.
+    rows += [(5, 100 + (i % 8), float(1 + i % 5)) for i in range(150)]
+    df = spark.createDataFrame(rows, "user_id int, item_id int, rating double")
+    assert 5 in fz.hot_keys(df, "user_id", 4)
+    for implicit in (False, True):
+        users, items = fz.fit_als_unscaled(df, os.path.join(scratch_dir, f"hot-{implicit}"), rank=3,
+                                           iterations=2, implicit=implicit, num_partitions=4)
+        X, Y = numpy_als(rows, 3, 2, 1.0, implicit)
+        got_u = {r.id: r.factors for r in users.collect()}
+        assert len(got_u) == len(X)
+        for k, v in X.items():
+            assert got_u[k] == pytest.approx(v, abs=1e-9)
+        got_i = {r.id: r.factors for r in items.collect()}
+        for k, v in Y.items():
+            assert got_i[k] == pytest.approx(v, abs=1e-9)
