@@ -37,7 +37,7 @@ import os
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -419,46 +419,38 @@ def predict_ratings(users: DataFrame, items: DataFrame, pairs: DataFrame,
     )
 
 
-def recommend_top_items(
-    users: DataFrame,
-    items: DataFrame,
-    rated: DataFrame,
-    k: int = 10,
-) -> DataFrame:
-    """Top ``k`` unrated candidate items per user by predicted score.
+# Candidate item factors held in one task's memory per scoring pass.
+MAX_CANDIDATES_PER_PASS = 250_000
 
-    ``items`` are the candidates (bounded by the catalogue; broadcast as one
-    matrix); ``rated`` holds ``(user_id, item_id)`` pairs to exclude.  Each
-    task scores its users against the matrix in NumPy and keeps the top ``k``
-    per user (score descending, then smaller item id), so no user-item pair
-    table is ever materialized or shuffled.
-    """
+_TOP_SCHEMA = T.StructType([
+    T.StructField("user_id", T.IntegerType()), T.StructField("rank", T.IntegerType()),
+    T.StructField("item_id", T.IntegerType()), T.StructField("score", T.DoubleType()),
+])
+
+
+def _top_k_pass(users: DataFrame, cand: list, rated: DataFrame, k: int) -> DataFrame:
+    """Top ``k`` of one candidate block per user, scored in NumPy per task."""
     spark = users.sparkSession
-    cand = items.orderBy("id").collect()
-    if not cand:
-        return spark.createDataFrame([], "user_id int, rank int, item_id int, score double")
     item_ids = np.array([r["id"] for r in cand], dtype=np.int64)
-    Y = np.array([r["factors"] for r in cand], dtype=np.float64)
-    b_items = spark.sparkContext.broadcast((item_ids, Y))
-    seen = rated.groupBy("user_id").agg(F.collect_set("item_id").alias("_seen"))
+    mat = np.array([r["factors"] for r in cand], dtype=np.float64)
+    b_items = spark.sparkContext.broadcast((item_ids, mat))
+    lo, hi = int(item_ids.min()), int(item_ids.max())
+    # Only exclusions inside this block matter, which bounds each user's list.
+    seen = (rated.where(F.col("item_id").between(lo, hi))
+            .groupBy("user_id").agg(F.collect_set("item_id").alias("_seen")))
     user_rows = users.select(F.col("id").alias("user_id"), "factors").join(seen, "user_id", "left")
-    schema = T.StructType([
-        T.StructField("user_id", T.IntegerType()), T.StructField("rank", T.IntegerType()),
-        T.StructField("item_id", T.IntegerType()), T.StructField("score", T.DoubleType()),
-    ])
 
     def top(batches):
-        ids, mat = b_items.value
+        ids, Y = b_items.value
         position = {int(v): i for i, v in enumerate(ids)}
         for batch in batches:
             n = batch.num_rows
             if n == 0:
                 continue
             uids = batch.column(0).to_numpy(zero_copy_only=False)
-            lens = batch.column(1).value_lengths().to_numpy(zero_copy_only=False)
-            rank = int(lens[0]) if n else 0
+            rank = int(batch.column(1).value_lengths().to_numpy(zero_copy_only=False)[0])
             X = batch.column(1).flatten().to_numpy(zero_copy_only=False).reshape(n, rank)
-            scores = X @ mat.T
+            scores = X @ Y.T
             seen_col = batch.column(2).to_pylist()
             out_u, out_r, out_i, out_s = [], [], [], []
             for row in range(n):
@@ -482,4 +474,50 @@ def recommend_top_items(
                 names=["user_id", "rank", "item_id", "score"],
             )
 
-    return user_rows.select("user_id", "factors", "_seen").mapInArrow(top, schema)
+    return user_rows.select("user_id", "factors", "_seen").mapInArrow(top, _TOP_SCHEMA)
+
+
+def recommend_top_items(
+    users: DataFrame,
+    items: DataFrame,
+    rated: DataFrame,
+    k: int = 10,
+    max_candidates: int | None = None,
+) -> DataFrame:
+    """Top ``k`` unrated candidate items per user by predicted score.
+
+    ``items`` are the candidates; ``rated`` holds ``(user_id, item_id)`` pairs
+    to exclude.  Candidates are broadcast as a matrix in blocks of at most
+    ``max_candidates`` rows (a checked bound); each task scores its users
+    against a block in NumPy and keeps the top ``k`` per user (score
+    descending, then smaller item id).  With several blocks, the per-block
+    winners (at most ``blocks * k`` rows per user) are merged by a window.
+    No user-item pair table is ever materialized or shuffled.
+    """
+    spark = users.sparkSession
+    limit = max_candidates or MAX_CANDIDATES_PER_PASS
+    n_items = items.count()
+    if n_items == 0:
+        return spark.createDataFrame([], _TOP_SCHEMA)
+    if n_items <= limit:
+        return _top_k_pass(users, items.orderBy("id").collect(), rated, k)
+    n_blocks = int(math.ceil(n_items / limit))
+    probs = [i / n_blocks for i in range(1, n_blocks)]
+    bounds = sorted(set(items.approxQuantile("id", probs, 1.0 / (4 * n_blocks))))
+    edges = [None] + bounds + [None]
+    parts = []
+    for lo, hi in zip(edges[:-1], edges[1:]):
+        block = items
+        if lo is not None:
+            block = block.where(F.col("id") > F.lit(lo))
+        if hi is not None:
+            block = block.where(F.col("id") <= F.lit(hi))
+        cand = block.orderBy("id").collect()
+        if cand:
+            parts.append(_top_k_pass(users, cand, rated, k))
+    merged = parts[0]
+    for p in parts[1:]:
+        merged = merged.unionByName(p)
+    best = Window.partitionBy("user_id").orderBy(F.col("score").desc(), F.col("item_id"))
+    return (merged.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
+            .select("user_id", "rank", "item_id", "score"))

@@ -37,6 +37,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from quarry.sources.libsvm import to_ml_vectors
+
 SVM = "svm"
 LOGISTIC = "logistic"
 
@@ -305,20 +307,6 @@ def objective(train: DataFrame, loss: str, weights: np.ndarray, reg: float) -> f
     return float(terms[0] / n + 0.5 * reg * float(weights @ weights))
 
 
-def _to_vectors(train: DataFrame, dim: int) -> DataFrame:
-    """(label, features) with Spark ML sparse vectors for the built-in estimators."""
-    from pyspark.ml.linalg import SparseVector, VectorUDT
-
-    @F.udf(VectorUDT())
-    def to_sparse(indices, values):
-        return SparseVector(dim, list(indices), list(values))
-
-    return train.select(
-        F.col("label01").cast("double").alias("label"),
-        to_sparse("indices", "values").alias("features"),
-    )
-
-
 def fit_builtin(
     train: DataFrame, loss: str, reg: float, max_iter: int = 100, dim: int | None = None
 ) -> np.ndarray:
@@ -326,7 +314,7 @@ def fit_builtin(
     from pyspark.ml.classification import LinearSVC, LogisticRegression
 
     dim = feature_dimension(train) if dim is None else dim
-    data = _to_vectors(train, max(dim, 1)).persist()
+    data = to_ml_vectors(train, max(dim, 1), label_col="label01").persist()
     try:
         if loss == SVM:
             est = LinearSVC(regParam=reg, fitIntercept=False, standardization=False,

@@ -133,16 +133,68 @@ def join_predictions_hashed(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _hashed_pair_terms(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """(test pair terms, training rows per user) from one scan of the ratings.
+
+    The split is keyed on the pair, so every pair is wholly 'train' or wholly
+    'test'.  One aggregation per pair gives its row count ``k`` and the sums
+    ``s1 = sum r`` and ``s2 = sum r^2``; the seen users and items, the test
+    counts and every squared-error sum follow from these pair rows, whose
+    shuffle Spark reuses across the branches of the plan.
+    """
+    split = keyed_split_ratings(tables(spark, data_dir, "ratings")[0])
+    pairs = split.groupBy("user_id", "item_id", "split").agg(
+        F.count(F.lit(1)).alias("k"), F.sum("rating").alias("s1"),
+        F.sum(F.col("rating") * F.col("rating")).alias("s2"))
+    train = pairs.where(F.col("split") == "train")
+    per_user = train.groupBy("user_id").agg(F.sum("k").alias("n_u"))
+    seen_items = train.select("item_id").distinct().withColumn("_item_seen", F.lit(True))
+    x = hashed_factor(F.col("user_id").cast("string"), RANK)
+    y = hashed_factor(F.concat(F.lit("i"), F.col("item_id").cast("string")), RANK)
+    test = (
+        pairs.where(F.col("split") == "test")
+        .join(per_user, "user_id", "left")
+        .join(seen_items, "item_id", "left")
+        .withColumn("scored", F.col("n_u").isNotNull() & F.col("_item_seen").isNotNull())
+        .withColumn("p", F.when(F.col("scored"), fz.dot(x, y)))
+        # sum over the pair's rows of (p - r)^2
+        .withColumn("sse", F.col("k") * F.col("p") * F.col("p")
+                    - 2 * F.col("p") * F.col("s1") + F.col("s2"))
+    )
+    return test, per_user
+
+
 def rmse_matched_hashed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Textbook RMSE over the scored test rows, with test and scored counts."""
-    _, test, predictions = _hashed_predictions(spark, data_dir)
-    return rmse_report(test, predictions)
+    test, _ = _hashed_pair_terms(spark, data_dir)
+    agg = test.agg(
+        F.sum("k").alias("n_test"),
+        F.sum(F.when(F.col("scored"), F.col("k"))).alias("n_scored"),
+        F.sum(F.when(F.col("scored"), F.col("sse"))).alias("sse"))
+    return agg.select(
+        F.coalesce("n_test", F.lit(0)).cast("bigint").alias("n_test"),
+        F.coalesce("n_scored", F.lit(0)).cast("bigint").alias("n_scored"),
+        F.when(F.col("n_scored") > 0, F.sqrt(F.greatest(F.col("sse"), F.lit(0.0)) / F.col("n_scored")))
+        .alias("rmse"))
 
 
 def rmse_joined_hashed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """RMSE as the original job computed it: joined pairs over the whole test count."""
-    _, test, predictions = _hashed_predictions(spark, data_dir)
-    return joined_rmse_report(test, predictions)
+    """RMSE as the original job computed it: joined pairs over the whole test count.
+
+    A scored pair with ``k`` test rows is predicted ``k`` times and each
+    prediction meets all ``k`` observations: ``k * k`` terms whose squared
+    errors sum to ``k * sse`` -- computed per pair, never materialized.
+    """
+    test, _ = _hashed_pair_terms(spark, data_dir)
+    agg = test.agg(
+        F.sum("k").alias("n_test"),
+        F.sum(F.when(F.col("scored"), F.col("k") * F.col("k"))).alias("n_terms"),
+        F.sum(F.when(F.col("scored"), F.col("k") * F.col("sse"))).alias("sse"))
+    return agg.select(
+        F.coalesce("n_test", F.lit(0)).cast("bigint").alias("n_test"),
+        F.coalesce("n_terms", F.lit(0)).cast("bigint").alias("n_terms"),
+        F.when(F.col("n_terms") > 0, F.sqrt(F.greatest(F.col("sse"), F.lit(0.0)) / F.col("n_test")))
+        .alias("rmse"))
 
 
 ACTIVITY_BUCKETS = (("1-4", 1, 4), ("5-19", 5, 19), ("20-99", 20, 99), ("100+", 100, None))
@@ -150,20 +202,18 @@ ACTIVITY_BUCKETS = (("1-4", 1, 4), ("5-19", 5, 19), ("20-99", 20, 99), ("100+",
 
 def rmse_by_activity_hashed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Held-out RMSE per bucket of the user's training-row count."""
-    train, _, predictions = _hashed_predictions(spark, data_dir)
-    n_u = train.groupBy("user_id").agg(F.count(F.lit(1)).alias("n_u"))
+    test, _ = _hashed_pair_terms(spark, data_dir)
     bucket = None
     for name, lo, hi in ACTIVITY_BUCKETS:
         cond = (F.col("n_u") >= lo) if hi is None else F.col("n_u").between(lo, hi)
         bucket = F.when(cond, F.lit(name)) if bucket is None else bucket.when(cond, F.lit(name))
-    err = F.col("prediction") - F.col("rating")
     return (
-        predictions.join(n_u, "user_id")
+        test.where("scored")
         .withColumn("bucket", bucket)
         .groupBy("bucket")
         .agg(F.countDistinct("user_id").alias("n_users"),
-             F.count(F.lit(1)).alias("n_scored"),
-             F.sqrt(F.avg(err * err)).alias("rmse"))
+             F.sum("k").cast("bigint").alias("n_scored"),
+             F.sqrt(F.greatest(F.sum("sse"), F.lit(0.0)) / F.sum("k")).alias("rmse"))
     )
 
 

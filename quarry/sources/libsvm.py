@@ -139,3 +139,35 @@ def binary_label(label: Column) -> Column:
         .when(label > 0.5, F.lit(1.0))
         .otherwise(F.lit(0.0))
     )
+
+
+def read_libsvm_text(spark, path: str) -> DataFrame:
+    """Distributed scan of LIBSVM text files into a line table.
+
+    ``line_id`` is unique (task-ordered), ``path`` is the source file and
+    ``line_no`` is left null, because text scans split files across tasks.
+    """
+    return (
+        spark.read.text(path)
+        .withColumn("path", F.input_file_name())
+        .withColumn("line_id", F.monotonically_increasing_id())
+        .withColumn("line_no", F.lit(None).cast("bigint"))
+        .select("line_id", "path", "line_no", "value")
+    )
+
+
+def read_libsvm(spark, path: str) -> DataFrame:
+    """Labelled sparse examples from LIBSVM text files (malformed lines skipped)."""
+    return parse_libsvm_lines(read_libsvm_text(spark, path))
+
+
+def to_ml_vectors(examples: DataFrame, num_features: int, label_col: str = "label") -> DataFrame:
+    """``(label, features)`` with Spark ML sparse vectors, for built-in estimators."""
+    from pyspark.ml.linalg import SparseVector, VectorUDT
+
+    @F.udf(VectorUDT())
+    def to_sparse(indices, values):
+        return SparseVector(num_features, list(indices), list(values))
+
+    return examples.select(F.col(label_col).cast("double").alias("label"),
+                           to_sparse("indices", "values").alias("features"))

@@ -122,3 +122,8 @@ def read_rating_text(spark, path: str) -> DataFrame:
         .withColumn("line_no", F.lit(None).cast("bigint"))
         .select("line_id", "path", "line_no", "value")
     )
+
+
+def read_ratings(spark, path: str) -> DataFrame:
+    """Typed ratings from headerless '::' text files (malformed lines skipped)."""
+    return parse_rating_lines(read_rating_text(spark, path))

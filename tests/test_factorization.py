@@ -163,3 +163,17 @@ def test_hot_user_is_salted_and_results_unchanged(spark, scratch_dir):
         got_i = {r.id: r.factors for r in items.collect()}
         for k, v in Y.items():
             assert got_i[k] == pytest.approx(v, abs=1e-9)
+
+
+def test_top_items_in_blocks_equal_one_pass(spark):
+    rng = np.random.default_rng(5)
+    users = spark.createDataFrame([(u_, rng.normal(size=3).tolist()) for u_ in range(1, 20)],
+                                  "id int, factors array<double>")
+    items = spark.createDataFrame([(i, rng.normal(size=3).tolist()) for i in range(100, 160)],
+                                  "id int, factors array<double>")
+    rated = spark.createDataFrame([(u_, i) for u_ in range(1, 20) for i in range(100, 160)
+                                   if rng.random() < 0.2], "user_id int, item_id int")
+    one = sorted(map(tuple, fz.recommend_top_items(users, items, rated, k=4).collect()))
+    blocks = sorted(map(tuple, fz.recommend_top_items(users, items, rated, k=4,
+                                                       max_candidates=13).collect()))
+    assert one == blocks and len(one) == 19 * 4
