@@ -114,7 +114,7 @@ def roc_auc(scored: DataFrame, score: str = "score", label: str = "label") -> Da
 
 
 def rmse(model, test: DataFrame, mode: str = "matched") -> DataFrame:
-    """Held-out RMSE: ``"matched"`` over scored rows, ``"joined"`` as the original job."""
+    """Held-out RMSE: ``"matched"`` over scored rows, ``"joined"`` pair-joined over all test rows."""
     preds = predict_ratings(model, test)
     if mode == "joined":
         return metrics.joined_rmse_report(test, preds)

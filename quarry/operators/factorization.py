@@ -180,7 +180,7 @@ def half_step(
 
 
 # ---------------------------------------------------------------------------
-# The unscaled (reference-era) trainer with per-half-step persistence.
+# The unscaled-penalty trainer with per-half-step persistence.
 # ---------------------------------------------------------------------------
 
 class TrainingStopped(RuntimeError):

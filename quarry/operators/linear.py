@@ -12,9 +12,9 @@ Two families of trainers:
   Each step is one distributed pass: every task turns its Arrow batches of
   ``(label01, indices, values)`` into CSR arrays and computes margins and the
   partial gradient with NumPy, reducing its rows to one dense partial per
-  model.  The partials are summed on the driver when they are few enough, and
+  model.  The partials are summed on the Spark driver when they are few enough, and
   otherwise by a partial-aggregated ``groupBy(model, feature)``, so only
-  dimension-sized vectors reach the driver, which updates the weights.  Several models (losses and penalties) are
+  dimension-sized vectors reach the Spark driver, which updates the weights.  Several models (losses and penalties) are
   trained in the same pass, so a penalty sweep costs one pass per step.
 
 * **Any-solver fits** (``fit_svm``, ``fit_logistic``) with Spark ML's
@@ -22,7 +22,7 @@ Two families of trainers:
   standardization); the objective of the result is checked against the
   fixed-step weights and the better of the two is kept.
 
-Weights are a dense NumPy vector on the driver, bounded by the feature
+Weights are a dense NumPy vector on the Spark driver, bounded by the feature
 dimension (not by the data), and travel to tasks as a broadcast variable.
 """
 
@@ -196,7 +196,7 @@ def gradient_pass(spark: SparkSession, data: DataFrame, specs: list[GDModel], di
     ``partitions * models * dim`` doubles fit in ``DIRECT_COLLECT_BYTES`` the
     partials are collected as they are (one stage per step); otherwise they
     are emitted as sparse ``(model, feature, g)`` rows and summed by a
-    partial-aggregated ``groupBy`` so the driver receives one row per feature.
+    partial-aggregated ``groupBy`` so the Spark driver receives one row per feature.
     """
     losses = [s.loss for s in specs]
     n_models = len(specs)

@@ -102,8 +102,8 @@ def binned_auc(
     scored: DataFrame,
     score: str = "score",
     label: str = "label",
-    num_bins: int = 4000,
-    relative_error: float = 1e-4,
+    num_bins: int = 1000,
+    relative_error: float | None = None,
 ) -> DataFrame:
     """Approximate AUC from equal-frequency score bins, one row.
 
@@ -113,7 +113,8 @@ def binned_auc(
     ties cost nothing.  Counts are exact.
     """
     probs = [i / num_bins for i in range(1, num_bins)]
-    edges = scored.approxQuantile(score, probs, relative_error) if probs else []
+    err = relative_error if relative_error is not None else 1.0 / (4 * num_bins)
+    edges = scored.approxQuantile(score, probs, err) if probs else []
     edges = sorted({e for e in edges if e == e and abs(e) != float("inf")})
     splits = [float("-inf")] + edges + [float("inf")]
     bucketed = Bucketizer(
@@ -147,7 +148,7 @@ def rmse_report(test: DataFrame, predictions: DataFrame) -> DataFrame:
 
 
 def joined_rmse_report(test: DataFrame, predictions: DataFrame) -> DataFrame:
-    """RMSE as the reference job computes it, one row: ``n_test, n_terms, rmse``.
+    """Pair-joined RMSE, one row: ``n_test, n_terms, rmse``.
 
     Predictions are joined to observed test ratings on (user, item), so a pair
     with ``k`` test rows yields ``k * k`` error terms, and the squared errors

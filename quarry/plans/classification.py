@@ -217,10 +217,10 @@ def _fit_best(train, loss, reg):
     return weights, features, clock.seconds
 
 
-def compare_classifiers_reference(spark: SparkSession, data_dir: str,
+def compare_classifiers_fixed_step(spark: SparkSession, data_dir: str,
                                   out_dir: str | None = None) -> DataFrame:
-    """Whole classification job with fixed-step training, as the original job ran it."""
-    return _compare(spark, data_dir, out_dir, "compare-classifiers-reference", _fit_gd_only)
+    """Whole classification job with fixed-step gradient descent for both models."""
+    return _compare(spark, data_dir, out_dir, "compare-classifiers-fixed-step", _fit_gd_only)
 
 
 def compare_classifiers(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

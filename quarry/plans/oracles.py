@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what a query returns.
+"""SQL (DuckDB dialect) stating what a query returns, as an independent check.
 
 Each file ``sql/<query>.sql`` computes the named query over the tables
 registered as views under their own names.  They are independent checks of
@@ -13,7 +13,7 @@ SQL_DIR = os.path.join(os.path.dirname(__file__), "sql")
 
 
 def oracle_queries() -> dict[str, str]:
-    """Query name -> SQL text for every reference SQL file."""
+    """Query name -> SQL text for every SQL file."""
     out = {}
     for name in sorted(os.listdir(SQL_DIR)):
         if name.endswith(".sql"):

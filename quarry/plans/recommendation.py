@@ -55,26 +55,26 @@ def train_als_implicit(spark: SparkSession, data_dir: str, out_dir: str | None =
     return _factor_rows(users, items, run_dir(spark, "train-als-implicit", out_dir))
 
 
-def _reference_fit(spark, train, folder, implicit):
+def _unscaled_fit(spark, train, folder, implicit):
     users, items = fz.fit_als_unscaled(train, folder, RANK, ITERATIONS, REG, implicit, ALPHA)
     return users, items
 
 
-def train_als_explicit_reference(spark: SparkSession, data_dir: str,
+def train_als_explicit_unscaled(spark: SparkSession, data_dir: str,
                                  out_dir: str | None = None) -> DataFrame:
     """Explicit ALS with the unscaled penalty and hashed initial user factors."""
     train, _ = split_ratings(spark, data_dir)
-    folder = run_dir(spark, "train-als-explicit-reference", out_dir)
-    users, items = _reference_fit(spark, train, os.path.join(folder, "steps"), False)
+    folder = run_dir(spark, "train-als-explicit-unscaled", out_dir)
+    users, items = _unscaled_fit(spark, train, os.path.join(folder, "steps"), False)
     return _factor_rows(users, items, folder)
 
 
-def train_als_implicit_reference(spark: SparkSession, data_dir: str,
+def train_als_implicit_unscaled(spark: SparkSession, data_dir: str,
                                  out_dir: str | None = None) -> DataFrame:
     """Implicit ALS with the unscaled penalty and hashed initial user factors."""
     train, _ = split_ratings(spark, data_dir)
-    folder = run_dir(spark, "train-als-implicit-reference", out_dir)
-    users, items = _reference_fit(spark, train, os.path.join(folder, "steps"), True)
+    folder = run_dir(spark, "train-als-implicit-unscaled", out_dir)
+    users, items = _unscaled_fit(spark, train, os.path.join(folder, "steps"), True)
     return _factor_rows(users, items, folder)
 
 
@@ -123,7 +123,7 @@ def predict_ratings_hashed(spark: SparkSession, data_dir: str) -> DataFrame:
 def join_predictions_hashed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predictions joined to observed test ratings on (user, item).
 
-    This is the original job's pairing: a pair with ``k`` test rows yields
+    Every prediction meets every observation of its pair: a pair with ``k`` test rows yields
     ``k * k`` joined rows.  The RMSE reports compute the same sums per pair
     without materializing them.
     """
@@ -179,7 +179,7 @@ def rmse_matched_hashed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rmse_joined_hashed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """RMSE as the original job computed it: joined pairs over the whole test count.
+    """Pair-joined RMSE: squared errors of joined pairs over the whole test count.
 
     A scored pair with ``k`` test rows is predicted ``k`` times and each
     prediction meets all ``k`` observations: ``k * k`` terms whose squared
@@ -292,18 +292,18 @@ def _ratings_from_lines(spark, data_dir, folder):
     return parsed, train, test
 
 
-def compare_recommenders_reference(spark: SparkSession, data_dir: str,
+def compare_recommenders_unscaled(spark: SparkSession, data_dir: str,
                                    out_dir: str | None = None) -> DataFrame:
-    """Whole recommender job with the unscaled penalty, as the original job ran it.
+    """Whole recommender job with the unscaled penalty.
 
     Loads the ratings text (quarantining bad lines), profiles it, splits it,
     reports the split sizes, then trains the implicit and explicit models and
-    scores each by the original joined RMSE.  The original ran each model
-    through two call styles (a static call and a builder) that compute the
-    same thing; here each computation is trained once and reported under both
-    names with its one measured training time.
+    scores each by the pair-joined RMSE.  The report lists four model names,
+    a static and a builder style of each computation; both styles compute
+    the same factors, so each computation is trained once and reported under
+    both names with its one measured training time.
     """
-    folder = run_dir(spark, "compare-recommenders-reference", out_dir)
+    folder = run_dir(spark, "compare-recommenders-unscaled", out_dir)
     parsed, train, test = _ratings_from_lines(spark, data_dir, folder)
     try:
         profile = profile_ratings(parsed).collect()[0]

@@ -1,4 +1,4 @@
-"""Every query with reference SQL returns the same rows as DuckDB."""
+"""Every query with a SQL statement of its result returns the same rows as DuckDB."""
 
 import os
 
