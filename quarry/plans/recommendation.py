@@ -13,10 +13,16 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.functions.hashing import hashed_factor
+from quarry.functions.hashing import hashed_factor, keyed_uniform
 from quarry.operators import factorization as fz
 from quarry.operators.metrics import joined_rmse_report, rmse_report
-from quarry.operators.ratings import keyed_split, keyed_split_ratings, pair_key, profile_ratings
+from quarry.operators.ratings import (
+    keyed_split,
+    keyed_split_ratings,
+    pair_key,
+    profile_ratings,
+    valid_rating,
+)
 from quarry.plans.common import run_dir, stopwatch, tables, write_parquet
 from quarry.plans.text_ingest import load_ratings_text
 
@@ -133,42 +139,46 @@ def join_predictions_hashed(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _hashed_pair_terms(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    """(test pair terms, training rows per user) from one scan of the ratings.
+def _hashed_pair_terms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per (user, item) pair: counts, sums and the hashed-factor error terms.
 
     The split is keyed on the pair, so every pair is wholly 'train' or wholly
     'test'.  One aggregation per pair gives its row count ``k`` and the sums
-    ``s1 = sum r`` and ``s2 = sum r^2``; the seen users and items, the test
-    counts and every squared-error sum follow from these pair rows, whose
-    shuffle Spark reuses across the branches of the plan.
+    ``s1 = sum r`` and ``s2 = sum r^2``; the split, the seen users and items
+    and every squared-error sum follow from these pair rows.  All branches
+    read the same aggregation (no filter below it), so Spark scans the
+    ratings and shuffles once and reuses that exchange.
     """
-    split = keyed_split_ratings(tables(spark, data_dir, "ratings")[0])
-    pairs = split.groupBy("user_id", "item_id", "split").agg(
-        F.count(F.lit(1)).alias("k"), F.sum("rating").alias("s1"),
-        F.sum(F.col("rating") * F.col("rating")).alias("s2"))
-    train = pairs.where(F.col("split") == "train")
-    per_user = train.groupBy("user_id").agg(F.sum("k").alias("n_u"))
-    seen_items = train.select("item_id").distinct().withColumn("_item_seen", F.lit(True))
+    ratings = tables(spark, data_dir, "ratings")[0]
+    pairs = (
+        ratings.where(valid_rating())
+        .groupBy("user_id", "item_id")
+        .agg(F.count(F.lit(1)).alias("k"), F.sum("rating").alias("s1"),
+             F.sum(F.col("rating") * F.col("rating")).alias("s2"))
+        .withColumn("is_train", keyed_uniform(pair_key()) < F.lit(0.8))
+    )
+    per_user = pairs.groupBy("user_id").agg(
+        F.sum(F.when(F.col("is_train"), F.col("k"))).alias("n_u"))
+    per_item = pairs.groupBy("item_id").agg(F.max("is_train").alias("item_seen"))
     x = hashed_factor(F.col("user_id").cast("string"), RANK)
     y = hashed_factor(F.concat(F.lit("i"), F.col("item_id").cast("string")), RANK)
-    test = (
-        pairs.where(F.col("split") == "test")
-        .join(per_user, "user_id", "left")
-        .join(seen_items, "item_id", "left")
-        .withColumn("scored", F.col("n_u").isNotNull() & F.col("_item_seen").isNotNull())
+    scored = ~F.col("is_train") & F.col("n_u").isNotNull() & F.col("item_seen")
+    return (
+        pairs.join(per_user, "user_id").join(per_item, "item_id")
+        .withColumn("is_test", ~F.col("is_train"))
+        .withColumn("scored", scored)
         .withColumn("p", F.when(F.col("scored"), fz.dot(x, y)))
         # sum over the pair's rows of (p - r)^2
         .withColumn("sse", F.col("k") * F.col("p") * F.col("p")
                     - 2 * F.col("p") * F.col("s1") + F.col("s2"))
     )
-    return test, per_user
 
 
 def rmse_matched_hashed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Textbook RMSE over the scored test rows, with test and scored counts."""
-    test, _ = _hashed_pair_terms(spark, data_dir)
-    agg = test.agg(
-        F.sum("k").alias("n_test"),
+    pairs = _hashed_pair_terms(spark, data_dir)
+    agg = pairs.agg(
+        F.sum(F.when(F.col("is_test"), F.col("k"))).alias("n_test"),
         F.sum(F.when(F.col("scored"), F.col("k"))).alias("n_scored"),
         F.sum(F.when(F.col("scored"), F.col("sse"))).alias("sse"))
     return agg.select(
@@ -185,9 +195,9 @@ def rmse_joined_hashed(spark: SparkSession, data_dir: str) -> DataFrame:
     prediction meets all ``k`` observations: ``k * k`` terms whose squared
     errors sum to ``k * sse`` -- computed per pair, never materialized.
     """
-    test, _ = _hashed_pair_terms(spark, data_dir)
-    agg = test.agg(
-        F.sum("k").alias("n_test"),
+    pairs = _hashed_pair_terms(spark, data_dir)
+    agg = pairs.agg(
+        F.sum(F.when(F.col("is_test"), F.col("k"))).alias("n_test"),
         F.sum(F.when(F.col("scored"), F.col("k") * F.col("k"))).alias("n_terms"),
         F.sum(F.when(F.col("scored"), F.col("k") * F.col("sse"))).alias("sse"))
     return agg.select(
@@ -202,18 +212,18 @@ ACTIVITY_BUCKETS = (("1-4", 1, 4), ("5-19", 5, 19), ("20-99", 20, 99), ("100+",
 
 def rmse_by_activity_hashed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Held-out RMSE per bucket of the user's training-row count."""
-    test, _ = _hashed_pair_terms(spark, data_dir)
+    pairs = _hashed_pair_terms(spark, data_dir)
     bucket = None
     for name, lo, hi in ACTIVITY_BUCKETS:
-        cond = (F.col("n_u") >= lo) if hi is None else F.col("n_u").between(lo, hi)
+        cond = F.col("scored") & ((F.col("n_u") >= lo) if hi is None else F.col("n_u").between(lo, hi))
         bucket = F.when(cond, F.lit(name)) if bucket is None else bucket.when(cond, F.lit(name))
     return (
-        test.where("scored")
-        .withColumn("bucket", bucket)
+        pairs.withColumn("bucket", bucket)
         .groupBy("bucket")
         .agg(F.countDistinct("user_id").alias("n_users"),
              F.sum("k").cast("bigint").alias("n_scored"),
              F.sqrt(F.greatest(F.sum("sse"), F.lit(0.0)) / F.sum("k")).alias("rmse"))
+        .where(F.col("bucket").isNotNull())
     )
 
 
