@@ -4,12 +4,20 @@ import os
 
 import pytest
 
-from quarry.plans import examples_reports, ratings_reports, recommendation, text_ingest
+from quarry.plans import (
+    classification,
+    examples_reports,
+    ratings_reports,
+    recommendation,
+    text_ingest,
+)
 from quarry.plans.oracles import oracle_queries
+from quarry.streaming import jobs as streaming_jobs
 from tests.compare import assert_same_rows
 
 QUERIES = {}
-for module in (ratings_reports, examples_reports, text_ingest, recommendation):
+for module in (ratings_reports, examples_reports, text_ingest, recommendation, classification,
+               streaming_jobs):
     for name in oracle_queries():
         fn = getattr(module, name, None)
         if fn is not None and fn.__module__ == module.__name__:
