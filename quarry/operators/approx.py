@@ -126,10 +126,10 @@ def approx_hot_items(ratings: DataFrame, min_share: float = 0.01,
     """
     k = math.ceil(1.0 / error)
     summaries = misra_gries(ratings, "item_id", k)
-    totals = summaries.where("is_total").agg(F.sum("n").alias("total"))
+    total = summaries.where("is_total").agg(F.sum("n")).scalar()
     counters = summaries.where(~F.col("is_total")).groupBy("item_id").agg(F.sum("n").alias("n_rows"))
     return (
-        counters.crossJoin(F.broadcast(totals))
-        .where(F.col("n_rows") >= F.col("total") * F.lit(min_share - error))
+        counters
+        .where(F.col("n_rows") >= total * F.lit(min_share - error))
         .select("item_id", F.col("n_rows").cast("bigint").alias("n_rows"))
     )

@@ -1,8 +1,8 @@
 """Baseline rating predictors that a factor model should beat.
 
 Both take the keyed split (``user_id, item_id, rating, split``) and return a
-one-row report.  Scalars such as the training mean stay inside the plan as a
-one-row table joined by broadcast, so nothing is collected mid-job.
+one-row report.  Scalars such as the training mean stay inside the plan as
+scalar subqueries, so nothing is collected mid-job.
 """
 
 from __future__ import annotations
@@ -46,17 +46,17 @@ def bias_baseline_rmse(split_df: DataFrame, item_damping: float = 25.0,
     """
     train = split_df.where(F.col("split") == "train")
     test = split_df.where(F.col("split") == "test")
-    mu = train.agg(F.avg("rating").alias("mu"))
+    mu = train.agg(F.avg("rating")).scalar()
     item_bias = (
         train.groupBy("item_id")
         .agg(F.sum("rating").alias("s"), F.count(F.lit(1)).alias("n"))
-        .crossJoin(F.broadcast(mu))
+        .withColumn("mu", mu)
         .select("item_id", ((F.col("s") - F.col("n") * F.col("mu")) /
                             (F.col("n") + F.lit(item_damping))).alias("b_i"))
     )
     user_bias = (
         train.join(item_bias, "item_id")
-        .crossJoin(F.broadcast(mu))
+        .withColumn("mu", mu)
         .groupBy("user_id")
         .agg(F.sum(F.col("rating") - F.col("mu") - F.col("b_i")).alias("s"),
              F.count(F.lit(1)).alias("n"))
@@ -65,7 +65,7 @@ def bias_baseline_rmse(split_df: DataFrame, item_damping: float = 25.0,
     scored = (
         test.join(item_bias, "item_id", "left")
         .join(user_bias, "user_id", "left")
-        .crossJoin(F.broadcast(mu))
+        .withColumn("mu", mu)
         .withColumn("seen", F.col("b_i").isNotNull() & F.col("b_u").isNotNull())
         .withColumn("err", F.col("mu") + F.coalesce("b_u", F.lit(0.0))
                     + F.coalesce("b_i", F.lit(0.0)) - F.col("rating"))

@@ -62,16 +62,16 @@ def entries(examples: DataFrame, *keep: str) -> DataFrame:
 
 def feature_stats(examples: DataFrame) -> DataFrame:
     """Per feature: rows containing it, positives, sum and max of values, idf."""
-    total = examples.agg(F.count(F.lit(1)).alias("n_total"))
+    n_total = examples.agg(F.count(F.lit(1))).scalar()
     per_feature = entries(examples, "label").groupBy("feature").agg(
         F.count(F.lit(1)).alias("n_rows"),
         F.count(F.when(F.col("label") > 0.5, 1)).alias("n_positive"),
         F.sum("value").alias("sum_value"),
         F.max("value").alias("max_value"),
     )
-    return per_feature.crossJoin(F.broadcast(total)).select(
+    return per_feature.select(
         "feature", "n_rows", "n_positive", "sum_value", "max_value",
-        F.log(F.col("n_total") / F.col("n_rows")).alias("idf"),
+        F.log(n_total / F.col("n_rows")).alias("idf"),
     )
 
 
@@ -102,9 +102,8 @@ def split_leakage_examples(split_df: DataFrame) -> DataFrame:
     train_keys = split_df.where(F.col("split") == "train").select(*key).distinct()
     test = split_df.where(F.col("split") == "test")
     leaked = test.join(train_keys, key, "left_semi")
-    n_test = test.agg(F.count(F.lit(1)).alias("n_test"))
-    n_leaked = leaked.agg(
+    n_test = test.agg(F.count(F.lit(1))).scalar()
+    return leaked.agg(
         F.count(F.lit(1)).alias("n_leaked"),
         F.countDistinct("example_id").alias("n_leaked_ids"),
-    )
-    return n_test.crossJoin(n_leaked)
+    ).select(n_test.alias("n_test"), "n_leaked", "n_leaked_ids")

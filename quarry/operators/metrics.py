@@ -135,13 +135,13 @@ def rmse_report(test: DataFrame, predictions: DataFrame) -> DataFrame:
     ``test`` holds all held-out rows; ``predictions`` one row per scored test
     row with ``prediction`` and ``rating``.
     """
-    n_test = test.agg(F.count(F.lit(1)).alias("n_test"))
+    n_test = test.agg(F.count(F.lit(1))).scalar()
     scored = predictions.agg(
         F.count(F.lit(1)).alias("n_scored"),
         F.sum((F.col("prediction") - F.col("rating")) ** 2).alias("_sse"),
     )
-    return n_test.crossJoin(scored).select(
-        "n_test",
+    return scored.select(
+        n_test.alias("n_test"),
         "n_scored",
         F.when(F.col("n_scored") > 0, F.sqrt(F.col("_sse") / F.col("n_scored"))).alias("rmse"),
     )
@@ -173,8 +173,7 @@ def joined_rmse_report(test: DataFrame, predictions: DataFrame) -> DataFrame:
     terms = pairs.agg(
         F.sum(F.col("_k_pred") * F.col("_k_obs")).alias("n_terms"), F.sum(sse).alias("_sse")
     )
-    n_test = test.agg(F.count(F.lit(1)).alias("n_test"))
-    return n_test.crossJoin(terms).select(
+    return terms.withColumn("n_test", test.agg(F.count(F.lit(1))).scalar()).select(
         "n_test",
         F.coalesce(F.col("n_terms"), F.lit(0)).cast("bigint").alias("n_terms"),
         F.when(F.col("n_terms") > 0, F.sqrt(F.greatest(F.col("_sse"), F.lit(0.0)) / F.col("n_test")))

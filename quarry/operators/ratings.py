@@ -199,9 +199,8 @@ def hot_items(ratings: DataFrame, min_share: float = 0.01) -> DataFrame:
     over that catalogue-sized result, so nothing data-sized moves twice.
     """
     counts = ratings.groupBy("item_id").agg(F.count(F.lit(1)).alias("n_rows"))
-    total = counts.agg(F.sum("n_rows").alias("total"))
     return (
-        counts.crossJoin(F.broadcast(total))
+        counts.withColumn("total", counts.agg(F.sum("n_rows")).scalar())
         .where(F.col("n_rows") >= F.col("total") * F.lit(min_share))
         .select(
             "item_id",

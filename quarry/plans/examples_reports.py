@@ -76,17 +76,17 @@ def feature_auc_screen(spark: SparkSession, data_dir: str) -> DataFrame:
     ex = _examples(spark, data_dir).where(F.col("label").isNotNull()).select(
         binary_label(F.col("label")).alias("y"), "indices", "values"
     )
-    totals = ex.agg(F.sum("y").alias("P"), F.sum(1 - F.col("y")).alias("Q"))
+    totals = ex.agg(F.struct(F.sum("y").alias("P"), F.sum(1 - F.col("y")).alias("Q"))).scalar()
     present = ops.entries(ex, "y").groupBy("feature", F.col("value").alias("_s")).agg(
         F.sum("y").cast("long").alias("_p"), F.sum(1 - F.col("y")).cast("long").alias("_q")
     )
     per_feature = present.groupBy("feature").agg(
         F.sum("_p").alias("p_f"), F.sum("_q").alias("q_f")
     )
-    absent = per_feature.crossJoin(F.broadcast(totals)).select(
+    absent = per_feature.withColumn("_t", totals).select(
         "feature", F.lit(0.0).alias("_s"),
-        (F.col("P") - F.col("p_f")).cast("long").alias("_p"),
-        (F.col("Q") - F.col("q_f")).cast("long").alias("_q"),
+        (F.col("_t.P") - F.col("p_f")).cast("long").alias("_p"),
+        (F.col("_t.Q") - F.col("q_f")).cast("long").alias("_q"),
     )
     counts = present.unionByName(absent).groupBy("feature", "_s").agg(
         F.sum("_p").alias("_p"), F.sum("_q").alias("_q")

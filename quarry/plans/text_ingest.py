@@ -128,15 +128,15 @@ def load_libsvm_text(lines: DataFrame, out_dir: str) -> DataFrame:
     """Validate LIBSVM lines; write ``examples`` (with ``num_features``) and ``quarantine``.
 
     Blank and comment lines vanish without quarantine.  The dimension is one
-    small aggregation, attached to every row through a one-row broadcast.
+    small aggregation, attached to every row as a scalar subquery.
     """
     validated = libsvm.validate_libsvm_lines(lines).persist(StorageLevel.MEMORY_AND_DISK)
     cols = libsvm.example_columns(F.col("value"))
-    dim = libsvm.libsvm_dimension(validated).select("num_features")
+    dim = libsvm.libsvm_dimension(validated).select("num_features").scalar()
     good = validated.where(F.col("status") == "ok").select(
         "line_id", cols["label"].alias("label"), cols["indices"].alias("indices"),
-        cols["values"].alias("values"),
-    ).crossJoin(F.broadcast(dim))
+        cols["values"].alias("values"), dim.alias("num_features"),
+    )
     bad = validated.where(~F.col("status").isin("ok", "skipped")).select(
         "line_id", "path", "line_no", "value", "status"
     )

@@ -254,11 +254,9 @@ def stream_profile_ratings(spark: SparkSession, data_dir: str, out_dir: str | No
     id_schema = T.StructType([T.StructField("id", T.IntegerType())])
     n = read_batches(spark, os.path.join(folder, "counts"), n_schema).agg(
         F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("n_ratings"))
-    users = read_batches(spark, os.path.join(folder, "users"), id_schema).agg(
-        F.count(F.lit(1)).alias("n_users"))
-    items = read_batches(spark, os.path.join(folder, "items"), id_schema).agg(
-        F.count(F.lit(1)).alias("n_items"))
-    return n.crossJoin(users).crossJoin(items)
+    users = read_batches(spark, os.path.join(folder, "users"), id_schema).agg(F.count(F.lit(1)))
+    items = read_batches(spark, os.path.join(folder, "items"), id_schema).agg(F.count(F.lit(1)))
+    return n.select("n_ratings", users.scalar().alias("n_users"), items.scalar().alias("n_items"))
 
 
 # --- online learning --------------------------------------------------------------------
@@ -281,16 +279,16 @@ def run_online_svm(examples: DataFrame, out_dir: str, checkpoint: str, reg: floa
         ).persist()
         n = data.count()
         size = dim or max(linear.feature_dimension(data), 1)
-        w = np.zeros(size)
         prev = os.path.join(weights_dir, f"batch={batch_id - 1}")
+        stored = None
         if batch_id > 0 and storage.exists(spark, prev):
-            for r in spark.read.parquet(prev).collect():
-                if r["feature"] < size:
-                    w[r["feature"]] = r["weight"]
-                else:
-                    w = np.concatenate([w, np.zeros(r["feature"] + 1 - size)])
-                    size = w.shape[0]
-                    w[r["feature"]] = r["weight"]
+            # Non-zero weights only: bounded by the feature dimension, not the data.
+            stored = spark.read.parquet(prev).select("feature", "weight").toPandas()
+            if len(stored):
+                size = max(size, int(stored["feature"].max()) + 1)
+        w = np.zeros(size)
+        if stored is not None and len(stored):
+            w[stored["feature"].to_numpy()] = stored["weight"].to_numpy()
         if n > 0:
             spec = linear.GDModel(linear.SVM, reg, w)
             grads, _, _ = linear.gradient_pass(spark, data, [spec], size)
