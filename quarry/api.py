@@ -6,6 +6,8 @@ how they partition and scale.
 
 from __future__ import annotations
 
+import time
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,18 +15,25 @@ from pyspark.sql import functions as F
 from quarry.functions.hashing import DEFAULT_SEED, keyed_uniform, split_label
 from quarry.operators import factorization, linear, metrics
 from quarry.operators.examples import count_examples
-from quarry.operators.ratings import profile_ratings, split_sizes
+from quarry.operators.ratings import profile_ratings, split_sizes, valid_rating
 from quarry.sources.libsvm import binary_label, read_libsvm
+from quarry.session import new_run_dir
 from quarry.sources.rating_lines import parse_rating_lines, read_ratings
 
 __all__ = [
-    "read_libsvm", "read_ratings", "parse_rating_lines", "binarize_labels",
+    "read_libsvm", "read_ratings", "parse_ratings", "parse_rating_lines", "binarize_labels",
     "train_test_split", "prepare_splits", "split_sizes", "count_examples", "profile_ratings",
     "train_svm", "train_logistic", "score_examples", "train_als_explicit",
     "train_als_implicit", "predict_ratings", "join_predictions", "roc_auc", "rmse",
+    "compare_classifiers", "compare_recommenders",
 ]
 
 
+def parse_ratings(lines: DataFrame) -> DataFrame:
+    """Typed ``user_id, item_id, rating`` of the well-formed '::' lines in ``value``."""
+    return parse_rating_lines(lines, keep=())
+
+
 def binarize_labels(df: DataFrame, label_col: str = "label") -> DataFrame:
     """Labels above 0.5 become 1.0, others 0.0, so +-1 and 0/1 files train alike."""
     return df.withColumn(label_col, binary_label(F.col(label_col)))
@@ -120,3 +129,73 @@ def rmse(model, test: DataFrame, mode: str = "matched") -> DataFrame:
         return metrics.joined_rmse_report(test, preds)
     return metrics.rmse_report(test, preds)
 
+
+
+def compare_classifiers(examples: DataFrame, iterations: int = 100, num_partitions: int = 12,
+                        optimizer: str = "gd", seed: int = DEFAULT_SEED,
+                        keys: tuple[str, ...] = ("example_id",)) -> DataFrame:
+    """Train an SVM and a logistic regression on one shared split and report both.
+
+    ``examples`` holds ``label`` (0/1 or +-1), ``indices``, ``values`` and the
+    ``keys`` columns that fix each row's part of the 80/20 split.  Returns one
+    row per model: ``model, n_train, n_test, auc, train_seconds``; the clock
+    covers the training call only.
+    """
+    spark = examples.sparkSession
+    data = examples.where(F.col("label").isNotNull()).select(
+        *keys, binary_label(F.col("label")).alias("label01"), "indices", "values")
+    train, test = prepare_splits(*train_test_split(data, seed=seed, keys=list(keys) or None),
+                                 num_partitions)
+    try:
+        n_train, n_test = train.count(), test.count()
+        rows = []
+        for name, fit, kind in (("SVM", train_svm, "margin"), ("LR", train_logistic, "probability")):
+            start = time.perf_counter()
+            weights = fit(train, iterations=iterations, optimizer=optimizer)
+            seconds = time.perf_counter() - start
+            auc = roc_auc(score_examples(weights, test, kind), "score", "label01").first()["auc"]
+            rows.append((name, n_train, n_test, auc, seconds))
+        return spark.createDataFrame(
+            rows, "model string, n_train bigint, n_test bigint, auc double, train_seconds double")
+    finally:
+        train.unpersist()
+        test.unpersist()
+
+
+def compare_recommenders(ratings: DataFrame, rank: int = 10, iterations: int = 20, reg: float = 1.0,
+                         alpha: float = 1.0, num_partitions: int = 2, reg_scaling: str = "count",
+                         rmse_mode: str = "matched", seed: int = DEFAULT_SEED,
+                         run_dir: str | None = None) -> DataFrame:
+    """Train explicit and implicit factorizations on one shared split and report both.
+
+    Valid ratings are split 80/20 on the (user, item) pair, so repeats of a
+    pair stay in one part.  ``reg_scaling="none"`` trains the unscaled-penalty
+    loop, whose half-steps are written under ``run_dir`` (a fresh folder under
+    the session's checkpoint folder by default).  Returns one row per model:
+    ``model, n_train, n_test, n_scored, rmse, train_seconds``.
+    """
+    spark = ratings.sparkSession
+    rows_in = ratings.where(valid_rating()).select("user_id", "item_id", "rating")
+    train, test = prepare_splits(
+        *train_test_split(rows_in, seed=seed, keys=["user_id", "item_id"]), num_partitions)
+    folder = run_dir or (new_run_dir(spark, "compare-recommenders") if reg_scaling == "none" else None)
+    try:
+        n_train, n_test = train.count(), test.count()
+        out = []
+        for name, implicit in (("explicit", False), ("implicit", True)):
+            sub = f"{folder}/{name}" if folder else None
+            start = time.perf_counter()
+            if implicit:
+                model = train_als_implicit(train, rank, iterations, reg, alpha, reg_scaling, seed, sub)
+            else:
+                model = train_als_explicit(train, rank, iterations, reg, reg_scaling, seed, sub)
+            seconds = time.perf_counter() - start
+            matched = rmse(model, test).first()
+            value = rmse(model, test, "joined").first()["rmse"] if rmse_mode == "joined" else matched["rmse"]
+            out.append((name, n_train, n_test, matched["n_scored"], value, seconds))
+        return spark.createDataFrame(
+            out, "model string, n_train bigint, n_test bigint, n_scored bigint, rmse double, "
+                 "train_seconds double")
+    finally:
+        train.unpersist()
+        test.unpersist()

@@ -59,3 +59,39 @@ def test_api_rmse_modes(spark):
     assert abs(api.rmse((users, items), test).collect()[0].rmse - 1.0) < 1e-12
     assert abs(api.rmse((users, items), test, "joined").collect()[0].rmse - 1.118034) < 1e-6
     assert api.join_predictions(api.predict_ratings((users, items), test), test).count() == 5
+
+
+def test_compare_classifiers_on_separable_examples(spark):
+    # Feature 0 marks positives, feature 1 negatives; a -1 label and a null label are mixed in.
+    rows = [(i, 1.0 if i % 2 else -1.0, [0 if i % 2 else 1, 2], [1.0, 0.5]) for i in range(400)]
+    rows.append((400, None, [0], [1.0]))
+    df = spark.createDataFrame(rows, "example_id int, label double, indices array<int>, values array<double>")
+    for optimizer in ("gd", "ml"):
+        report = {r.model: r for r in api.compare_classifiers(df, iterations=20, num_partitions=3,
+                                                              optimizer=optimizer).collect()}
+        assert set(report) == {"SVM", "LR"}
+        for r in report.values():
+            assert r.n_train + r.n_test == 400 and r.n_test > 0
+            assert r.auc == 1.0 and r.train_seconds >= 0
+
+
+def test_compare_recommenders_both_penalty_scalings(spark, scratch_dir):
+    # Rank-one ratings u * i with a repeated pair, a NaN and a null rating that must be dropped.
+    rows = [(u, i, float(u * i % 5 + 1)) for u in range(1, 31) for i in range(1, 21) if (u + i) % 3]
+    rows += [(1, 2, 3.0), (2, 3, float("nan")), (3, 4, None)]
+    df = spark.createDataFrame(rows, "user_id int, item_id int, rating double")
+    valid = sum(1 for r in rows if r[2] is not None and r[2] == r[2])
+    for scaling, mode in (("count", "matched"), ("none", "joined")):
+        out = api.compare_recommenders(df, rank=3, iterations=3, num_partitions=2, reg_scaling=scaling,
+                                       rmse_mode=mode, run_dir=os.path.join(scratch_dir, scaling))
+        report = {r.model: r for r in out.collect()}
+        assert set(report) == {"explicit", "implicit"}
+        for r in report.values():
+            assert r.n_train + r.n_test == valid
+            assert 0 < r.n_scored <= r.n_test and r.rmse == r.rmse and r.rmse >= 0
+
+
+def test_parse_ratings_keeps_typed_columns(spark):
+    lines = spark.createDataFrame([("1::2::3.5::99",), ("bad line",), ("4::5::1",)], "value string")
+    got = sorted(tuple(r) for r in api.parse_ratings(lines).collect())
+    assert got == [(1, 2, 3.5), (4, 5, 1.0)]
