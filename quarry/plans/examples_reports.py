@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.operators import examples as ops
@@ -96,6 +96,27 @@ def feature_auc_screen(spark: SparkSession, data_dir: str) -> DataFrame:
     return auc.select("feature", "auc").join(n_rows, "feature").select("feature", "n_rows", "auc")
 
 
+def feature_auc_screen_ranked(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
+    """The ``k`` strongest features in each direction of the AUC screen.
+
+    ``direction`` is 'positive' for AUC above 0.5 and 'negative' below; within
+    a direction features rank by distance from 0.5 (AUC rounded to 12
+    decimals), then by feature.  Features at exactly 0.5 or without both
+    classes are left out.  The row-number filter is planned as a per-partition
+    group limit ahead of the shuffle, so each task forwards at most ``k`` rows
+    per direction.
+    """
+    auc = F.round("auc", 12)
+    screen = feature_auc_screen(spark, data_dir).where(auc.isNotNull() & (auc != 0.5))
+    order = Window.partitionBy("direction").orderBy(F.abs(auc - 0.5).desc(), "feature")
+    return (
+        screen.withColumn("direction", F.when(auc > 0.5, "positive").otherwise("negative"))
+        .withColumn("rank", F.row_number().over(order))
+        .where(F.col("rank") <= k)
+        .select("direction", "rank", "feature", "n_rows", "auc")
+    )
+
+
 def export_libsvm(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Labelled examples as LIBSVM lines, also written as text files.
 

@@ -242,6 +242,23 @@ def fold_in_users_hashed(spark: SparkSession, data_dir: str) -> DataFrame:
     return counts.join(factors.withColumnRenamed("id", "user_id"), "user_id")
 
 
+def item_cold_start_fold_in(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Factors of movies with held-out rows, solved against fixed hashed user factors.
+
+    The mirror of ``fold_in_users_hashed``: one explicit least-squares
+    half-step ``(sum x x' + I) y = sum r x`` over each movie's test rows
+    (repeats included).  A movie holding a large share of the rows is summed
+    by partial aggregation, so no task receives its rows whole.
+    """
+    _, test = split_ratings(spark, data_dir)
+    user_ids = test.select("user_id").distinct()
+    users = fz.hashed_user_factors(user_ids, "user_id", RANK)
+    eq = fz.normal_equations(test, users, "user_id", "item_id", RANK)
+    counts = eq.select(F.col("id").alias("item_id"), F.col("n").alias("n_rows"))
+    factors = fz.solve_normal_equations(eq, RANK, REG, scale_by_count=False)
+    return counts.join(factors.withColumnRenamed("id", "item_id"), "item_id")
+
+
 # --- trained models -------------------------------------------------------------
 
 def holdout_rmse_entry(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -290,6 +307,21 @@ def recommend_top_items(spark: SparkSession, data_dir: str, out_dir: str | None
     return fz.recommend_top_items(users, candidates, train.select("user_id", "item_id"), k)
 
 
+def recommend_top_items_unscaled(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                                 k: int = 10) -> DataFrame:
+    """Ten unrated catalogue movies per user from the unscaled-penalty explicit model.
+
+    The same report as ``recommend_top_items`` from the other objective, so
+    the two models' recommendations can be compared user by user.
+    """
+    train, _ = split_ratings(spark, data_dir)
+    movies = tables(spark, data_dir, "movies")[0]
+    folder = run_dir(spark, "recommend-top-items-unscaled", out_dir)
+    users, items = fz.fit_als_unscaled(train, os.path.join(folder, "steps"), RANK, ITERATIONS, REG)
+    candidates = items.join(movies.select(F.col("item_id").alias("id")), "id", "left_semi")
+    return fz.recommend_top_items(users, candidates, train.select("user_id", "item_id"), k)
+
+
 # --- whole jobs ------------------------------------------------------------------
 
 def _ratings_from_lines(spark, data_dir, folder):

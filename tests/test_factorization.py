@@ -177,3 +177,44 @@ def test_top_items_in_blocks_equal_one_pass(spark):
     blocks = sorted(map(tuple, fz.recommend_top_items(users, items, rated, k=4,
                                                        max_candidates=13).collect()))
     assert one == blocks and len(one) == 19 * 4
+
+
+@pytest.mark.parametrize("side", ["user", "item"])
+def test_fold_in_matches_numpy(spark, sf001, side):
+    from quarry.plans import recommendation as rec
+
+    solve_key, fixed_key, prefix = (("user_id", "item_id", "i") if side == "user"
+                                    else ("item_id", "user_id", ""))
+    fn = rec.fold_in_users_hashed if side == "user" else rec.item_cold_start_fold_in
+    got = {r[solve_key]: (r.n_rows, np.array(r.factors)) for r in fn(spark, sf001).collect()}
+    by_key = {}
+    for r in rec.split_ratings(spark, sf001)[1].collect():
+        by_key.setdefault(r[solve_key], []).append(r)
+    assert set(got) == set(by_key) and len(got) > 0
+    for key, rows in by_key.items():
+        a, b = np.eye(10), np.zeros(10)
+        for r in rows:
+            f = np.array([u(f"{prefix}{r[fixed_key]}:{k}") for k in range(10)])
+            a += np.outer(f, f)
+            b += r.rating * f
+        n, x = got[key]
+        assert n == len(rows)
+        np.testing.assert_allclose(x, np.linalg.solve(a, b), rtol=1e-9, atol=1e-9)
+
+
+def test_unscaled_top_items_are_unrated_catalogue_movies(spark, sf001, scratch_dir):
+    from quarry.plans import recommendation as rec
+
+    top = rec.recommend_top_items_unscaled(spark, sf001, out_dir=scratch_dir).collect()
+    train = rec.split_ratings(spark, sf001)[0].select("user_id", "item_id").collect()
+    rated = {(r.user_id, r.item_id) for r in train}
+    catalogue = {r.item_id for r in spark.read.parquet(os.path.join(sf001, "movies.parquet")).collect()}
+    assert top
+    per_user = {}
+    for r in top:
+        assert (r.user_id, r.item_id) not in rated and r.item_id in catalogue
+        per_user.setdefault(r.user_id, []).append((r.rank, r.score))
+    for ranks in per_user.values():
+        ranks.sort()
+        assert [k for k, _ in ranks] == list(range(1, len(ranks) + 1)) and len(ranks) <= 10
+        assert all(a[1] >= b[1] for a, b in zip(ranks, ranks[1:]))
