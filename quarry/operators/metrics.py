@@ -179,3 +179,27 @@ def joined_rmse_report(test: DataFrame, predictions: DataFrame) -> DataFrame:
         F.when(F.col("n_terms") > 0, F.sqrt(F.greatest(F.col("_sse"), F.lit(0.0)) / F.col("n_test")))
         .alias("rmse"),
     )
+
+
+def ranking_report(top: DataFrame, relevant: DataFrame, k: int) -> DataFrame:
+    """Mean precision and recall at ``k`` of recommendation lists, one row.
+
+    ``top`` holds ``user_id, item_id, rank`` (rank 1 = best); ``relevant`` the
+    held-out ``(user_id, item_id)`` pairs a user is known to like, repeats
+    allowed.  Users averaged are those with at least one relevant movie and a
+    list: precision is hits / k, recall hits / relevant movies.  Both sides
+    are reduced per user before they meet, so a heavy user moves one row.
+    """
+    liked = relevant.select("user_id", "item_id").distinct()
+    listed = top.where(F.col("rank") <= k).select("user_id", "item_id")
+    hits = listed.join(liked, ["user_id", "item_id"]).groupBy("user_id").agg(
+        F.count(F.lit(1)).alias("_hits"))
+    n_liked = liked.groupBy("user_id").agg(F.count(F.lit(1)).alias("_liked"))
+    users = listed.select("user_id").distinct().join(n_liked, "user_id").join(hits, "user_id", "left")
+    h = F.coalesce(F.col("_hits"), F.lit(0)).cast("double")
+    return users.agg(
+        F.count(F.lit(1)).cast("bigint").alias("n_users"),
+        F.sum(h).cast("bigint").alias("n_hits"),
+        F.avg(h / F.lit(float(k))).alias("precision_at_k"),
+        F.avg(h / F.col("_liked")).alias("recall_at_k"),
+    ).select(F.lit(k).alias("k"), "n_users", "n_hits", "precision_at_k", "recall_at_k")

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from quarry.functions.hashing import hashed_factor, keyed_uniform
 from quarry.operators import factorization as fz
-from quarry.operators.metrics import joined_rmse_report, rmse_report
+from quarry.operators.metrics import joined_rmse_report, ranking_report, rmse_report
 from quarry.operators.ratings import (
     keyed_split,
     keyed_split_ratings,
@@ -307,6 +307,24 @@ def recommend_top_items(spark: SparkSession, data_dir: str, out_dir: str | None
     return fz.recommend_top_items(users, candidates, train.select("user_id", "item_id"), k)
 
 
+def top_items_precision_at_k(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                             k: int = 10, liked: float = 4.0) -> DataFrame:
+    """How many held-out liked movies the top-``k`` lists of a trained model find.
+
+    Trains count-scaled explicit ALS on the training rows, recommends ``k``
+    unrated catalogue movies per user, and scores the lists against the
+    movies each user rated at least ``liked`` stars in the held-out rows:
+    ``k, n_users, n_hits, precision_at_k, recall_at_k``.
+    """
+    train, test = split_ratings(spark, data_dir)
+    movies = tables(spark, data_dir, "movies")[0]
+    users, items = fz.fit_als(train, RANK, ITERATIONS, REG)
+    users, items = fz.write_factors(users, items, run_dir(spark, "top-items-precision", out_dir))
+    candidates = items.join(movies.select(F.col("item_id").alias("id")), "id", "left_semi")
+    top = fz.recommend_top_items(users, candidates, train.select("user_id", "item_id"), k)
+    return ranking_report(top, test.where(F.col("rating") >= F.lit(liked)), k)
+
+
 def recommend_top_items_unscaled(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                                  k: int = 10) -> DataFrame:
     """Ten unrated catalogue movies per user from the unscaled-penalty explicit model.

@@ -5,7 +5,14 @@ import math
 import numpy as np
 import pytest
 
-from quarry.operators.metrics import binned_auc, exact_auc, joined_rmse_report, rmse_report
+from quarry.operators.metrics import (
+    binned_auc,
+    exact_auc,
+    joined_rmse_report,
+    ranking_report,
+    rmse_report,
+)
+from quarry.plans.recommendation import top_items_precision_at_k
 
 
 def brute_auc(scores, labels):
@@ -94,3 +101,22 @@ def test_rmse_is_null_when_nothing_scored(spark):
     preds = spark.createDataFrame([], "user_id int, item_id int, rating double, prediction double")
     assert rmse_report(test, preds).collect()[0].rmse is None
     assert joined_rmse_report(test, preds).collect()[0].rmse is None
+
+
+def test_ranking_report_hand_worked(spark):
+    top = spark.createDataFrame(
+        [(1, 10, 1), (1, 11, 2), (1, 12, 3), (2, 10, 1), (2, 13, 2), (3, 14, 1), (3, 15, 2)],
+        "user_id int, item_id int, rank int")
+    # User 1 likes 10 twice and 12 (ranked beyond k); user 4 has no list; user 3 likes nothing.
+    liked = spark.createDataFrame([(1, 10), (1, 10), (1, 12), (2, 13), (2, 16), (2, 17), (4, 10)],
+                                  "user_id int, item_id int")
+    r = ranking_report(top, liked, 2).collect()[0]
+    assert (r.k, r.n_users, r.n_hits) == (2, 2, 2)
+    assert abs(r.precision_at_k - 0.5) < 1e-12
+    assert abs(r.recall_at_k - (0.5 + 1 / 3) / 2) < 1e-12
+
+
+def test_top_items_precision_at_k_runs_on_small_tables(spark, sf001, scratch_dir):
+    r = top_items_precision_at_k(spark, sf001, out_dir=scratch_dir).collect()[0]
+    assert r.k == 10 and r.n_users > 0 and 0 <= r.n_hits <= 10 * r.n_users
+    assert 0.0 <= r.precision_at_k <= 1.0 and 0.0 <= r.recall_at_k <= 1.0
