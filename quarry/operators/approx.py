@@ -1,6 +1,6 @@
 """Approximate aggregates for very large ratings tables.
 
-* Distinct counts use Spark's HyperLogLog++ (``approx_count_distinct``).
+* Distinct counts use Spark's HyperLogLog sketches (``hll_sketch_agg``).
 * Quantiles use ``percentile_approx`` (Greenwald-Khanna summaries, merged
   across tasks); the value returned is always one of the inputs.
 * Heavy hitters use Misra-Gries summaries: each task keeps at most ``k``
@@ -16,27 +16,57 @@ import math
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quarry.operators.ratings import valid_rating
 
 
-def approx_profile_ratings(ratings: DataFrame, rsd: float = 0.01) -> DataFrame:
+def distinct_estimate(col: Column, lg_k: int) -> Column:
+    """Aggregate: HyperLogLog estimate of the distinct non-null values of ``col``.
+
+    Each task builds one sketch of ``2^lg_k`` registers (relative standard
+    error about ``1.04 / sqrt(2^lg_k)``); sketches are merged as binaries, so
+    the buffer stays the same size whatever the row count.
+    """
+    return F.hll_sketch_estimate(F.hll_sketch_agg(col, lg_k))
+
+
+def approx_profile_ratings(ratings: DataFrame, lg_k: int = 14) -> DataFrame:
     """Exact count of valid ratings; estimated distinct users and movies."""
     return ratings.where(valid_rating()).agg(
         F.count(F.lit(1)).alias("n_ratings"),
-        F.approx_count_distinct("user_id", rsd).alias("n_users"),
-        F.approx_count_distinct("item_id", rsd).alias("n_items"),
+        distinct_estimate(F.col("user_id"), lg_k).alias("n_users"),
+        distinct_estimate(F.col("item_id"), lg_k).alias("n_items"),
     )
 
 
-def approx_distinct_pairs(ratings: DataFrame, rsd: float = 0.005) -> DataFrame:
-    """Exact row count and an estimate of distinct (user_id, item_id) pairs."""
+def pair_code(user: Column, item: Column) -> Column:
+    """One 64-bit value per (user, item) pair of 32-bit ids: user high, item low."""
+    low = item.cast("long").bitwiseAND(F.lit(0xFFFFFFFF))
+    return F.shiftleft(user.cast("long"), 32).bitwiseOR(low)
+
+
+def approx_distinct_pairs(ratings: DataFrame, lg_k: int = 16) -> DataFrame:
+    """Exact row count and an estimate of distinct (user_id, item_id) pairs.
+
+    A null id is a value of its own, as in ``SELECT DISTINCT``: pairs with
+    both ids are sketched by their 64-bit code, pairs missing one id by the
+    other id, and the all-null pair adds one if present. All four parts are
+    computed in the same pass.
+    """
+    u, i = F.col("user_id"), F.col("item_id")
+    both = F.when(u.isNotNull() & i.isNotNull(), pair_code(u, i))
+    no_user = F.when(u.isNull() & i.isNotNull(), i.cast("long"))
+    no_item = F.when(i.isNull() & u.isNotNull(), u.cast("long"))
+    no_ids = F.max(F.when(u.isNull() & i.isNull(), F.lit(1)).otherwise(F.lit(0)))
     return ratings.agg(
         F.count(F.lit(1)).alias("n_rows"),
-        F.approx_count_distinct(F.struct("user_id", "item_id"), rsd).alias("n_pairs"),
+        (F.coalesce(distinct_estimate(both, lg_k), F.lit(0))
+         + F.coalesce(distinct_estimate(no_user, lg_k), F.lit(0))
+         + F.coalesce(distinct_estimate(no_item, lg_k), F.lit(0))
+         + F.coalesce(no_ids, F.lit(0))).cast("long").alias("n_pairs"),
     )
 
 

@@ -83,3 +83,23 @@ def test_data_quality_on_odd_rows(spark, data_root):
     assert sum(h.n_rows for h in hist) == q.n_rows
     assert sum(h.n_rows for h in hist if h.rating is None) == q.n_null_rating
     assert sum(h.n_rows for h in hist if h.is_nan) == q.n_nan_rating
+
+
+def test_approx_distinct_pairs_is_within_bounds(spark, sf01, data_root):
+    for d in (sf01, os.path.join(data_root, "odd")):
+        r = spark.read.parquet(os.path.join(d, "ratings.parquet"))
+        exact = r.select("user_id", "item_id").distinct().count()
+        est = approx.approx_distinct_pairs(r).collect()[0]
+        assert est.n_rows == r.count()
+        assert abs(est.n_pairs - exact) <= 0.03 * exact
+
+
+def test_pair_code_is_one_to_one_with_nulls(spark):
+    # made-up ids at the edges of the 32-bit range, with nulls and repeats
+    rows = [(-1, 5), (5, -1), (2147483647, -2147483648), (-2147483648, 2147483647),
+            (0, 0), (0, 0), (None, 5), (5, None), (None, None), (None, None), (1, 2)]
+    df = spark.createDataFrame(rows, "user_id int, item_id int")
+    codes = df.where("user_id is not null and item_id is not null").select(
+        approx.pair_code(F.col("user_id"), F.col("item_id")).alias("c"))
+    assert codes.distinct().count() == 6
+    assert approx.approx_distinct_pairs(df).collect()[0].n_pairs == 9
