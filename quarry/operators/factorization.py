@@ -212,15 +212,23 @@ def hot_keys(rows: DataFrame, key: str, parts: int) -> dict[int, int]:
 
     At most ``parts`` keys can exceed ``rows / parts``, so the result is
     bounded by the partition count whatever the data size.  Each hot key gets
-    enough salt buckets to bring its share down to about one partition.
+    enough salt buckets to bring its share down to about one partition.  The
+    rows are read once: per-key counts (partial-aggregated, one row per key)
+    are kept and give both the total and the hot keys.
     """
-    total = rows.count()
-    if total == 0 or parts <= 1:
+    if parts <= 1:
         return {}
-    share = total / parts
-    counts = rows.groupBy(key).agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > F.lit(share))
-    return {int(r[key]): min(parts, int(math.ceil(r["n"] / share)))
-            for r in counts.collect()}
+    counts = rows.groupBy(key).agg(F.count(F.lit(1)).alias("n")).persist()
+    try:
+        total = counts.agg(F.sum("n").alias("t")).collect()[0]["t"] or 0
+        if total == 0:
+            return {}
+        share = total / parts
+        return {int(r[key]): min(parts, int(math.ceil(r["n"] / share)))
+                for r in counts.where((F.col("n") > F.lit(share)) & F.col(key).isNotNull())
+                .collect()}
+    finally:
+        counts.unpersist()
 
 
 def _salt_table(spark: SparkSession, hot: dict[int, int], key: str) -> DataFrame:
