@@ -429,6 +429,8 @@ def predict_ratings(users: DataFrame, items: DataFrame, pairs: DataFrame,
 
 # Candidate item factors held in one task's memory per scoring pass.
 MAX_CANDIDATES_PER_PASS = 250_000
+# Scores (users x candidates) computed at once inside a task: about 32 MB.
+MAX_SCORES_PER_CHUNK = 4_000_000
 
 _TOP_SCHEMA = T.StructType([
     T.StructField("user_id", T.IntegerType()), T.StructField("rank", T.IntegerType()),
@@ -443,6 +445,7 @@ def _top_k_pass(users: DataFrame, cand: list, rated: DataFrame, k: int) -> DataF
     mat = np.array([r["factors"] for r in cand], dtype=np.float64)
     b_items = spark.sparkContext.broadcast((item_ids, mat))
     lo, hi = int(item_ids.min()), int(item_ids.max())
+    chunk = max(1, MAX_SCORES_PER_CHUNK // item_ids.shape[0])
     # Only exclusions inside this block matter, which bounds each user's list.
     seen = (rated.where(F.col("item_id").between(lo, hi))
             .groupBy("user_id").agg(F.collect_set("item_id").alias("_seen")))
@@ -450,7 +453,7 @@ def _top_k_pass(users: DataFrame, cand: list, rated: DataFrame, k: int) -> DataF
 
     def top(batches):
         ids, Y = b_items.value
-        position = {int(v): i for i, v in enumerate(ids)}
+        m = ids.shape[0]
         for batch in batches:
             n = batch.num_rows
             if n == 0:
@@ -458,27 +461,39 @@ def _top_k_pass(users: DataFrame, cand: list, rated: DataFrame, k: int) -> DataF
             uids = batch.column(0).to_numpy(zero_copy_only=False)
             rank = int(batch.column(1).value_lengths().to_numpy(zero_copy_only=False)[0])
             X = batch.column(1).flatten().to_numpy(zero_copy_only=False).reshape(n, rank)
-            scores = X @ Y.T
-            seen_col = batch.column(2).to_pylist()
+            seen = batch.column(2)
+            seen_len = seen.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)
+            seen_ids = seen.flatten().to_numpy(zero_copy_only=False)
+            seen_row = np.repeat(np.arange(n), seen_len)
+            seen_pos = np.searchsorted(ids, seen_ids)
+            hit = seen_pos < m
+            hit[hit] = ids[seen_pos[hit]] == seen_ids[hit]
+            seen_row, seen_pos = seen_row[hit], seen_pos[hit]
             out_u, out_r, out_i, out_s = [], [], [], []
-            for row in range(n):
-                s = scores[row].copy()
-                for it in seen_col[row] or ():
-                    p = position.get(int(it))
-                    if p is not None:
-                        s[p] = -np.inf
-                valid = np.flatnonzero(s != -np.inf)
-                if valid.size == 0:
-                    continue
-                order = np.lexsort((ids[valid], -s[valid]))[:k]
-                chosen = valid[order]
-                out_u.extend([int(uids[row])] * chosen.size)
-                out_r.extend(range(1, chosen.size + 1))
-                out_i.extend(ids[chosen].tolist())
-                out_s.extend(s[chosen].tolist())
+            for start in range(0, n, chunk):
+                stop = min(n, start + chunk)
+                S = X[start:stop] @ Y.T
+                in_chunk = (seen_row >= start) & (seen_row < stop)
+                S[seen_row[in_chunk] - start, seen_pos[in_chunk]] = -np.inf
+                # k-th largest score per row; every entry at or above it (ties
+                # included) is a candidate, so the tie order by item id is exact.
+                kth = (np.partition(S, m - k, axis=1)[:, m - k] if m > k
+                       else np.full(stop - start, -np.inf))
+                for row in range(stop - start):
+                    s = S[row]
+                    pick = np.flatnonzero((s >= kth[row]) & (s != -np.inf))
+                    if pick.size == 0:
+                        continue
+                    chosen = pick[np.lexsort((pick, -s[pick]))[:k]]
+                    out_u.append(np.full(chosen.size, uids[start + row], dtype=np.int32))
+                    out_r.append(np.arange(1, chosen.size + 1, dtype=np.int32))
+                    out_i.append(ids[chosen].astype(np.int32))
+                    out_s.append(s[chosen])
+            if not out_u:
+                continue
             yield pa.RecordBatch.from_arrays(
-                [pa.array(out_u, pa.int32()), pa.array(out_r, pa.int32()),
-                 pa.array(out_i, pa.int32()), pa.array(out_s, pa.float64())],
+                [pa.array(np.concatenate(out_u)), pa.array(np.concatenate(out_r)),
+                 pa.array(np.concatenate(out_i)), pa.array(np.concatenate(out_s), pa.float64())],
                 names=["user_id", "rank", "item_id", "score"],
             )
 

@@ -218,3 +218,28 @@ def test_unscaled_top_items_are_unrated_catalogue_movies(spark, sf001, scratch_d
         ranks.sort()
         assert [k for k, _ in ranks] == list(range(1, len(ranks) + 1)) and len(ranks) <= 10
         assert all(a[1] >= b[1] for a, b in zip(ranks, ranks[1:]))
+
+
+@pytest.mark.parametrize("max_scores", [1, 7, 4_000_000])
+def test_top_items_scored_in_chunks_match_brute_force(spark, monkeypatch, max_scores):
+    monkeypatch.setattr(fz, "MAX_SCORES_PER_CHUNK", max_scores)
+    rng = np.random.default_rng(11)
+    U = {uid: rng.normal(size=2).round(1) for uid in range(1, 30)}
+    U[30] = np.zeros(2)  # every candidate ties at zero: order is by item id alone
+    U[31] = rng.normal(size=2)  # rates every item, so gets no list
+    V = {iid: rng.normal(size=2).round(1) for iid in range(200, 212)}
+    rated = [(uid, iid) for uid in U for iid in V if uid != 30 and rng.random() < 0.4]
+    rated += [(31, iid) for iid in V] + [(1, 999)]  # a rated movie outside the catalogue
+    users = spark.createDataFrame([(k, v.tolist()) for k, v in U.items()], "id int, factors array<double>")
+    items = spark.createDataFrame([(k, v.tolist()) for k, v in V.items()], "id int, factors array<double>")
+    seen = spark.createDataFrame(rated, "user_id int, item_id int")
+    got = {}
+    for r in fz.recommend_top_items(users, items, seen, k=5).collect():
+        got.setdefault(r.user_id, []).append((r.rank, r.item_id))
+    rated_set = set(rated)
+    for uid, x in U.items():
+        cands = [(float(x @ v), iid) for iid, v in V.items() if (uid, iid) not in rated_set]
+        cands.sort(key=lambda t: (-t[0], t[1]))
+        want = [(i + 1, iid) for i, (_, iid) in enumerate(cands[:5])]
+        assert sorted(got.get(uid, [])) == want
+    assert 31 not in got
