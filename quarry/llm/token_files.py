@@ -42,21 +42,24 @@ def pack_ids(ids: np.ndarray) -> bytes:
     blocks = blocks.reshape(count, BLOCK)
     lowest = blocks.min(axis=1) if count else np.zeros(0, np.uint32)
     rest = blocks - lowest[:, None]
+    if not rest.size or rest.max() < 1 << 16:  # as in most vocabularies; half the work
+        rest = rest.astype(np.uint16)
     fitting = np.partition(rest, int(FITTING * (BLOCK - 1)), axis=1)[:, int(FITTING * (BLOCK - 1))]
     widths = np.where(fitting > 0, np.floor(np.log2(np.maximum(fitting, 1))) + 1, 0).astype(np.uint8)
-    high = (rest.astype(np.uint64) >> widths[:, None].astype(np.uint64)).astype(np.uint32)
-    outlier, place = np.nonzero(high)
+    outlier, place = np.nonzero(rest > ((1 << widths.astype(np.int64)) - 1)[:, None].astype(rest.dtype))
+    high = rest[outlier, place].astype(np.int64) >> widths[outlier]
     starts = np.concatenate(([0], np.cumsum(widths.astype(np.int64) * (BLOCK // 8))))
     packed = np.zeros(starts[-1], np.uint8)
     for width in np.unique(widths[widths > 0]).tolist():
         own = np.flatnonzero(widths == width)
-        bits = np.unpackbits(rest[own].astype(">u4").view(np.uint8).reshape(len(own), BLOCK, 4), axis=2)[:, :, -width:]
+        wide = rest[own].astype(rest.dtype.newbyteorder(">")).view(np.uint8).reshape(len(own), BLOCK, -1)
+        bits = np.unpackbits(wide, axis=2)[:, :, -width:]
         packed[starts[own][:, None] + np.arange(width * BLOCK // 8)] = np.packbits(bits.reshape(len(own), -1), axis=1)
     return b"".join((
         _HEADER.pack(_MAGIC, len(ids), count, len(outlier)),
         lowest.astype("<u4").tobytes(), widths.tobytes(), starts[:-1].astype("<u4").tobytes(),
         np.searchsorted(outlier, np.arange(count)).astype("<u4").tobytes(),
-        place.astype(np.uint8).tobytes(), high[outlier, place].astype("<u4").tobytes(), packed.tobytes(),
+        place.astype(np.uint8).tobytes(), high.astype("<u4").tobytes(), packed.tobytes(),
     ))
 
 

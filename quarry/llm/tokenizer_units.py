@@ -10,7 +10,8 @@ from __future__ import annotations
 
 import hashlib
 import re
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -59,11 +60,12 @@ class _Codes(dict):
 class UnitEncoder:
     """Encodes texts by their units.
 
-    ``encode`` gives the ids of each of a list of units; ``opening`` is what the
-    tokenizer puts before a text that isn't empty.
+    ``encode`` takes a list of units and gives their ids in one array, and for each unit
+    where its ids start there and how many they are.  ``opening`` is what the tokenizer
+    puts before a text that isn't empty.
     """
 
-    def __init__(self, encode: Callable[[list[str]], Sequence[Sequence[int]]], opening: str = ""):
+    def __init__(self, encode: Callable[[list[str]], tuple[np.ndarray, np.ndarray, np.ndarray]], opening: str = ""):
         self.encode_units, self.opening = encode, opening
         self._forget()
 
@@ -71,7 +73,7 @@ class UnitEncoder:
         self.count, self.fresh = 0, []
         self.after_space = _Codes(self.fresh, self._number, True)
         self.whole = _Codes(self.fresh, self._number, False)
-        self.ids, self.at = np.zeros(0, np.uint32), np.zeros(1, np.int64)
+        self.ids, self.starts, self.sizes = np.zeros(0, np.uint32), np.zeros(0, np.int64), np.zeros(0, np.int64)
 
     def _number(self) -> int:
         self.count += 1
@@ -81,7 +83,7 @@ class UnitEncoder:
         if not text:
             return np.zeros(0, np.int64)
         first, *rest = text.split(" ")
-        codes = np.fromiter(map(self.after_space.__getitem__, rest), np.int64, len(rest))
+        codes = np.array(list(map(self.after_space.__getitem__, rest)), np.int64)
         if not first or first[-1].isspace() or first[-1] == SPACE_MARK or codes.size and codes.min() < 0:
             first, *rest = _BOUNDARY.split(text)
             codes = np.fromiter((self.whole[" " + unit] for unit in rest), np.int64, len(rest))
@@ -90,14 +92,14 @@ class UnitEncoder:
     def lengths(self, texts: list[str]) -> np.ndarray:
         """Number of ids of each text."""
         codes, at = self._look_up(texts)
-        return np.diff(np.concatenate(([0], np.cumsum(np.diff(self.at)[codes])))[at])
+        return np.diff(np.concatenate(([0], np.cumsum(self.sizes[codes])))[at])
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts in one array, and where each text's ids start in it."""
         codes, at = self._look_up(texts)
-        sizes = np.diff(self.at)[codes]
+        sizes = self.sizes[codes]
         ends = np.concatenate(([0], np.cumsum(sizes)))
-        source = np.arange(ends[-1]) + np.repeat(self.at[codes] - ends[:-1], sizes)
+        source = np.arange(ends[-1]) + np.repeat(self.starts[codes] - ends[:-1], sizes)
         return self.ids[source], ends[at]
 
     def _look_up(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -105,12 +107,11 @@ class UnitEncoder:
             self._forget()
         parts = [self._codes(text) for text in texts]
         if self.fresh:
-            new = self.encode_units(self.fresh)
+            ids, starts, sizes = self.encode_units(self.fresh)
             self.fresh.clear()
-            sizes = np.fromiter(map(len, new), np.int64, len(new))
-            flat = np.fromiter((i for unit in new for i in unit), np.uint32, int(sizes.sum()))
-            self.ids = np.concatenate((self.ids, flat))
-            self.at = np.concatenate((self.at, self.at[-1] + np.cumsum(sizes)))
+            self.starts = np.concatenate((self.starts, starts + len(self.ids)))
+            self.sizes = np.concatenate((self.sizes, sizes))
+            self.ids = np.concatenate((self.ids, ids))
         at = np.concatenate(([0], np.cumsum([len(part) for part in parts], dtype=np.int64)))
         return np.concatenate([np.zeros(0, np.int64), *parts]), at
 
@@ -126,8 +127,29 @@ def byte_tokenizer(content: bytes):
 
 
 def byte_encoder(content: bytes) -> UnitEncoder:
+    """Most new units are encoded as one text, whose tokens with a space in front start a unit."""
     tokenizer = loaded(content, byte_tokenizer)
-    return UnitEncoder(lambda units: [e.ids for e in tokenizer.encode_batch_fast(units, add_special_tokens=False)])
+    opens = np.zeros(tokenizer.get_vocab_size(), bool)
+    opens[[i for token, i in tokenizer.get_vocab().items() if token.startswith("Ġ")]] = True
+
+    def encode(units: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        plain = [len(u) > 1 and u[0] == " " and not (u[1].isspace() or u[-1].isspace() or " " in u[1:]) for u in units]
+        joined = [u for u, is_plain in zip(units, plain) if is_plain]
+        single = [u for u, is_plain in zip(units, plain) if not is_plain]
+        texts = ["".join(joined[k : k + 1000]) for k in range(0, len(joined), 1000)]
+        parts = [np.array(e.ids, np.uint32) for e in tokenizer.encode_batch_fast(texts + single, add_special_tokens=False)]
+        ids = np.concatenate(parts)
+        ends = np.cumsum([len(part) for part in parts])
+        together = ends[len(texts) - 1] if texts else 0
+        begins = np.flatnonzero(opens[ids[:together]])
+        starts, stops = np.empty((2, len(units)), np.int64)
+        plain = np.array(plain)
+        starts[plain], stops[plain] = begins, np.append(begins[1:], together)[: len(begins)]
+        stops[~plain] = ends[len(texts) :]
+        starts[~plain] = np.concatenate(([together], ends[len(texts) :]))[:-1]
+        return ids, starts, stops - starts
+
+    return UnitEncoder(encode)
 
 
 def piece_processor(content: bytes):
@@ -139,4 +161,10 @@ def piece_processor(content: bytes):
 def piece_encoder(content: bytes) -> UnitEncoder:
     """For models that put a space before a text and change no character."""
     processor = loaded(content, piece_processor)
-    return UnitEncoder(lambda units: processor.encode([u[1:] for u in units], num_threads=1), opening=" ")
+
+    def encode(units: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        each = processor.encode([unit[1:] for unit in units], num_threads=1)
+        sizes = np.fromiter(map(len, each), np.int64, len(each))
+        return np.fromiter(chain.from_iterable(each), np.uint32, int(sizes.sum())), np.cumsum(sizes) - sizes, sizes
+
+    return UnitEncoder(encode, opening=" ")
