@@ -13,9 +13,11 @@ from pyspark.sql import functions as F
 
 from quarry.llm import (
     exact_dedup,
+    language_model,
     mixing,
     near_dedup,
     piece_codec,
+    repeated_passages as passages,
     repetition,
     token_counts,
     token_files,
@@ -84,3 +86,15 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents linked by a similarity of 0.8 or more in their five-word runs."""
     return near_dedup.near_duplicates(read_table(spark, data_dir, "documents"))
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log10 probability of each document under a model that learns from four fifths of them."""
+    scored = language_model.score_documents(read_table(spark, data_dir, "documents"), id_remainder(5) != 1)
+    return scored.select("doc_id", (~F.col("learns")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What remains of each document without 50-byte passages that an earlier one has."""
+    return passages.remove_repeats(read_table(spark, data_dir, "documents")).select(
+        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
