@@ -86,11 +86,12 @@ def _chunk_anchors(doc_ids: np.ndarray, data: np.ndarray, offsets: np.ndarray, p
         start = stop
     at, grams, around = (np.concatenate(part) for part in zip(*found))
     docs = doc_ids[np.searchsorted(offsets, at, side="right") - 1]
-    part = (grams % np.uint64(parts)).astype(np.int64)
-    order = np.lexsort((docs, around, grams, part))
-    at, grams, around, docs, part = at[order], grams[order], around[order], docs[order], part[order]
+    part = grams % np.uint64(parts)
+    # One sort brings parts and equal surroundings together; those that it misses just ask twice.
+    order = np.argsort((part << np.uint64(44)) | (mix(grams ^ around) >> np.uint64(20)))
+    at, grams, around, docs, part = at[order], grams[order], around[order], docs[order], part[order].astype(np.int64)
     fresh = np.concatenate(([True], (np.diff(grams) != 0) | (np.diff(around) != 0)))[: len(at)]
-    lowest = docs[fresh][np.cumsum(fresh) - 1] if len(at) else docs
+    lowest = np.minimum.reduceat(docs, np.flatnonzero(fresh))[np.cumsum(fresh) - 1] if len(at) else docs
     return at, grams, around, docs, part, docs == lowest
 
 
@@ -123,15 +124,19 @@ def answer_anchors(rows: pa.Table) -> pa.Table:
     sizes = [len(x) // 8 for x in grams]
     grams, around = (np.frombuffer(b"".join(x), np.uint64) for x in (grams, around))
     docs = np.concatenate([_from_planes(x) for x in docs])
-    order = np.lexsort((docs, around, grams))
-    grams, around, docs = grams[order], around[order], docs[order]
-    by_gram = np.concatenate(([True], np.diff(grams) != 0))
-    by_both = by_gram | np.concatenate(([True], np.diff(around) != 0))
-    gram_of = np.cumsum(by_gram) - 1
-    first_doc = docs[by_both][np.cumsum(by_both) - 1]
-    several = np.bincount(gram_of[by_both])[gram_of] > 1
-    codes = np.empty(len(docs), np.uint8)
-    codes[order] = np.where(docs > first_doc, REPEATED, np.where(several, UNSURE, UNIQUE))
+    codes = np.full(len(docs), UNIQUE, np.uint8)
+    order = np.argsort(grams)
+    same = np.diff(grams[order]) == 0
+    order = order[np.concatenate(([False], same)) | np.concatenate((same, [False]))]  # most anchors are alone
+    if len(order):
+        order = order[np.lexsort((docs[order], around[order], grams[order]))]
+        grams, around, docs = grams[order], around[order], docs[order]
+        by_gram = np.concatenate(([True], np.diff(grams) != 0))
+        by_both = by_gram | np.concatenate(([True], np.diff(around) != 0))
+        first_doc = docs[by_both][np.cumsum(by_both) - 1]
+        gram_of = np.cumsum(by_gram) - 1
+        several = np.bincount(gram_of[by_both])[gram_of] > 1
+        codes[order] = np.where(docs > first_doc, REPEATED, np.where(several, UNSURE, UNIQUE))
     ends = np.cumsum(sizes)
     return pa.table({"asked_by": pa.array(chunks, pa.int64()), "part": rows["part"],
                      "codes": _binary([codes[end - size : end].tobytes() for size, end in zip(sizes, ends)])})
@@ -153,11 +158,11 @@ def repeated_strings(around: np.ndarray, low: np.ndarray, high: np.ndarray, gram
     whole = (place >= low[:, None]) & (place + LENGTH <= high[:, None])
     row, place = np.nonzero(whole)
     keys = mix(hashes[row, place] ^ mix(grams[row] + place.astype(np.uint64)))
-    order = np.lexsort((docs[row], keys))
+    order = np.argsort(keys)
     fresh = np.concatenate(([True], np.diff(keys[order]) != 0))[: len(order)]
-    own = docs[row][order]
+    own = docs[row[order]]
     repeats = np.zeros(len(keys), bool)
-    repeats[order] = own > own[fresh][np.cumsum(fresh) - 1] if len(order) else False
+    repeats[order] = own > np.minimum.reduceat(own, np.flatnonzero(fresh))[np.cumsum(fresh) - 1] if len(order) else False
     bits = np.zeros((len(around), suffixes), np.int64)
     bits[row, place] = repeats
     return bits @ (1 << np.arange(suffixes, dtype=np.int64))
