@@ -12,8 +12,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 DECIMAL_BODY = r"[+-]?(?:[0-9]+(?:\.[0-9]*)?(?:[eE][+-]?[0-9]+)?|NaN|Infinity)"
-DECIMAL_PATTERN = rf"^{DECIMAL_BODY}$"
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
+DECIMAL_PATTERN = rf"^{DECIMAL_BODY}\z"
+INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
 
 # Leading and trailing white space and control characters.
 _EDGE_JUNK = r"^[\s\p{Cc}\p{Z}]+|[\s\p{Cc}\p{Z}]+$"

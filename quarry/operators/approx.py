@@ -3,22 +3,16 @@
 * Distinct counts use Spark's HyperLogLog sketches (``hll_sketch_agg``).
 * Quantiles use ``percentile_approx`` (Greenwald-Khanna summaries, merged
   across tasks); the value returned is always one of the inputs.
-* Heavy hitters use Misra-Gries summaries: each task keeps at most ``k``
-  counters for its rows, which undercount any item by at most
-  ``rows / (k + 1)``; summing the task summaries bounds the error by
-  ``N / (k + 1)`` and the shuffle by ``k`` rows per task, whatever the number
-  of distinct keys.
+* Heavy hitters use Spark's frequent-items sketch (``approx_top_k``), whose size
+  does not depend on the number of distinct keys.
 """
 
 from __future__ import annotations
 
 import math
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from quarry.operators.ratings import valid_rating
 
@@ -96,70 +90,17 @@ def approx_user_activity_quantiles(
     )
 
 
-_MG_SCHEMA = T.StructType([
-    T.StructField("item_id", T.IntegerType()),
-    T.StructField("n", T.LongType()),
-    T.StructField("is_total", T.BooleanType()),
-])
-
-
-def misra_gries(df: DataFrame, key: str, k: int) -> DataFrame:
-    """Per-task Misra-Gries summaries of ``key`` plus per-task row totals.
-
-    Returns rows ``(item_id, n, is_total)``: at most ``k`` counters per task
-    and one total row per task.
-    """
-
-    def summarize(batches):
-        counts: dict[int, int] = {}
-        total = 0
-        for batch in batches:
-            col = batch.column(0)
-            total += batch.num_rows
-            keys = col.drop_null().to_numpy(zero_copy_only=False)
-            nulls = col.null_count
-            if nulls:
-                counts[None] = counts.get(None, 0) + nulls
-            if keys.size:
-                uniq, cnt = np.unique(keys, return_counts=True)
-                for u, c in zip(uniq.tolist(), cnt.tolist()):
-                    counts[u] = counts.get(u, 0) + c
-            if len(counts) > 4 * k:
-                counts = _reduce(counts, k)
-        counts = _reduce(counts, k)
-        items = list(counts.items())
-        yield pa.RecordBatch.from_arrays(
-            [pa.array([i for i, _ in items] + [None], pa.int32()),
-             pa.array([c for _, c in items] + [total], pa.int64()),
-             pa.array([False] * len(items) + [True], pa.bool_())],
-            names=["item_id", "n", "is_total"],
-        )
-
-    return df.select(key).mapInArrow(summarize, _MG_SCHEMA)
-
-
-def _reduce(counts: dict, k: int) -> dict:
-    """Keep at most k counters: subtract the (k+1)-th largest count from all."""
-    if len(counts) <= k:
-        return counts
-    cut = sorted(counts.values(), reverse=True)[k]
-    return {key: c - cut for key, c in counts.items() if c > cut}
-
-
 def approx_hot_items(ratings: DataFrame, min_share: float = 0.01,
                      error: float = 0.0005) -> DataFrame:
     """Movies with at least ``min_share`` of all rows, from one pass.
 
-    Every movie at or above the share appears; none below
-    ``min_share - 2 * error`` does; each estimate is within ``error * N`` of
-    the true count (it never overcounts).
+    A frequent-items sketch tracks ``4 / error`` movies, whatever their number: every
+    movie at or above the share appears, none below ``min_share - 2 * error`` does, and
+    each estimate is within ``error`` of all rows.
     """
-    k = math.ceil(1.0 / error)
-    summaries = misra_gries(ratings, "item_id", k)
-    total = summaries.where("is_total").agg(F.sum("n")).scalar()
-    counters = summaries.where(~F.col("is_total")).groupBy("item_id").agg(F.sum("n").alias("n_rows"))
-    return (
-        counters
-        .where(F.col("n_rows") >= total * F.lit(min_share - error))
-        .select("item_id", F.col("n_rows").cast("bigint").alias("n_rows"))
-    )
+    most = math.ceil(1 / (min_share - error)) + 1
+    sketch = ratings.agg(
+        F.expr(f"approx_top_k(item_id, {most}, {math.ceil(4 / error)})").alias("top"), F.count("*").alias("n"))
+    return (sketch.select("n", F.explode("top").alias("top"))
+            .where(F.col("top.count") >= F.col("n") * (min_share - error))
+            .select(F.col("top.item").alias("item_id"), F.col("top.count").alias("n_rows")))

@@ -45,7 +45,7 @@ from quarry import storage
 from quarry.functions.hashing import DEFAULT_SEED, hashed_factor
 
 # Fixed-side factor tables at most this many rows are broadcast to the join.
-BROADCAST_FACTOR_ROWS = 2_000_000
+BROADCAST_FACTOR_BYTES = 64 << 20
 
 FACTOR_SCHEMA = T.StructType([
     T.StructField("id", T.IntegerType()),
@@ -278,17 +278,19 @@ def fit_als_unscaled(
     ``train`` holds ``user_id, item_id, rating``; every row counts (repeated
     pairs included); in implicit mode rows with ``rating <= 0`` are dropped.
     Each half-step's factors are written under ``run_dir``; calling again with
-    the same ``run_dir`` resumes after the last completed half-step.
+    the same ``run_dir`` and ratings resumes after the last completed half-step;
+    other ratings or settings raise an error there.
     ``stop_after`` (a half-step index) stops a run early, as an interruption
     would.  Returns ``(user_factors, item_factors)`` read from ``run_dir``.
     """
     spark = train.sparkSession
     settings = dict(rank=rank, iterations=iterations, reg=reg, implicit=implicit,
-                    alpha=alpha, seed=seed, scale_by_count=scale_by_count)
+                    alpha=alpha, seed=seed, scale_by_count=scale_by_count,
+                    rows=storage.fingerprint(train.select("user_id", "item_id", "rating")))
     meta_path = os.path.join(run_dir, "settings.json")
     if storage.exists(spark, meta_path):
         if json.loads(storage.read_text(spark, meta_path)) != settings:
-            raise ValueError(f"{run_dir} holds a run with other settings")
+            raise ValueError(f"{run_dir} holds a run with other settings or ratings")
     else:
         storage.write_text(spark, meta_path, json.dumps(settings))
 
@@ -307,7 +309,7 @@ def fit_als_unscaled(
         ratings = rows.repartition(parts, "user_id").persist()
     try:
         n_items = ratings.select("item_id").distinct().count()
-        broadcast_items = n_items <= BROADCAST_FACTOR_ROWS
+        broadcast_items = n_items * rank * 8 <= BROADCAST_FACTOR_BYTES
         total = 2 * iterations
         done = last_completed_half_step(spark, run_dir, total)
         if done < 0:
@@ -406,15 +408,12 @@ def factor_rows(users: DataFrame, items: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------------------
 
 def predict_ratings(users: DataFrame, items: DataFrame, pairs: DataFrame,
-                    broadcast_items: bool | None = None) -> DataFrame:
+                    broadcast_items: bool = False) -> DataFrame:
     """Add ``prediction`` (dot product of factors); unseen users or items drop out.
 
-    The item factor table is broadcast when its row count is within
-    ``BROADCAST_FACTOR_ROWS``; user factors join by shuffle (skewed keys are
-    split by adaptive execution).
+    Spark picks each join by the size of the factor tables; skewed keys are split by
+    adaptive execution.
     """
-    if broadcast_items is None:
-        broadcast_items = items.count() <= BROADCAST_FACTOR_ROWS
     item_side = items.select(F.col("id").alias("item_id"), F.col("factors").alias("_y"))
     if broadcast_items:
         item_side = F.broadcast(item_side)

@@ -116,7 +116,7 @@ def binned_auc(
     err = relative_error if relative_error is not None else 1.0 / (4 * num_bins)
     edges = scored.approxQuantile(score, probs, err) if probs else []
     edges = sorted({e for e in edges if e == e and abs(e) != float("inf")})
-    splits = [float("-inf")] + edges + [float("inf")]
+    splits = [float("-inf"), *(edges or [0.0]), float("inf")]  # no edges: there is no score
     bucketed = Bucketizer(
         splits=splits, inputCol=score, outputCol="_bin", handleInvalid="keep"
     ).transform(scored.select(F.col(score).cast("double").alias(score), label))

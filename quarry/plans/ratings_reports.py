@@ -127,10 +127,8 @@ def bias_baseline_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
 def upsert_latest_ratings(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Merge the ratings into a table keyed by (user, movie) holding the current rating.
 
-    The merge is recorded under a merge id; running it again over the same
-    input leaves the table as it is.
+    Running it again over the same rows leaves the table as it is; other rows
+    are merged into it.
     """
     table = run_dir(spark, "upsert-latest-ratings", out_dir)
-    ratings = _ratings(spark, data_dir)
-    merge_latest(ratings, table, merge_id="ratings")
-    return merge_latest(ratings, table, merge_id="ratings")
+    return merge_latest(_ratings(spark, data_dir), table)

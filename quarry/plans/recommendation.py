@@ -23,7 +23,7 @@ from quarry.operators.ratings import (
     profile_ratings,
     valid_rating,
 )
-from quarry.plans.common import run_dir, stopwatch, tables, write_parquet
+from quarry.plans.common import run_dir, stopwatch, tables
 from quarry.plans.text_ingest import load_ratings_text
 
 RANK = 10

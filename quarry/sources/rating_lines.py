@@ -71,8 +71,8 @@ def validate_rating_lines(lines: DataFrame, value_col: str = "value") -> DataFra
 def _epoch_field(fields: Column) -> Column:
     text = trim_control(F.get(fields, 3))
     seconds = text.try_cast("bigint")
-    # Ten million years either way is far outside any rating time but still representable.
-    in_range = seconds.between(-(10**14), 10**14)
+    # Timestamps count microseconds in 64 bits; later times have no value.
+    in_range = seconds.between(0, (2**63 - 1) // 10**6)
     return F.when(
         text.rlike(r"^[0-9]+$") & in_range, F.timestamp_seconds(seconds)
     ).cast("timestamp")

@@ -8,7 +8,8 @@ stores), so these helpers go through the JVM's Hadoop client rather than
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def _fs_and_path(spark: SparkSession, path: str):
@@ -56,10 +57,8 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
-def join(*parts: str) -> str:
-    """Join path parts with '/', keeping any URI scheme of the first part."""
-    head, *rest = parts
-    out = head.rstrip("/")
-    for part in rest:
-        out = out + "/" + part.strip("/")
-    return out
+def fingerprint(rows: DataFrame) -> str:
+    """A text that is equal for equal rows in any order, and else differs."""
+    digest = F.xxhash64(*(F.col(name) for name in sorted(rows.columns)))
+    count, total = rows.agg(F.count("*"), F.sum(digest.cast("decimal(38,0)"))).first()
+    return f"{count}:{total}"

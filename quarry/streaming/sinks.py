@@ -23,16 +23,15 @@ BATCH_COL = "batch"
 
 
 def stream_table(spark: SparkSession, path: str, schema: StructType | None = None,
-                 max_files_per_trigger: int | None = None) -> DataFrame:
+                 max_files_per_trigger: int = 1000) -> DataFrame:
     """Stream the parquet files of table ``path`` (a file or a folder).
 
     A single-file table is addressed through a glob, as file streams need a
-    folder or pattern; new files matching it are picked up as they arrive.
+    folder or pattern; new files matching it are picked up as they arrive, at most
+    ``max_files_per_trigger`` in a micro-batch.
     """
     schema = schema or spark.read.parquet(path).schema
-    reader = spark.readStream.schema(schema)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger)
     target = path if storage.is_dir(spark, path) else path + "*"
     return reader.parquet(target)
 
