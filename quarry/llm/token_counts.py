@@ -84,15 +84,15 @@ def encode_in_chunks(text: str, encode, chunk: int, overlap: int):
     start, end = 0, chunk
     ids, begins = encode(text[:end])
     while end < len(text):
-        shared = overlap
+        shared, lowest = overlap, max(start - 1, 0)  # a text after a splice keeps the character before it
         while True:
-            again = max(start, end - shared)
+            again = max(lowest, end - shared)
             next_ids, next_begins = encode(text[again : end + chunk])
             cut = splice_point(text, begins + start, next_begins + again, again, end)
-            if cut is not None or again == start:
+            if cut is not None or again == lowest:
                 break
             shared *= 2
-        if cut is None:  # the whole chunk was encoded again, together with the next one
+        if cut is None:  # all from the start was encoded again, together with the next chunk
             ids, begins = next_ids, next_begins
         else:
             yield ids[: np.searchsorted(begins + start, cut)]
