@@ -13,9 +13,11 @@ All links are checked on the full sets of word runs.
 
 from __future__ import annotations
 
+from functools import reduce
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quarry.llm.graph import components, saved
@@ -32,6 +34,7 @@ from quarry.llm.text_arrays import (
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 BANDS, BAND_ROWS = 20, 5  # at a similarity of 0.8, 1 in 2,800 pairs shares no band
+PLANES = 4  # bits kept of each coordinate, to compare whole signatures
 
 
 def _uniform(keys: np.ndarray) -> np.ndarray:
@@ -97,10 +100,11 @@ def _shingles(batch: pa.RecordBatch, words_in_run: int):
 
 
 def sketch(docs: DataFrame, words_in_run: int = SHINGLE_WORDS, weighted: bool = False) -> DataFrame:
-    """``doc_id, same_words, bands, signature`` of each document that has a word.
+    """``doc_id, same_words, bands, planes`` of each document that has a word.
 
-    ``same_words`` is equal for texts with the same words in the same order.  With
-    ``weighted``, a word run counts as often as it occurs, otherwise once.
+    ``same_words`` is equal for texts with the same words in the same order.  ``planes``
+    has the lowest bit of all coordinates in two numbers, then the next bit, and so on.
+    With ``weighted``, a word run counts as often as it occurs, otherwise once.
     """
 
     def work(batch: pa.RecordBatch) -> pa.RecordBatch | None:
@@ -121,43 +125,41 @@ def sketch(docs: DataFrame, words_in_run: int = SHINGLE_WORDS, weighted: bool =
         bands = np.tile(np.arange(BANDS, dtype=np.uint64), (len(rows), 1))
         for k in range(BAND_ROWS):
             bands = mix(bands * np.uint64(0x9E3779B97F4A7C15) + rows[:, :, k])
+        planes = np.zeros((len(rows), PLANES, 128), np.uint8)
+        for k in range(PLANES):
+            planes[:, k, : BANDS * BAND_ROWS] = signature >> np.uint64(k + 32) & np.uint64(1)
         listed = lambda values, width: pa.ListArray.from_arrays(pa.array(np.arange(len(rows) + 1) * width, pa.int32()), pa.array(values.reshape(-1)))
         return pa.record_batch({
             "doc_id": batch.column("doc_id").filter(pa.array(filled)),
             "same_words": listed(np.stack(placed, axis=1).view(np.int64), 2),
             "bands": listed(bands.view(np.int64), BANDS),
-            "signature": listed((signature & np.uint64(0x7FFFFFFF)).astype(np.int32), BANDS * BAND_ROWS),
+            "planes": listed(np.packbits(planes, axis=2).view(np.int64), 2 * PLANES),
         })
 
     return map_slices(docs.select("doc_id", "text").where("doc_id is not null"), work,
-                      "doc_id long, same_words array<long>, bands array<long>, signature array<int>", max_bytes=1 << 20)
+                      "doc_id long, same_words array<long>, bands array<long>, planes array<long>", max_bytes=1 << 20)
 
 
 def run_sets(docs: DataFrame, words_in_run: int = SHINGLE_WORDS) -> DataFrame:
-    """``doc_id`` and ``runs``, the distinct word runs of each text as sorted 64-bit hashes."""
+    """``doc_id`` and ``runs``, the distinct word runs of each text as 64-bit hashes."""
 
     def work(batch: pa.RecordBatch) -> pa.RecordBatch:
         _, _, runs, at = _shingles(batch, words_in_run)
-        return pa.record_batch({"doc_id": batch.column("doc_id"),
-                                "runs": pa.array([np.unique(runs[a:b]).tobytes() for a, b in zip(at, at[1:])], pa.binary())})
+        sets = [np.unique(runs[a:b]) for a, b in zip(at, at[1:])]
+        ends = np.cumsum([0, *map(len, sets)])
+        return pa.record_batch({"doc_id": batch.column("doc_id"), "runs": pa.ListArray.from_arrays(
+            pa.array(ends, pa.int32()), pa.array(np.concatenate(sets).view(np.int64)))})
 
-    return map_slices(docs.select("doc_id", "text"), work, "doc_id long, runs binary")
+    return map_slices(docs.select("doc_id", "text"), work, "doc_id long, runs array<long>")
 
 
 def similar_pairs(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
     """The pairs ``a, b`` whose sets of word runs have at least this Jaccard similarity."""
-
-    def check(batches):
-        for batch in batches:
-            kept = []
-            for x, y in zip(batch.column("x"), batch.column("y")):
-                x, y = np.frombuffer(x.as_py(), np.uint64), np.frombuffer(y.as_py(), np.uint64)
-                shared = len(x) + len(y) - len(np.union1d(x, y))
-                kept.append(shared >= similarity * (len(x) + len(y) - shared))
-            yield batch.select(["a", "b"]).filter(pa.array(kept, pa.bool_()))
-
-    side = lambda node, runs: sets.select(F.col("doc_id").alias(node), F.col("runs").alias(runs))
-    return pairs.join(side("a", "x"), "a").join(side("b", "y"), "b").mapInArrow(check, "a long, b long")
+    # The shared runs that two sets of these sizes need; whole numbers may come out a little high.
+    least = (F.size("x") + F.size("y")) * (similarity / (1 + similarity)) - 1e-6
+    return (pairs.join(sets.toDF("a", "x"), "a").join(sets.toDF("b", "y"), "b")
+            .where((F.least(F.size("x"), F.size("y")) >= least) & (F.size(F.array_intersect("x", "y")) >= least))
+            .select("a", "b"))
 
 
 def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
@@ -184,16 +186,16 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFram
     sets = saved(run_sets(docs.join(involved, "doc_id", "left_semi")).dropDuplicates(["doc_id"]))
 
     links = members.where("doc_id <> first").select(F.col("doc_id").alias("a"), F.col("first").alias("b"))
-    checked = _compare_with(buckets, "lowest", sets, similarity)
-    open_buckets = _unplaced(buckets, checked)
-    checked = saved(checked.union(_compare_with(open_buckets, "drawn", sets, similarity)))
-    open_buckets = saved(_unplaced(buckets, checked))
-    if not open_buckets.isEmpty():
-        checked = checked.union(similar_pairs(_rest(buckets, open_buckets, sketches, similarity), sets, similarity))
-
-    classes = components(links.union(checked))
-    found = docs.select("doc_id").join(classes, F.col("doc_id") == F.col("node"), "left").select(
-        "doc_id", F.coalesce("component", "doc_id").alias("class_id"))
+    with_lowest = _compare_with(buckets, "lowest", sets, similarity)
+    others = buckets.where("doc_id <> lowest").join(with_lowest.toDF("doc_id", "lowest"), ["doc_id", "lowest"], "left_anti")
+    with_drawn = _compare_with(others, "drawn", sets, similarity)
+    classes = components(links.union(with_lowest).union(with_drawn))
+    unplaced = saved(_unplaced(others, classes))
+    if not unplaced.isEmpty():
+        classes = components(classes.union(similar_pairs(_rest(buckets, unplaced, sketches, similarity), sets, similarity)))
+
+    found = docs.select("doc_id").join(classes, F.col("doc_id") == F.col("a"), "left").select(
+        "doc_id", F.coalesce("b", "doc_id").alias("class_id"))
     sizes = found.groupBy("class_id").agg(F.count("*").alias("class_size")).where("class_size > 1")
     return found.join(sizes, "class_id", "left").select(
         "doc_id", "class_id", F.coalesce("class_size", F.lit(1)).cast("long").alias("class_size"))
@@ -204,13 +206,11 @@ def _compare_with(buckets: DataFrame, hub: str, sets: DataFrame, similarity: flo
     return saved(similar_pairs(pairs, sets, similarity))
 
 
-def _unplaced(buckets: DataFrame, checked: DataFrame) -> DataFrame:
-    """The members of buckets that no link connects with the bucket's lowest member."""
-    classes = saved(components(checked))
-    of = lambda node, name: classes.select(F.col("node").alias(node), F.col("component").alias(name))
-    placed = buckets.join(of("doc_id", "own"), "doc_id", "left").join(of("lowest", "main"), "lowest", "left").select(
-        "band", "doc_id", "lowest", "drawn", F.coalesce("own", "doc_id").alias("own"), F.coalesce("main", "lowest").alias("main"))
-    return placed.where("own <> main")
+def _unplaced(buckets: DataFrame, classes: DataFrame) -> DataFrame:
+    """The members of buckets that aren't in the class of the bucket's lowest member."""
+    own, main = classes.toDF("doc_id", "own"), classes.toDF("lowest", "main")
+    return (buckets.join(own, "doc_id", "left").join(main, "lowest", "left")
+            .where(F.coalesce("own", "doc_id") != F.coalesce("main", "lowest")).select("band", "doc_id"))
 
 
 def _rest(buckets: DataFrame, unplaced: DataFrame, sketches: DataFrame, similarity: float) -> DataFrame:
@@ -220,12 +220,15 @@ def _rest(buckets: DataFrame, unplaced: DataFrame, sketches: DataFrame, similari
     """
     size = BANDS * BAND_ROWS
     least = int(size * similarity - 4 * (size * similarity * (1 - similarity)) ** 0.5)
-    signatures = sketches.select("doc_id", "signature").dropDuplicates(["doc_id"])
+    signatures = sketches.select("doc_id", "planes").dropDuplicates(["doc_id"])
     left = unplaced.select("band", F.col("doc_id").alias("a")).join(signatures.toDF("a", "x"), "a")
     right = (buckets.join(unplaced.select("band").distinct(), "band", "left_semi")
              .select("band", F.col("doc_id").alias("b")).join(signatures.toDF("b", "y"), "b"))
-    alike = F.aggregate(F.zip_with("x", "y", lambda x, y: (x == y).cast("int")), F.lit(0), lambda n, one: n + one)
-    return (left.join(right, (left["band"] == right["band"]) & (F.col("a") != F.col("b")) & (alike >= least))
+    unlike = F.lit(0)
+    for half in range(2):
+        bits = [F.col("x")[k].bitwiseXOR(F.col("y")[k]) for k in range(half, 2 * PLANES, 2)]
+        unlike += F.bit_count(reduce(Column.bitwiseOR, bits))
+    return (left.join(right, (left["band"] == right["band"]) & (F.col("a") != F.col("b")) & (unlike <= size - least))
             .select("a", "b").distinct())
 
 
