@@ -7,7 +7,7 @@ coordinate with the probability of their weighted Jaccard similarity, and darts
 thrown only up to the rank that fills the signature.
 
 Documents that agree in a band of coordinates meet in a bucket.  They are compared
-with one member of it, not with each other; only those it can't place meet the rest.
+with two members of it, not with each other; only those they can't place meet the rest.
 All links are checked on the full sets of word runs.
 """
 
@@ -178,21 +178,23 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFram
     members = saved(members)
     single = members.where("doc_id = first").select("doc_id").distinct()
     buckets = sketches.join(single, "doc_id", "left_semi").select("doc_id", F.explode("bands").alias("band"))
-    shared = buckets.groupBy("band").agg(
-        F.min("doc_id").alias("lowest"), F.count("*").alias("n"),
-        F.min(F.struct(F.xxhash64("band", "doc_id"), "doc_id"))["doc_id"].alias("drawn")).where("n > 1")
-    buckets = saved(buckets.join(shared, "band").select("band", "doc_id", "lowest", "drawn"))
+    shared = buckets.groupBy("band").agg(F.min("doc_id").alias("lowest"), F.count("*").alias("n")).where("n > 1")
+    buckets = saved(buckets.join(shared, "band"))
+    # A text near the middle of a group shares full buckets more often than those at its edge.
+    company = buckets.groupBy("doc_id").agg(F.sum("n").alias("company"))
+    middle = buckets.join(company, "doc_id").groupBy("band").agg(F.max(F.struct("company", "doc_id"))["doc_id"].alias("middle"))
+    buckets = saved(buckets.join(middle, "band").select("band", "doc_id", "lowest", "middle"))
     involved = buckets.select("doc_id").distinct()
     sets = saved(run_sets(docs.join(involved, "doc_id", "left_semi")).dropDuplicates(["doc_id"]))
 
     links = members.where("doc_id <> first").select(F.col("doc_id").alias("a"), F.col("first").alias("b"))
-    with_lowest = _compare_with(buckets, "lowest", sets, similarity)
-    others = buckets.where("doc_id <> lowest").join(with_lowest.toDF("doc_id", "lowest"), ["doc_id", "lowest"], "left_anti")
-    with_drawn = _compare_with(others, "drawn", sets, similarity)
-    classes = components(links.union(with_lowest).union(with_drawn))
+    with_middle = _compare_with(buckets, "middle", sets, similarity)
+    others = buckets.where("doc_id <> middle").join(with_middle.toDF("doc_id", "middle"), ["doc_id", "middle"], "left_anti")
+    with_lowest = _compare_with(others, "lowest", sets, similarity)
+    classes = components(links.union(with_middle).union(with_lowest))
     unplaced = saved(_unplaced(others, classes))
     if not unplaced.isEmpty():
-        classes = components(classes.union(similar_pairs(_rest(buckets, unplaced, sketches, similarity), sets, similarity)))
+        classes = components(classes.union(similar_pairs(_rest(buckets, unplaced, sketches, classes, similarity), sets, similarity)))
 
     found = docs.select("doc_id").join(classes, F.col("doc_id") == F.col("a"), "left").select(
         "doc_id", F.coalesce("b", "doc_id").alias("class_id"))
@@ -207,28 +209,29 @@ def _compare_with(buckets: DataFrame, hub: str, sets: DataFrame, similarity: flo
 
 
 def _unplaced(buckets: DataFrame, classes: DataFrame) -> DataFrame:
-    """The members of buckets that aren't in the class of the bucket's lowest member."""
-    own, main = classes.toDF("doc_id", "own"), classes.toDF("lowest", "main")
-    return (buckets.join(own, "doc_id", "left").join(main, "lowest", "left")
-            .where(F.coalesce("own", "doc_id") != F.coalesce("main", "lowest")).select("band", "doc_id"))
+    """The members of buckets that aren't in the class of the bucket's middle member."""
+    own, main = classes.toDF("doc_id", "own"), classes.toDF("middle", "main")
+    return (buckets.join(own, "doc_id", "left").join(main, "middle", "left")
+            .where(F.coalesce("own", "doc_id") != F.coalesce("main", "middle")).select("band", "doc_id"))
 
 
-def _rest(buckets: DataFrame, unplaced: DataFrame, sketches: DataFrame, similarity: float) -> DataFrame:
-    """Pairs of unplaced members with the others of their buckets, if their signatures are alike.
+def _rest(buckets: DataFrame, unplaced: DataFrame, sketches: DataFrame, classes: DataFrame, similarity: float) -> DataFrame:
+    """Pairs of unplaced members with those of other classes in their buckets, if their signatures are alike.
 
     Signatures err: pairs pass from four standard deviations under ``similarity`` on.
     """
     size = BANDS * BAND_ROWS
     least = int(size * similarity - 4 * (size * similarity * (1 - similarity)) ** 0.5)
-    signatures = sketches.select("doc_id", "planes").dropDuplicates(["doc_id"])
-    left = unplaced.select("band", F.col("doc_id").alias("a")).join(signatures.toDF("a", "x"), "a")
+    signatures = (sketches.select("doc_id", "planes").dropDuplicates(["doc_id"]).join(classes.toDF("doc_id", "own"), "doc_id", "left")
+                  .select("doc_id", "planes", F.coalesce("own", "doc_id")))
+    left = unplaced.select("band", F.col("doc_id").alias("a")).join(signatures.toDF("a", "x", "class_a"), "a")
     right = (buckets.join(unplaced.select("band").distinct(), "band", "left_semi")
-             .select("band", F.col("doc_id").alias("b")).join(signatures.toDF("b", "y"), "b"))
+             .select("band", F.col("doc_id").alias("b")).join(signatures.toDF("b", "y", "class_b"), "b"))
     unlike = F.lit(0)
     for half in range(2):
         bits = [F.col("x")[k].bitwiseXOR(F.col("y")[k]) for k in range(half, 2 * PLANES, 2)]
         unlike += F.bit_count(reduce(Column.bitwiseOR, bits))
-    return (left.join(right, (left["band"] == right["band"]) & (F.col("a") != F.col("b")) & (unlike <= size - least))
+    return (left.join(right, (left["band"] == right["band"]) & (F.col("class_a") != F.col("class_b")) & (unlike <= size - least))
             .select("a", "b").distinct())
 
 
