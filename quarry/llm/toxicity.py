@@ -23,6 +23,7 @@ from quarry.llm.text_arrays import is_space, map_slices, utf8_bytes, word_spans
 GRAM = 4
 BEGINNING = 6
 FEATURE_BITS = 18
+AT_ONCE = 500  # texts that the fit handles together, to save memory
 _PLAIN = np.arange(256, dtype=np.uint32)
 _PLAIN[65:91] += 32
 _PLAIN[is_space(np.arange(256))] = 32
@@ -41,8 +42,8 @@ class Words:
 
     @classmethod
     def of(cls, texts: pa.Array) -> Words:
-        # A space after each text, so that no sequence reaches into the next one.
-        spaced = pc.binary_join_element_wise(pc.fill_null(texts, ""), "", " ")
+        # Spaces after each text, so that no sequence reaches into the next one.
+        spaced = pc.binary_join_element_wise(pc.fill_null(texts, ""), "", "   ")
         data, offsets = utf8_bytes(spaced)
         starts, ends, first = word_spans(data, offsets)
         plain = np.concatenate(([32], _PLAIN[data], [32] * 6)).astype(np.uint32)
@@ -57,6 +58,18 @@ class Words:
         features = (features * np.uint32(2_654_435_761)) >> np.uint32(32 - FEATURE_BITS)
         return cls(starts, ends, first, offsets, features.astype(np.int64), at)
 
+    @classmethod
+    def of_many(cls, texts: pa.Array, at_once: int = AT_ONCE) -> Words:
+        """The same, for some texts at a time to save memory."""
+        parts = [cls.of(texts.slice(k, at_once)) for k in range(0, len(texts), at_once)]
+        size, words, features = (np.cumsum([0, *(x[-1] for x in ends)]) for ends in zip(*((p.offsets, p.first, p.at) for p in parts)))
+        onward = lambda arrays, before: np.concatenate([x + b for x, b in zip(arrays, before)])
+        return cls(onward([p.starts for p in parts], size), onward([p.ends for p in parts], size),
+                   np.append(onward([p.first[:-1] for p in parts], words), words[-1]),
+                   np.append(onward([p.offsets[:-1] for p in parts], size), size[-1]),
+                   np.concatenate([p.features for p in parts]),
+                   np.append(onward([p.at[:-1] for p in parts], features), features[-1]))
+
     def sums(self, weights: np.ndarray) -> np.ndarray:
         if not len(self.starts):
             return np.zeros(0)
@@ -145,12 +158,11 @@ def fit(texts: pa.Array, toxic: np.ndarray, rounds: int = 20, evidence: float =
     blank = ToxicityModel(np.zeros(size, np.float32), 0.0, np.zeros((2, 2)), np.array([np.log(rate / (1 - rate)), 0, 0]))
     if not len(toxic) or toxic.min() == toxic.max():
         return blank
-    words = Words.of(texts)
+    words = Words.of_many(texts)
     text_of = np.repeat(np.arange(len(toxic)), np.diff(words.first))
-    pairs = np.unique(np.repeat(text_of, np.diff(words.at)) * size + words.features)
-    marked = toxic[pairs // size] > 0
-    in_toxic = np.bincount(pairs[marked] % size, minlength=size)
-    in_clean = np.bincount(pairs[~marked] % size, minlength=size)
+    in_toxic, in_clean = np.zeros((2, size), np.int64)
+    for features, is_toxic in zip(np.split(words.features, words.at[words.first[1:-1]]), toxic > 0):
+        (in_toxic if is_toxic else in_clean)[np.unique(features)] += 1
     share = toxic.mean()
     both = np.maximum(in_toxic + in_clean, 1)
     gain = in_toxic * np.log(np.maximum(in_toxic, 1e-9) / (both * share)) + in_clean * np.log(
@@ -160,7 +172,8 @@ def fit(texts: pa.Array, toxic: np.ndarray, rounds: int = 20, evidence: float =
 
     weights, bias, moves = _fit_field(words, label, text_of, toxic, rounds)
     model = ToxicityModel(weights.astype(np.float32), float(bias), moves, blank.scale)
-    features = _document_features(words, model.word_probabilities(words))
+    some = (Words.of(texts.slice(k, AT_ONCE)) for k in range(0, len(texts), AT_ONCE))
+    features = np.concatenate([_document_features(words, model.word_probabilities(words)) for words in some])
     scale = np.zeros(3)
     for _ in range(30):  # logistic regression by Newton's method
         p = 1 / (1 + np.exp(-np.clip(features @ scale, -30, 30)))
