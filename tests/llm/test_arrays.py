@@ -130,6 +130,17 @@ def test_every_shared_string_has_the_same_anchor():
     seen = Counter()
     for _ in range(20):
         text = bytes(rng.integers(97, 123, 80, dtype=np.uint8)) + shared + bytes(rng.integers(97, 123, 70, dtype=np.uint8))
-        at, grams, _ = repeated_passages.find_anchors(np.frombuffer(text, np.uint8), np.array([0, 200]))
+        at, grams, *_ = repeated_passages.find_anchors(np.frombuffer(text, np.uint8), np.array([0, 200]))
         seen.update(set(grams[(at >= 80) & (at <= 114)].tolist()))
     assert max(seen.values()) == 20
+
+
+def test_an_anchor_asks_for_few_of_its_surroundings():
+    rng = np.random.default_rng(4)
+    letters = lambda size: bytes(rng.integers(97, 123, size, dtype=np.uint8))
+    shared = letters(60)
+    data = np.frombuffer(b"".join(letters(70) + shared + letters(70) for _ in range(500)), np.uint8)
+    _, grams, *_, code = repeated_passages._chunk_anchors(np.arange(500), data, np.arange(501) * 200, 3)
+    held = Counter(grams.tolist())
+    asked = Counter(grams[code == repeated_passages.ASK].tolist())
+    assert max(held.values()) >= 500 and max(asked.values()) == repeated_passages.SURROUNDINGS

@@ -51,7 +51,7 @@ def test_near_copies(docs):
     assert near_dedup.keep_one_of_each(docs).columns == docs.columns
 
 
-def test_repeated_passages(docs):
+def _check_passages(docs):
     found, seen = _by_id(repeated_passages.remove_repeats(docs)), set()
     for i, text in _text(docs).items():
         data = text.encode()
@@ -61,6 +61,16 @@ def test_repeated_passages(docs):
         assert (found[i].n_removed, bytes(found[i].kept)) == (len(gone), bytes(b for k, b in enumerate(data) if k not in gone))
 
 
+def test_repeated_passages(docs):
+    _check_passages(docs)
+
+
+def test_passages_in_many_surroundings(spark):
+    passages = [STORY[:130], STORY[300:365], "y" * 70]
+    rows = [(i, f"{i * 7919 % 1000:09d}" * (i % 7) + passages[i % 3][i % 5 :] + f"{i * 104729 % 1000:08d}" * (i % 4) + passages[i % 2]) for i in range(150)]
+    _check_passages(spark.createDataFrame(rows, "doc_id long, text string").repartition(4))
+
+
 def test_token_table_and_counts_agree(docs, scratch_dir, spark):
     path = os.path.join(scratch_dir, "tokens")
     token_files.write_token_table(docs, _tokenizer("byte_bpe_50k.json"), path, 2)
