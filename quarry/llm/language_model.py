@@ -124,16 +124,17 @@ def slots_by_neighbours(types: np.ndarray) -> np.ndarray:
 def train_network(chunks: DataFrame, frequent: dict[str, np.ndarray]) -> Network:
     """Train on all documents to learn from.
 
-    One chunk, drawn by a hash, orders the types and gives first weights, on the driver.
+    One chunk with such documents, drawn by a hash, orders the types and gives first
+    weights, on the driver.
     From these, each task learns from its own chunks, and the results are averaged by tokens.
     """
-    drawn = chunks.select("chunk").orderBy(F.xxhash64("chunk")).first()["chunk"]
-    row = next(_rows(chunks.where(F.col("chunk") == drawn).toArrow().to_batches()))
     frequent["slots"] = np.arange(TYPES)
+    drawn = chunks.where(F.array_contains("learns", True)).select("chunk").orderBy(F.xxhash64("chunk")).first()
+    if drawn is None:
+        return Network.fresh(np.full(TYPES, 1 / TYPES))
+    row = next(_rows(chunks.where(F.col("chunk") == drawn["chunk"]).toArrow().to_batches()))
     types = word_types(row["words"], row["endings"], frequent)
     tokens, lengths = _documents(row, row["learns"])
-    if not len(tokens):
-        return Network.fresh(np.full(TYPES, 1 / TYPES))
     frequent["slots"] = slots_by_neighbours(types[tokens])
     types = frequent["slots"][types]
     first = Network.fresh(np.bincount(types[tokens], minlength=TYPES) / len(tokens))
@@ -186,7 +187,7 @@ def score_documents(docs: DataFrame, learns: Column) -> DataFrame:
         n -= np.bincount(top["ending"].to_numpy(), top["count"].to_numpy(), ENDINGS + 1)
         v -= np.bincount(top["ending"].to_numpy(), minlength=ENDINGS + 1)
     frequent = {"words": top["word"].to_numpy() if top.num_rows else np.array([END])}
-    network = train_network(chunks, frequent) if chunks.head(1) else Network.fresh(np.full(TYPES, 1 / TYPES))
+    network = train_network(chunks, frequent)
     shared = spark.sparkContext.broadcast((network.vector(), frequent, n, v, everything))
 
     def score(key, chunk: pa.Table, counts: pa.Table) -> pa.Table:

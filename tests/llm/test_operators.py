@@ -3,12 +3,16 @@
 import hashlib
 import os
 import re
+from functools import reduce
 
+import numpy as np
 import pytest
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 import corpus_pipeline
 from quarry.llm.graph import saved
+from quarry.llm.recurrent import TYPES, Network
 from quarry.llm import exact_dedup, language_model, mixing, near_dedup, piece_codec, repeated_passages, repetition, token_counts, token_files, toxicity
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, score double, part int, key string"
@@ -124,6 +128,17 @@ def test_model_scores_beat_counts_on_held_out_documents(spark, sf01):
     assert base < score < 0
 
 
+def test_network_learns_when_some_chunks_are_held_out(spark):
+    held_out = spark.range(1, 5).orderBy(F.xxhash64("id")).first()["id"]
+    docs = reduce(DataFrame.union, [spark.createDataFrame([(i, STORY)], "doc_id long, text string") for i in range(1, 5)])
+    chunks = saved(language_model.make_chunks(docs, F.col("doc_id") != held_out).withColumn("chunk", F.col("doc_ids")[0]))
+    assert chunks.count() == 4
+    untrained = Network.fresh(np.full(TYPES, 1 / TYPES)).vector()
+    train = lambda rows: language_model.train_network(rows, {"words": np.array([language_model.END])}).vector()
+    assert (train(chunks) != untrained).any()
+    assert (train(chunks.where(F.col("chunk") == held_out)) == untrained).all()
+
+
 def test_empty_table(docs, scratch_dir, spark):
     none = docs.limit(0)
     path = os.path.join(scratch_dir, "none")
