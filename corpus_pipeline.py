@@ -36,8 +36,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
 
 def encode(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Each document's SentencePiece ids, and whether they decode to its text."""
-    return piece_codec.encode_pieces(docs, tokenizer("piece_bpe_32k.model"), spans=False)
+    """Each document's SentencePiece ids with their byte spans, and whether they decode to its text."""
+    return piece_codec.encode_pieces(docs, tokenizer("piece_bpe_32k.model"))
 
 
 STAGES = [

@@ -149,6 +149,11 @@ def test_empty_table(docs, scratch_dir, spark):
         assert frame.collect() == []
 
 
+def test_pipeline_ends_with_spans(docs):
+    rows = corpus_pipeline.encode(docs.sparkSession, docs, "").collect()
+    assert rows and all(len(r.ids) == len(r.begins) == len(r.ends) for r in rows)
+
+
 def test_pipeline_keeps_the_columns_between_its_stages(spark, data_root):
     folder = os.path.join(data_root, "odd")
     docs = spark.read.parquet(os.path.join(folder, "documents.parquet"))
