@@ -144,5 +144,5 @@ def mixed_documents(docs: DataFrame, seed: int = 17, **settings) -> DataFrame:
         F.col("doc_id").alias("_id"), (F.col("taken") / F.col("size")).alias("_times")).groupBy("_id").agg(F.avg("_times").alias("_times"))
     draw = F.pmod(F.xxhash64(F.lit(seed + 1), "doc_id"), F.lit(1 << 20)) / (1 << 20)
     copies = F.floor(F.col("_times") + draw).cast("int")
-    return (docs.join(taken, F.col("doc_id") == F.col("_id")).withColumn("_copies", copies).where("_copies > 0")
+    return (docs.join(taken, F.col("doc_id").eqNullSafe(F.col("_id"))).withColumn("_copies", copies).where("_copies > 0")
             .withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies"))).select(*docs.columns))

@@ -102,6 +102,11 @@ def test_mix_meets_its_targets(docs):
     assert ((sources.taken - sources.target).abs() <= 3 * mixing.BLOCK_WORDS).all()
 
 
+def test_mix_keeps_documents_without_an_id(spark):
+    docs = spark.createDataFrame([(None, STORY, "a"), (1, STORY, "a")], "doc_id long, text string, source string")
+    assert {r.doc_id for r in mixing.mixed_documents(docs, share=2.0).collect()} == {None, 1}
+
+
 def test_repetition_verdicts(docs, spark):
     assert _by_id(repetition.repetition_report(docs))[6].kept
     again = spark.createDataFrame([(1, STORY + "\n" + STORY), (2, None)], "doc_id long, text string")
