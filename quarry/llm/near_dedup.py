@@ -118,8 +118,10 @@ def sketch(docs: DataFrame, words_in_run: int = SHINGLE_WORDS, weighted: bool =
         weights, at = np.ones(len(runs)), np.concatenate((at[:-1][filled], at[-1:]))
         if weighted:
             text = np.repeat(np.arange(len(at) - 1), np.diff(at))
-            _, inverse, counts = np.unique(runs ^ mix(text.astype(np.uint64)), return_inverse=True, return_counts=True)
-            weights = counts[inverse].astype(float)
+            _, one, counts = np.unique(runs ^ mix(text.astype(np.uint64)), return_index=True, return_counts=True)
+            order = np.argsort(one)
+            runs, weights = runs[one[order]], counts[order].astype(float)
+            at = np.searchsorted(text[one[order]], np.arange(len(at)))
         signature = dart_signatures(runs, weights, at, BANDS * BAND_ROWS)
         rows = signature.reshape(-1, BANDS, BAND_ROWS)
         bands = np.tile(np.arange(BANDS, dtype=np.uint64), (len(rows), 1))
@@ -140,12 +142,16 @@ def sketch(docs: DataFrame, words_in_run: int = SHINGLE_WORDS, weighted: bool =
                       "doc_id long, same_words array<long>, bands array<long>, planes array<long>", max_bytes=1 << 20)
 
 
-def run_sets(docs: DataFrame, words_in_run: int = SHINGLE_WORDS) -> DataFrame:
-    """``doc_id`` and ``runs``, the distinct word runs of each text as 64-bit hashes."""
+def run_sets(docs: DataFrame, words_in_run: int = SHINGLE_WORDS, weighted: bool = False) -> DataFrame:
+    """``doc_id`` and ``runs``, the distinct word runs of each text as 64-bit hashes.
+
+    With ``weighted``, the second, third, ... occurrence of a run has a hash of its own, so
+    the similarity of two sets is the weighted one of their runs.
+    """
 
     def work(batch: pa.RecordBatch) -> pa.RecordBatch:
         _, _, runs, at = _shingles(batch, words_in_run)
-        sets = [np.unique(runs[a:b]) for a, b in zip(at, at[1:])]
+        sets = [_numbered(runs[a:b]) if weighted else np.unique(runs[a:b]) for a, b in zip(at, at[1:])]
         ends = np.cumsum([0, *map(len, sets)])
         return pa.record_batch({"doc_id": batch.column("doc_id"), "runs": pa.ListArray.from_arrays(
             pa.array(ends, pa.int32()), pa.array(np.concatenate(sets).view(np.int64)))})
@@ -153,6 +159,13 @@ def run_sets(docs: DataFrame, words_in_run: int = SHINGLE_WORDS) -> DataFrame:
     return map_slices(docs.select("doc_id", "text"), work, "doc_id long, runs array<long>")
 
 
+def _numbered(runs: np.ndarray) -> np.ndarray:
+    """Hashes of a text's runs with the number of earlier occurrences."""
+    runs = np.sort(runs)
+    number = np.arange(len(runs)) - np.searchsorted(runs, runs)
+    return mix(runs + number.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15))
+
+
 def similar_pairs(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
     """The pairs ``a, b`` whose sets of word runs have at least this Jaccard similarity."""
     # The shared runs that two sets of these sizes need; whole numbers may come out a little high.
@@ -162,16 +175,17 @@ def similar_pairs(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataF
             .select("a", "b"))
 
 
-def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
+def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY, weighted: bool = False) -> DataFrame:
     """``doc_id, class_id, class_size`` of each document.
 
     Documents are linked when the Jaccard similarity of their sets of five-word runs is
-    at least ``similarity``; a text of one to four words is a single run.  A class holds
+    at least ``similarity``; a text of one to four words is a single run.  With ``weighted``,
+    a run counts as often as it occurs, in signatures and exact checks.  A class holds
     all documents that links connect, and its id is the smallest ``doc_id`` among them.
     Null, empty and blank texts are linked to nothing.  Rows with the same ``doc_id``
     are one document, and their classes are joined.
     """
-    sketches = saved(sketch(docs))
+    sketches = saved(sketch(docs, weighted=weighted))
     # Texts with the same words need no check: the first stands for all.
     first = sketches.groupBy("same_words").agg(F.min("doc_id").alias("first"))
     members = sketches.select("doc_id", "same_words").join(first, "same_words").select("doc_id", "first").distinct()
@@ -185,7 +199,7 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFram
     middle = buckets.join(company, "doc_id").groupBy("band").agg(F.max(F.struct("company", "doc_id"))["doc_id"].alias("middle"))
     buckets = saved(buckets.join(middle, "band").select("band", "doc_id", "lowest", "middle"))
     involved = buckets.select("doc_id").distinct()
-    sets = saved(run_sets(docs.join(involved, "doc_id", "left_semi")).dropDuplicates(["doc_id"]))
+    sets = saved(run_sets(docs.join(involved, "doc_id", "left_semi"), weighted=weighted).dropDuplicates(["doc_id"]))
 
     links = members.where("doc_id <> first").select(F.col("doc_id").alias("a"), F.col("first").alias("b"))
     with_middle = _compare_with(buckets, "middle", sets, similarity)

@@ -55,6 +55,14 @@ def test_near_copies(docs):
     assert near_dedup.keep_one_of_each(docs).columns == docs.columns
 
 
+def test_near_copies_by_weight(spark):
+    cycle = "one two three four five six "
+    docs = spark.createDataFrame([(1, cycle * 30), (2, cycle * 3), (3, cycle * 29), (4, STORY)], "doc_id long, text string")
+    classes = lambda **settings: {i: r.class_id for i, r in _by_id(near_dedup.near_duplicates(docs, **settings)).items()}
+    assert classes() == {1: 1, 2: 1, 3: 1, 4: 4}
+    assert classes(weighted=True) == {1: 1, 2: 2, 3: 1, 4: 4}
+
+
 def _check_passages(docs):
     found, seen = _by_id(repeated_passages.remove_repeats(docs)), set()
     for i, text in _text(docs).items():
