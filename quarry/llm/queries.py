@@ -12,7 +12,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.llm import (
+    decontamination,
     exact_dedup,
+    filter_audit,
     language_model,
     mixing,
     near_dedup,
@@ -22,6 +24,7 @@ from quarry.llm import (
     token_counts,
     token_files,
     toxicity,
+    vector_codes,
 )
 from quarry.session import new_run_dir, read_table
 
@@ -98,3 +101,25 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What remains of each document without 50-byte passages that an earlier one has."""
     return passages.remove_repeats(read_table(spark, data_dir, "documents")).select(
         "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What five quality filters remove of each source, in every order they can be applied in."""
+    return filter_audit.audit_documents(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"))
+
+
+def benchmark_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words of each document that also stand in a test item, and the items they come from."""
+    found = decontamination.find_items(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+    return found.select(
+        "doc_id", "n_words", "n_hit",
+        F.size("item_ids").cast("long").alias("n_items"),
+        F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"),
+    )
+
+
+def vector_code_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A four-byte code for each vector, with its error and a digest of the codebooks."""
+    codes, books = vector_codes.compress_vectors(read_table(spark, data_dir, "embeddings"))
+    return codes.select("vec_id", "code", "error", "label_error", F.lit(vector_codes.digest(books)).alias("codebooks_sha256"))
