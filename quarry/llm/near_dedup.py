@@ -35,6 +35,7 @@ SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 BANDS, BAND_ROWS = 20, 5  # at a similarity of 0.8, 1 in 2,800 pairs shares no band
 PLANES = 4  # bits kept of each coordinate, to compare whole signatures
+PARITY_WORDS = 16  # 64-bit words of a document's parities
 
 
 def _uniform(keys: np.ndarray) -> np.ndarray:
@@ -143,20 +144,25 @@ def sketch(docs: DataFrame, words_in_run: int = SHINGLE_WORDS, weighted: bool =
 
 
 def run_sets(docs: DataFrame, words_in_run: int = SHINGLE_WORDS, weighted: bool = False) -> DataFrame:
-    """``doc_id`` and ``runs``, the distinct word runs of each text as 64-bit hashes.
+    """``doc_id``, ``runs``, the distinct word runs of each text as 64-bit hashes, and their ``parities``.
 
-    With ``weighted``, the second, third, ... occurrence of a run has a hash of its own, so
+    Each run flips one of 1,024 parity bits, so two sets differ in at least as many runs as
+    their parities in bits.  With ``weighted``, the second, third, ... occurrence of a run has a hash of its own, so
     the similarity of two sets is the weighted one of their runs.
     """
 
     def work(batch: pa.RecordBatch) -> pa.RecordBatch:
         _, _, runs, at = _shingles(batch, words_in_run)
         sets = [_numbered(runs[a:b]) if weighted else np.unique(runs[a:b]) for a, b in zip(at, at[1:])]
-        ends = np.cumsum([0, *map(len, sets)])
-        return pa.record_batch({"doc_id": batch.column("doc_id"), "runs": pa.ListArray.from_arrays(
-            pa.array(ends, pa.int32()), pa.array(np.concatenate(sets).view(np.int64)))})
+        ends, runs = np.cumsum([0, *map(len, sets)]), np.concatenate(sets)
+        parities = np.zeros(len(sets) * PARITY_WORDS, np.uint64)
+        word = np.repeat(np.arange(len(sets)) * PARITY_WORDS, np.diff(ends)) + (runs >> np.uint64(6)).astype(np.int64) % PARITY_WORDS
+        np.bitwise_xor.at(parities, word, np.uint64(1) << (runs & np.uint64(63)))
+        listed = lambda values, ends: pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(values.view(np.int64)))
+        return pa.record_batch({"doc_id": batch.column("doc_id"), "runs": listed(runs, ends),
+                                "parities": listed(parities, np.arange(len(sets) + 1) * PARITY_WORDS)})
 
-    return map_slices(docs.select("doc_id", "text"), work, "doc_id long, runs array<long>")
+    return map_slices(docs.select("doc_id", "text"), work, "doc_id long, runs array<long>, parities array<long>")
 
 
 def _numbered(runs: np.ndarray) -> np.ndarray:
@@ -170,7 +176,8 @@ def similar_pairs(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataF
     """The pairs ``a, b`` whose sets of word runs have at least this Jaccard similarity."""
     # The shared runs that two sets of these sizes need; whole numbers may come out a little high.
     least = (F.size("x") + F.size("y")) * (similarity / (1 + similarity)) - 1e-6
-    return (pairs.join(sets.toDF("a", "x"), "a").join(sets.toDF("b", "y"), "b")
+    runs = sets.select("doc_id", "runs")
+    return (pairs.join(runs.toDF("a", "x"), "a").join(runs.toDF("b", "y"), "b")
             .where((F.least(F.size("x"), F.size("y")) >= least) & (F.size(F.array_intersect("x", "y")) >= least))
             .select("a", "b"))
 
@@ -208,7 +215,7 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY, weighted: b
     classes = components(links.union(with_middle).union(with_lowest))
     unplaced = saved(_unplaced(others, classes))
     if not unplaced.isEmpty():
-        classes = components(classes.union(similar_pairs(_rest(buckets, unplaced, sketches, classes, similarity), sets, similarity)))
+        classes = components(classes.union(similar_pairs(_rest(buckets, unplaced, sketches, sets, classes, similarity), sets, similarity)))
 
     found = docs.select("doc_id").join(classes, F.col("doc_id") == F.col("a"), "left").select(
         "doc_id", F.coalesce("b", "doc_id").alias("class_id"))
@@ -229,23 +236,28 @@ def _unplaced(buckets: DataFrame, classes: DataFrame) -> DataFrame:
             .where(F.coalesce("own", "doc_id") != F.coalesce("main", "middle")).select("band", "doc_id"))
 
 
-def _rest(buckets: DataFrame, unplaced: DataFrame, sketches: DataFrame, classes: DataFrame, similarity: float) -> DataFrame:
-    """Pairs of unplaced members with those of other classes in their buckets, if their signatures are alike.
+def _rest(buckets: DataFrame, unplaced: DataFrame, sketches: DataFrame, sets: DataFrame, classes: DataFrame, similarity: float) -> DataFrame:
+    """Pairs of unplaced members with those of other classes in their buckets that may be similar enough.
 
-    Signatures err: pairs pass from four standard deviations under ``similarity`` on.
+    The parities rule out pairs whose sets surely differ too much, which is most of them in texts
+    of up to some 1,800 words.  Signatures tell in longer texts as well, but err: pairs pass from
+    four standard deviations under ``similarity`` on.
     """
     size = BANDS * BAND_ROWS
     least = int(size * similarity - 4 * (size * similarity * (1 - similarity)) ** 0.5)
-    signatures = (sketches.select("doc_id", "planes").dropDuplicates(["doc_id"]).join(classes.toDF("doc_id", "own"), "doc_id", "left")
-                  .select("doc_id", "planes", F.coalesce("own", "doc_id")))
-    left = unplaced.select("band", F.col("doc_id").alias("a")).join(signatures.toDF("a", "x", "class_a"), "a")
+    members = (sketches.select("doc_id", "planes").dropDuplicates(["doc_id"]).join(classes.toDF("doc_id", "own"), "doc_id", "left")
+               .join(sets, "doc_id").select("doc_id", "planes", F.coalesce("own", "doc_id"), "parities", F.size("runs")))
+    left = unplaced.select("band", F.col("doc_id").alias("a")).join(members.toDF("a", "x", "class_a", "odd_a", "size_a"), "a")
     right = (buckets.join(unplaced.select("band").distinct(), "band", "left_semi")
-             .select("band", F.col("doc_id").alias("b")).join(signatures.toDF("b", "y", "class_b"), "b"))
+             .select("band", F.col("doc_id").alias("b")).join(members.toDF("b", "y", "class_b", "odd_b", "size_b"), "b"))
     unlike = F.lit(0)
     for half in range(2):
         bits = [F.col("x")[k].bitwiseXOR(F.col("y")[k]) for k in range(half, 2 * PLANES, 2)]
         unlike += F.bit_count(reduce(Column.bitwiseOR, bits))
-    return (left.join(right, (left["band"] == right["band"]) & (F.col("class_a") != F.col("class_b")) & (unlike <= size - least))
+    differ = sum((F.bit_count(F.col("odd_a")[k].bitwiseXOR(F.col("odd_b")[k])) for k in range(PARITY_WORDS)), F.lit(0))
+    may_differ = (F.col("size_a") + F.col("size_b")) * ((1 - similarity) / (1 + similarity)) + 1e-6
+    return (left.join(right, (left["band"] == right["band"]) & (F.col("class_a") != F.col("class_b"))
+                      & (differ <= may_differ) & (unlike <= size - least))
             .select("a", "b").distinct())
 
 
