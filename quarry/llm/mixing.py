@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 BLOCK_WORDS = 16
 SHARD_WORDS = 4_000_000
+SHARD_ROWS = 200_000  # many texts may have few words or none
 
 
 def apportion(targets: np.ndarray, seats: int) -> np.ndarray:
@@ -41,13 +42,13 @@ def apportion(targets: np.ndarray, seats: int) -> np.ndarray:
 
 
 def source_targets(sizes: DataFrame, weights: Sequence[float], share: float, most: float) -> DataFrame:
-    """Each source's ``source_size`` and ``target`` in words.
+    """Each source's ``source_size`` and ``target`` in words, and its ``source_rows``.
 
     Sources in the order of their names, null last, take ``weights`` in turn and
     share ``share`` times all words; none gets over ``most`` times its own, and what
     it can't take goes to the others by weight.  ``most`` is at least ``share``.
     """
-    totals = sizes.groupBy("source").agg(F.sum("size").alias("source_size"))
+    totals = sizes.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("source_rows"))
     by_name = Window.orderBy(F.col("source").asc_nulls_last())
     cycle = F.array(*map(F.lit, map(float, weights)))
     weighted = totals.withColumn("weight", F.element_at(cycle, (F.row_number().over(by_name) - 1) % len(weights) + 1))
@@ -63,7 +64,7 @@ def source_targets(sizes: DataFrame, weights: Sequence[float], share: float, mos
     fits = F.when(F.col("level") * F.col("weight") <= capacity, F.col("level"))
     shared = F.max(fits).over(everything)
     return levels.withColumn("shared", shared).select(
-        "source", "source_size", F.least(capacity, F.coalesce(F.col("shared") * F.col("weight"), capacity)).alias("target"))
+        "source", "source_size", "source_rows", F.least(capacity, F.coalesce(F.col("shared") * F.col("weight"), capacity)).alias("target"))
 
 
 def mix_sources(
@@ -86,9 +87,10 @@ def mix_sources(
     sizes = docs.select("doc_id", "source", words.alias("size"))
     targets = source_targets(sizes, weights, share, most)
     key = F.xxhash64(F.lit(seed), "doc_id")
-    # Shards of a bounded number of words, by source: a large source is many groups.
+    # Shards of a bounded number of words and rows, by source: a large source is many groups.
+    shards_of_source = F.ceil(F.greatest(F.col("source_size") / SHARD_WORDS, F.col("source_rows") / SHARD_ROWS)) + 1
     placed = (sizes.withColumnRenamed("source", "own").join(targets, F.col("own").eqNullSafe(F.col("source"))).drop("own")
-              .withColumn("shard", F.pmod(key, F.ceil(F.col("source_size") / SHARD_WORDS) + 1).cast("int")))
+              .withColumn("shard", F.pmod(key, shards_of_source).cast("int")))
     shards = placed.groupBy("source", "shard").agg(F.sum("size").alias("size"), F.first("target").alias("target"))
 
     def source_quotas(rows: pd.DataFrame) -> pd.DataFrame:
