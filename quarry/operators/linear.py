@@ -267,34 +267,37 @@ def weights_frame(spark: SparkSession, weights: np.ndarray, features: np.ndarray
     return spark.createDataFrame(pdf_rows, "feature int, weight double")
 
 
-def score_examples(
-    examples: DataFrame, weights: np.ndarray, kind: str, keep: tuple[str, ...]
-) -> DataFrame:
-    """Add ``score``: the margin (``kind='margin'``) or the probability.
+def score_models(examples: DataFrame, models: dict[str, tuple[np.ndarray, str]], keep: tuple[str, ...]) -> DataFrame:
+    """``keep`` and a column for each of ``models``, which maps its name to weights and kind of score.
 
-    A narrow ``mapInArrow`` map: the weight vector is broadcast once and each
-    task scores its Arrow batches with NumPy.  Features without a weight
-    count zero; a row with no entries scores 0 (probability 0.5).
+    The kind is ``'margin'`` or ``'probability'``.  A narrow ``mapInArrow`` map: the weight
+    vectors are broadcast once and each task scores its Arrow batches with NumPy.  Features
+    without a weight count zero; a row with no entries scores 0 (probability 0.5).
     """
-    spark = examples.sparkSession
-    bw = spark.sparkContext.broadcast(weights)
+    bw = examples.sparkSession.sparkContext.broadcast(models)
     in_schema = examples.select(*keep).schema
-    out_schema = T.StructType(list(in_schema.fields) + [T.StructField("score", T.DoubleType())])
+    out_schema = T.StructType(list(in_schema.fields) + [T.StructField(name, T.DoubleType()) for name in models])
 
     def score(batches):
-        w = bw.value
         for batch in batches:
             _, rows, idx, val, n = _csr(batch, label_col="")
-            m = _margins(w, rows, idx, val, n)
-            s = m if kind == "margin" else 1.0 / (1.0 + np.exp(-m))
+            scores = []
+            for weights, kind in bw.value.values():
+                m = _margins(weights, rows, idx, val, n)
+                scores.append(pa.array(m if kind == "margin" else 1.0 / (1.0 + np.exp(-m)), pa.float64()))
             cols = [batch.column(batch.schema.get_field_index(c)) for c in keep]
-            yield pa.RecordBatch.from_arrays(
-                cols + [pa.array(s, pa.float64())], names=list(keep) + ["score"]
-            )
+            yield pa.RecordBatch.from_arrays(cols + scores, names=[*keep, *bw.value])
 
     return examples.select(*keep, "indices", "values").mapInArrow(score, out_schema)
 
 
+def score_examples(
+    examples: DataFrame, weights: np.ndarray, kind: str, keep: tuple[str, ...]
+) -> DataFrame:
+    """Add ``score``: the margin (``kind='margin'``) or the probability."""
+    return score_models(examples, {"score": (weights, kind)}, keep)
+
+
 def objective(train: DataFrame, loss: str, weights: np.ndarray, reg: float) -> float:
     """(1/n) * sum of the loss data terms + 0.5 * reg * ||w||^2 over ``train``."""
     spark = train.sparkSession

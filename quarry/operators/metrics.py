@@ -6,19 +6,16 @@ each distinct score and totals ``P`` and ``Q``::
     AUC = sum(p * (negatives at lower scores + q / 2)) / (P * Q)
 
 It needs, for every distinct score, the number of negatives below it: a
-running sum in score order.  A bare ``Window.orderBy(score)`` would put the
-whole table in one task, so instead the distinct scores are range-partitioned
-(Spark samples the bounds, splitting heavy groups across tasks), running sums
-are taken inside each range, and each range is offset by the totals of the
-ranges before it (a table with at most one row per range and group).
+running sum in score order, taken range by range (``operators.running``).
 """
 
 from __future__ import annotations
 
 from pyspark.ml.feature import Bucketizer
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quarry.operators.running import sums_before
 from quarry.session import checkpoint_dir
 
 
@@ -48,27 +45,9 @@ def auc_from_counts(counts: DataFrame, by: tuple[str, ...] = (), num_ranges: int
                     spark=None) -> DataFrame:
     """Exact AUC from ``(by..., _s, _p, _q)`` rows: distinct scores per group."""
     spark = spark or counts.sparkSession
-    n = num_ranges or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    checkpoint_dir(spark)
-    ranged = (
-        counts.repartitionByRange(n, *by, "_s")
-        .withColumn("_part", F.spark_partition_id())
-        # Pin the range assignment: both uses below must see the same ranges,
-        # and a reliable checkpoint also survives the loss of an executor.
-        .checkpoint(eager=True)
-    )
-    before = Window.partitionBy("_part", *by).orderBy("_s").rowsBetween(
-        Window.unboundedPreceding, -1
-    )
-    within = ranged.withColumn("_q_before", F.coalesce(F.sum("_q").over(before), F.lit(0)))
-    totals = ranged.groupBy("_part", *by).agg(F.sum("_q").alias("_q_part"))
-    earlier = (Window.partitionBy(*by) if by else Window.partitionBy()).orderBy("_part").rowsBetween(
-        Window.unboundedPreceding, -1
-    )
-    offsets = totals.withColumn("_q_offset", F.coalesce(F.sum("_q_part").over(earlier), F.lit(0)))
-    joined = within.join(offsets.select("_part", *by, "_q_offset"), ["_part", *by])
+    joined = sums_before(counts, by, "_s", ["_q"], num_ranges)
     contribution = F.col("_p").cast("double") * (
-        F.col("_q_offset") + F.col("_q_before") + F.col("_q") / F.lit(2.0)
+        F.col("_q_before") + F.col("_q") / F.lit(2.0)
     )
     agg = joined.groupBy(*by).agg(
         F.sum(contribution).alias("_num"),
@@ -203,3 +182,66 @@ def ranking_report(top: DataFrame, relevant: DataFrame, k: int) -> DataFrame:
         F.avg(h / F.lit(float(k))).alias("precision_at_k"),
         F.avg(h / F.col("_liked")).alias("recall_at_k"),
     ).select(F.lit(k).alias("k"), "n_users", "n_hits", "precision_at_k", "recall_at_k")
+
+
+def threshold_curve(scored: DataFrame, score: str = "score", label: str = "label") -> DataFrame:
+    """Precision and recall of predicting 1 from each distinct score on, one row per score.
+
+    Returns ``threshold, n_predicted, n_true, precision, recall``.  Recall is null when no
+    row has label 1.
+    """
+    true = (F.col(label) == 1.0).cast("long")
+    falling = scored.groupBy((-F.col(score)).alias("_falling")).agg(F.count(F.lit(1)).alias("n"), F.sum(true).alias("true"))
+    n_predicted, n_true = (F.col(c) + F.col(f"{c}_before") for c in ("n", "true"))
+    running = sums_before(falling, [], "_falling", ["n", "true"])
+    return running.select(
+        (F.lit(0.0) - F.col("_falling")).alias("threshold"),
+        n_predicted.alias("n_predicted"), n_true.alias("n_true"),
+        (n_true / n_predicted).alias("precision"),
+        F.try_divide(n_true, running.agg(F.sum("true")).scalar()).alias("recall"),
+    )
+
+
+def _places(rows: DataFrame, score: str, place: str) -> DataFrame:
+    """Add each row's ``place`` among the other class: the share of it that ``score`` puts on the right side.
+
+    ``rows`` holds ``n`` rows of class ``_positive`` (0 or 1) each.
+    """
+    classes = {"p": F.col("_positive"), "q": 1 - F.col("_positive")}
+    counts = rows.groupBy(score).agg(*(F.sum(F.col("n") * c).alias(name) for name, c in classes.items()))
+    running = sums_before(counts, [], score, ["p", "q"])
+    positives, negatives = (running.agg(F.sum(name)).scalar() for name in classes)
+    lower = F.col("q_before") + F.col("q") / 2
+    higher = positives - F.col("p_before") - F.col("p") / 2
+    places = running.select(score, F.try_divide(lower, negatives).alias("_below"), F.try_divide(higher, positives).alias("_above"))
+    return (rows.join(places, score)
+            .withColumn(place, F.when(F.col("_positive") == 1, F.col("_below")).otherwise(F.col("_above")))
+            .drop("_below", "_above"))
+
+
+def auc_gap(scored: DataFrame, first: str, second: str, label: str = "label") -> DataFrame:
+    """Whether two scores of the same rows differ in AUC by more than chance, one row.
+
+    Returns ``n_positive, n_negative, auc_first, auc_second, gap, std_error``.  The gap is
+    the mean difference of the rows' places, so its error follows from how those differences
+    spread in both classes.  AUCs and gap are null when a class is missing, the error also
+    when one has a single row.
+    """
+    positive = (F.col(label) == 1.0).cast("long").alias("_positive")
+    rows = scored.groupBy(F.col(first).alias("_a"), F.col(second).alias("_b"), positive).agg(F.count(F.lit(1)).alias("n"))
+    placed = _places(_places(rows, "_a", "_place_a"), "_b", "_place_b")
+    checkpoint_dir(scored.sparkSession)
+    placed = placed.withColumn("d", F.col("_place_a") - F.col("_place_b")).checkpoint()
+    total = lambda value, positive: F.sum(F.when(F.col("_positive") == positive, F.col("n") * value))
+    mean = lambda name, positive: F.try_divide(total(F.col(name), positive), total(F.lit(1), positive))
+    means = [placed.agg(mean("d", k)).scalar() for k in (0, 1)]
+    off = F.col("d") - F.when(F.col("_positive") == 1, means[1]).otherwise(means[0])
+    report = placed.withColumn("squares", off * off).agg(
+        *(F.coalesce(total(F.lit(1), k), F.lit(0)).alias(name) for k, name in ((1, "n_positive"), (0, "n_negative"))),
+        mean("_place_a", 1).alias("auc_first"), mean("_place_b", 1).alias("auc_second"),
+        *(total(F.col("squares"), k).alias(f"squares_{k}") for k in (0, 1)))
+    variance = lambda k, n: F.col(f"squares_{k}") / (F.col(n) - 1) / F.col(n)
+    return report.select(
+        "n_positive", "n_negative", "auc_first", "auc_second", (F.col("auc_first") - F.col("auc_second")).alias("gap"),
+        F.when((F.col("n_positive") > 1) & (F.col("n_negative") > 1),
+               F.sqrt(variance(1, "n_positive") + variance(0, "n_negative"))).alias("std_error"))

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quarry.functions.hashing import DEFAULT_SEED, keyed_uniform, split_label
+from quarry.operators.running import history_before
 
 RATING_COLUMNS = ("user_id", "item_id", "rating")
 
@@ -279,3 +280,23 @@ def daily_rating_counts(ratings: DataFrame) -> DataFrame:
         F.avg("rating").alias("mean_rating"),
         F.sum(F.col("late").cast("long")).alias("n_late"),
     )
+
+
+def like_examples(ratings: DataFrame, liked: float = 4.0) -> DataFrame:
+    """Each timed, valid rating as an example of liking, with what was known before it.
+
+    ``label`` is 1.0 for ``liked`` stars or more.  The user's and the movie's number and mean
+    of ratings count rows with a strictly earlier ``rated_at`` only, exact repeats included,
+    so ratings made later never change an example.  Without earlier rows the mean is null.
+    """
+    rows = ratings.where(valid_rating() & F.col("rated_at").isNotNull()).select(*RATING_COLUMNS, "rated_at")
+    out = rows
+    # Joined on key and time, so a movie with very many ratings is spread over the tasks.
+    for side in ("user", "item"):
+        before = history_before(rows, f"{side}_id", "rated_at", F.col("rating")).withColumnsRenamed(
+            {"n_before": f"n_{side}_before", "sum_before": f"sum_{side}_before"})
+        out = out.join(before, [f"{side}_id", "rated_at"])
+    mean = lambda side: F.try_divide(f"sum_{side}_before", f"n_{side}_before").alias(f"mean_{side}_before")
+    return out.select(
+        "user_id", "item_id", "rated_at", (F.col("rating") >= liked).cast("double").alias("label"),
+        "n_user_before", mean("user"), "n_item_before", mean("item"))

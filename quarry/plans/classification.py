@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from quarry.operators import linear
 from quarry.operators.examples import keyed_split_examples
-from quarry.operators.metrics import binned_auc, exact_auc
+from quarry.operators.metrics import auc_gap, binned_auc, exact_auc, threshold_curve
 from quarry.operators.ratings import keyed_split
 from quarry.plans.common import run_dir, stopwatch, tables, write_parquet
 from quarry.plans.text_ingest import load_libsvm_text
@@ -90,6 +90,26 @@ def auc_logistic_gd(spark: SparkSession, data_dir: str) -> DataFrame:
     return rounded_auc(score_logistic_gd(spark, data_dir))
 
 
+def svm_threshold_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Precision and recall of the fixed-step SVM for every threshold on its held-out scores."""
+    scored = score_svm_gd(spark, data_dir)
+    return threshold_curve(scored.select(F.round("score", SCORE_DECIMALS).alias("score"), F.col("label01").alias("label")))
+
+
+def auc_gap_error(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Held-out AUC gap of the fixed-step SVM and logistic regression, with its standard error.
+
+    Both models train in the same passes and score the same rows side by side.
+    """
+    train, test = split_examples(spark, data_dir)
+    (svm, logistic), _, _ = linear.fit_gd(train, [(linear.SVM, SVM_REG), (linear.LOGISTIC, LOGISTIC_REG)], steps=STEPS)
+    scored = linear.score_models(test, {"svm": (svm.weights, "margin"), "logistic": (logistic.weights, "probability")}, ("label01",))
+    rounded = scored.select(F.col("label01").alias("label"), *(F.round(m, SCORE_DECIMALS).alias(m) for m in ("svm", "logistic")))
+    return auc_gap(rounded, "svm", "logistic").select(
+        "n_positive", "n_negative", F.col("auc_first").alias("auc_svm"), F.col("auc_second").alias("auc_logistic"),
+        *(F.round(c, SCORE_DECIMALS).alias(c) for c in ("gap", "std_error")))
+
+
 def approx_auc_binned(spark: SparkSession, data_dir: str) -> DataFrame:
     """Held-out AUC of the fixed-step SVM from equal-frequency score bins."""
     scored = score_svm_gd(spark, data_dir).persist()

@@ -15,7 +15,7 @@ from quarry.operators import ratings as ops
 from quarry.operators.baselines import bias_baseline_rmse as bias_rmse_op
 from quarry.operators.baselines import global_mean_rmse as global_mean_op
 from quarry.operators.upsert import merge_latest
-from quarry.plans.common import run_dir, tables
+from quarry.plans.common import run_dir, tables, write_parquet
 
 
 def _ratings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -132,3 +132,8 @@ def upsert_latest_ratings(spark: SparkSession, data_dir: str, out_dir: str | Non
     """
     table = run_dir(spark, "upsert-latest-ratings", out_dir)
     return merge_latest(_ratings(spark, data_dir), table)
+
+
+def build_like_examples(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Examples for predicting whether a user will like a movie, from what was known before (written and returned)."""
+    return write_parquet(ops.like_examples(_ratings(spark, data_dir)), run_dir(spark, "like-examples", out_dir))
