@@ -29,9 +29,9 @@ __all__ = [
 ]
 
 
-def parse_ratings(lines: DataFrame) -> DataFrame:
-    """Typed ``user_id, item_id, rating`` of the well-formed '::' lines in ``value``."""
-    return parse_rating_lines(lines, keep=())
+def parse_ratings(lines: DataFrame, sep: str = "::") -> DataFrame:
+    """Typed ``user_id, item_id, rating`` of the well-formed lines in ``value``."""
+    return parse_rating_lines(lines, keep=(), sep=sep)
 
 
 def binarize_labels(df: DataFrame, label_col: str = "label") -> DataFrame:

@@ -298,6 +298,34 @@ def score_examples(
     return score_models(examples, {"score": (weights, kind)}, keep)
 
 
+def score_known_features(examples: DataFrame, weights: DataFrame, keep: tuple[str, ...]) -> DataFrame:
+    """Probabilities from a written model (``feature, weight``), for examples that may have other features.
+
+    Returns ``keep``, ``n_unknown`` (entries whose feature has no weight) and ``score``.
+    Unknown entries have no effect, whatever their value; a NaN at a known feature gives
+    a NaN score.  A row without known entries scores 0.5.
+    """
+    model = weights.select("feature", "weight").orderBy("feature").toPandas()
+    bw = examples.sparkSession.sparkContext.broadcast((model["feature"].to_numpy(np.int64), model["weight"].to_numpy(np.float64)))
+    fields = examples.select(*keep).schema.fields
+    schema = T.StructType([*fields, T.StructField("n_unknown", T.IntegerType()), T.StructField("score", T.DoubleType())])
+
+    def score(batches):
+        features, weight = bw.value
+        for batch in batches:
+            _, rows, idx, val, n = _csr(batch, label_col="")
+            at = np.searchsorted(features, idx)
+            known = np.append(features, -1)[at] == idx
+            margin = np.bincount(rows[known], weights=val[known] * weight[at[known]], minlength=n)
+            unknown = np.bincount(rows[~known], minlength=n)
+            cols = [batch.column(batch.schema.get_field_index(c)) for c in keep]
+            yield pa.RecordBatch.from_arrays(
+                [*cols, pa.array(unknown, pa.int32()), pa.array(1.0 / (1.0 + np.exp(-margin)), pa.float64())],
+                names=[*keep, "n_unknown", "score"])
+
+    return examples.select(*keep, "indices", "values").mapInArrow(score, schema)
+
+
 def objective(train: DataFrame, loss: str, weights: np.ndarray, reg: float) -> float:
     """(1/n) * sum of the loss data terms + 0.5 * reg * ||w||^2 over ``train``."""
     spark = train.sparkSession

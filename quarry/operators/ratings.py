@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quarry.functions.hashing import DEFAULT_SEED, keyed_uniform, split_label
-from quarry.operators.running import history_before
+from quarry.operators.running import history_before, sums_before
 
 RATING_COLUMNS = ("user_id", "item_id", "rating")
 
@@ -300,3 +300,26 @@ def like_examples(ratings: DataFrame, liked: float = 4.0) -> DataFrame:
     return out.select(
         "user_id", "item_id", "rated_at", (F.col("rating") >= liked).cast("double").alias("label"),
         "n_user_before", mean("user"), "n_item_before", mean("item"))
+
+
+PIECE_ROWS = 100_000
+
+
+def even_parts(split_df: DataFrame, parts: int) -> DataFrame:
+    """Deal the rows of each ``split`` to ``part`` 0 to ``parts - 1``, equally many to each.
+
+    Rows are numbered by their content through running sums, and each goes to its number
+    modulo ``parts``.  The parts so differ by one row at most, whatever one user or movie
+    holds, and a repeated task deals its rows as before.  Also adds ``piece``, which cuts
+    parts into up to ``PIECE_ROWS`` rows each, to spread their writing.
+    """
+    row = F.struct(*RATING_COLUMNS)
+    copies = split_df.groupBy("split", row.alias("row")).agg(F.count(F.lit(1)).alias("n"))
+    numbered = sums_before(copies, ["split"], "row", ["n"])
+    # A row with very many copies is first cut into runs of them, which other tasks unfold.
+    runs = numbered.withColumn("start", F.explode(F.sequence(F.lit(0).cast("long"), F.col("n") - 1, F.lit(PIECE_ROWS).cast("long"))))
+    number = F.explode(F.sequence(F.col("n_before") + F.col("start"),
+                                  F.col("n_before") + F.least("n", F.col("start") + PIECE_ROWS) - 1))
+    return (runs.repartition("split", "row", "start").select("split", "row.*", number.alias("_number"))
+            .withColumns({"part": (F.col("_number") % parts).cast("int"), "piece": F.floor(F.col("_number") / (parts * PIECE_ROWS))})
+            .drop("_number"))

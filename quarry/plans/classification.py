@@ -20,6 +20,7 @@ from quarry.operators.metrics import auc_gap, binned_auc, exact_auc, threshold_c
 from quarry.operators.ratings import keyed_split
 from quarry.plans.common import run_dir, stopwatch, tables, write_parquet
 from quarry.plans.text_ingest import load_libsvm_text
+from quarry.sources import libsvm
 
 SVM_REG = 1.0
 LOGISTIC_REG = 0.0
@@ -182,6 +183,26 @@ def train_logistic(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     return _fit_any(spark, data_dir, linear.LOGISTIC, LOGISTIC_REG, out_dir, "train-logistic")
 
 
+def score_new_libsvm_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Score the LIBSVM lines with a logistic model trained on the examples table.
+
+    The model is written with its feature dimension and read back for scoring, so the new
+    lines can't change either.  Malformed lines go to a quarantine table; the scores are
+    written and returned.
+    """
+    folder = run_dir(spark, "score-new-libsvm-files", out_dir)
+    weights = train_logistic_gd(spark, data_dir, os.path.join(folder, "model"))
+    dimension = weights.agg((F.coalesce(F.max("feature"), F.lit(-1)) + 1).cast("int").alias("num_features"))
+    dimension = write_parquet(dimension, os.path.join(folder, "model", "dimension"))
+    lines = libsvm.validate_libsvm_lines(tables(spark, data_dir, "libsvm_lines")[0])
+    write_parquet(lines.where(~F.col("status").isin("ok", "skipped")).select("line_id", "path", "line_no", "value", "status"),
+                  os.path.join(folder, "quarantine"))
+    examples = libsvm.parse_libsvm_lines(tables(spark, data_dir, "libsvm_lines")[0])
+    scored = linear.score_known_features(examples, weights, ("line_id", "label"))
+    return write_parquet(scored.select("line_id", "label", dimension.scalar().alias("num_features"), "n_unknown", "score"),
+                         os.path.join(folder, "scores"))
+
+
 # --- whole jobs ------------------------------------------------------------------
 
 def _libsvm_split(spark, data_dir, folder):

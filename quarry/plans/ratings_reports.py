@@ -7,6 +7,8 @@ a table first.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -137,3 +139,23 @@ def upsert_latest_ratings(spark: SparkSession, data_dir: str, out_dir: str | Non
 def build_like_examples(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Examples for predicting whether a user will like a movie, from what was known before (written and returned)."""
     return write_parquet(ops.like_examples(_ratings(spark, data_dir)), run_dir(spark, "like-examples", out_dir))
+
+
+def write_training_splits(spark: SparkSession, data_dir: str, out_dir: str | None = None, parts: int = 8) -> DataFrame:
+    """Write the keyed split as tables ``train`` and ``test`` in even parts; return the rows of each part.
+
+    A part is a folder ``part=<k>`` of its table.  A rerun replaces both tables.
+    """
+    folder = run_dir(spark, "training-splits", out_dir)
+    dealt = ops.even_parts(ops.keyed_split_ratings(_ratings(spark, data_dir)), parts)
+    counts = None
+    for split in ("train", "test"):
+        path = os.path.join(folder, split)
+        rows = dealt.where(F.col("split") == split).drop("split")
+        rows.repartition("part", "piece").drop("piece").write.mode("overwrite").partitionBy("part").parquet(path)
+        # The schema is given, since a table without rows has no files to read it from.
+        written = spark.read.schema("user_id int, item_id int, rating double, part int").parquet(path).groupBy("part").agg(F.count("*").alias("n"))
+        every = spark.range(parts).select(F.lit(split).alias("split"), F.col("id").cast("int").alias("part"))
+        here = every.join(written, "part", "left").select("split", "part", F.coalesce("n", F.lit(0)).alias("n_rows"))
+        counts = here if counts is None else counts.unionByName(here)
+    return counts

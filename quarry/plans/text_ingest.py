@@ -51,24 +51,29 @@ def split_rating_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return keyed_split(parsed, pair_key())
 
 
-def load_ratings_text(lines: DataFrame, out_dir: str) -> DataFrame:
+def load_ratings_text(lines: DataFrame, out_dir: str, sep: str | None = rating_lines.SEPARATOR) -> DataFrame:
     """Validate lines, write ``ratings`` and ``quarantine`` tables under ``out_dir``.
 
+    With ``sep=None``, each file's separator is found from its lines, and both tables
+    have it in a column ``sep``.
     Typed rows carry ``line_id, path, user_id, item_id, rating, rated_at``;
     rejected lines keep ``line_id, path, line_no, value, status``.  Fails only
     when no line is well-formed.  Both tables are overwritten, so a rerun is
     idempotent.
     """
+    found = ["sep"] if sep is None else []
+    if sep is None:
+        lines, sep = rating_lines.find_separators(lines), F.col("sep")
     # Validated once, then written to both tables.
-    validated = rating_lines.validate_rating_lines(lines).persist(StorageLevel.MEMORY_AND_DISK)
-    typed = rating_lines.typed_columns(F.col("value"))
+    validated = rating_lines.validate_rating_lines(lines, sep=sep).persist(StorageLevel.MEMORY_AND_DISK)
+    typed = rating_lines.typed_columns(F.col("value"), sep)
     good = validated.where(F.col("status") == "ok").select(
-        "line_id", "path",
+        "line_id", "path", *found,
         typed["user_id"].alias("user_id"), typed["item_id"].alias("item_id"),
         typed["rating"].alias("rating"), typed["rated_at"].alias("rated_at"),
     )
     bad = validated.where(F.col("status") != "ok").select(
-        "line_id", "path", "line_no", "value", "status"
+        "line_id", "path", *found, "line_no", "value", "status"
     )
     try:
         table = write_parquet(good, os.path.join(out_dir, "ratings"))

@@ -156,9 +156,21 @@ def read_libsvm_text(spark, path: str) -> DataFrame:
     )
 
 
-def read_libsvm(spark, path: str) -> DataFrame:
-    """Labelled sparse examples from LIBSVM text files (malformed lines skipped)."""
-    return parse_libsvm_lines(read_libsvm_text(spark, path))
+def known_features(examples: DataFrame, num_features: int) -> DataFrame:
+    """``examples`` without the entries whose feature is at or beyond ``num_features``."""
+    kept = F.filter(F.arrays_zip("indices", "values"), lambda e: e["indices"] < num_features)
+    return (examples.withColumn("_kept", kept)
+            .withColumns({name: F.col("_kept").getField(name) for name in ("indices", "values")}).drop("_kept"))
+
+
+def read_libsvm(spark, path: str, num_features: int | None = None) -> DataFrame:
+    """Labelled sparse examples from LIBSVM text files (malformed lines skipped).
+
+    With ``num_features``, examples are read into that many features, such as those of a
+    model trained before; entries beyond them are left out.
+    """
+    examples = parse_libsvm_lines(read_libsvm_text(spark, path))
+    return examples if num_features is None else known_features(examples, num_features)
 
 
 def to_ml_vectors(examples: DataFrame, num_features: int, label_col: str = "label") -> DataFrame:

@@ -1,7 +1,7 @@
-"""Raw '::'-delimited ratings text: validation, parsing and export.
+"""Delimited ratings text: validation, parsing and finding a file's separator.
 
-A ratings line reads ``user::item::rating[::epoch_seconds[::more]]``.  Lines
-are judged one by one, entirely with JVM column expressions, so validation is
+A ratings line reads ``user::item::rating[::epoch_seconds[::more]]``; other separators
+than ``::`` can be named, or found from a file's own lines.  Lines are judged one by one, entirely with JVM column expressions, so validation is
 a narrow map over any number of files with no shuffle.
 
 Status of a line, first match wins:
@@ -30,11 +30,14 @@ from quarry.functions.numbers import (
 
 STATUSES = ("ok", "blank", "too_few_fields", "bad_id", "bad_rating", "nan_rating")
 SEPARATOR = "::"
+KNOWN_SEPARATORS = (SEPARATOR, "\t", ",", "|")
 
 
-def _fields(value: Column) -> Column:
+def _fields(value: Column, sep: Column | str) -> Column:
     # Java-style split keeps trailing empty fields; they are dropped when counting.
-    return F.split(value, SEPARATOR, -1)
+    # \Q and \E make the separator literal text in the pattern.
+    pattern = F.concat(F.lit(r"\Q"), sep, F.lit(r"\E")) if isinstance(sep, Column) else rf"\Q{sep}\E"
+    return F.split(value, pattern, -1)
 
 
 def _field_count(fields: Column) -> Column:
@@ -47,9 +50,9 @@ def _field_count(fields: Column) -> Column:
     )
 
 
-def line_status(value: Column) -> Column:
+def line_status(value: Column, sep: Column | str = SEPARATOR) -> Column:
     """Validation status of one ratings line (see the module docstring)."""
-    fields = _fields(value)
+    fields = _fields(value, sep)
     user, item = F.get(fields, 0), F.get(fields, 1)
     rating_text = trim_control(F.get(fields, 2))
     rating = decimal_value(rating_text)
@@ -63,9 +66,22 @@ def line_status(value: Column) -> Column:
     )
 
 
-def validate_rating_lines(lines: DataFrame, value_col: str = "value") -> DataFrame:
+def validate_rating_lines(lines: DataFrame, value_col: str = "value", sep: Column | str = SEPARATOR) -> DataFrame:
     """Add a ``status`` column to a table of ratings lines."""
-    return lines.withColumn("status", line_status(F.col(value_col)))
+    return lines.withColumn("status", line_status(F.col(value_col), sep))
+
+
+def find_separators(lines: DataFrame, separators: tuple[str, ...] = KNOWN_SEPARATORS) -> DataFrame:
+    """Add ``sep``: of ``separators``, the one under which most lines of the same ``path`` are well-formed.
+
+    Of equally good ones, the first wins, also in a file without a well-formed line.  The
+    counts come from one scan and have a row for each file.
+    """
+    well_formed = [F.count_if(line_status(F.col("value"), sep) == "ok") for sep in separators]
+    counts = lines.groupBy("path").agg(F.array(*well_formed).alias("_ok"))
+    best = F.array_position("_ok", F.array_max("_ok")).cast("int")
+    files = counts.select(F.col("path").alias("_file"), F.element_at(F.array(*map(F.lit, separators)), best).alias("sep"))
+    return lines.join(files, F.col("path").eqNullSafe(F.col("_file"))).drop("_file")
 
 
 def _epoch_field(fields: Column) -> Column:
@@ -78,9 +94,9 @@ def _epoch_field(fields: Column) -> Column:
     ).cast("timestamp")
 
 
-def typed_columns(value: Column) -> dict[str, Column]:
+def typed_columns(value: Column, sep: Column | str = SEPARATOR) -> dict[str, Column]:
     """Typed fields of an 'ok' line: user_id, item_id, rating and rated_at."""
-    fields = _fields(value)
+    fields = _fields(value, sep)
     return {
         "user_id": F.get(fields, 0).cast("int"),
         "item_id": F.get(fields, 1).cast("int"),
@@ -89,16 +105,17 @@ def typed_columns(value: Column) -> dict[str, Column]:
     }
 
 
-def parse_rating_lines(lines: DataFrame, keep: tuple[str, ...] = ("line_id",)) -> DataFrame:
+def parse_rating_lines(lines: DataFrame, keep: tuple[str, ...] = ("line_id",),
+                       sep: Column | str = SEPARATOR) -> DataFrame:
     """Typed ratings of the well-formed lines; other lines are left out.
 
     Returns ``keep`` columns plus ``user_id int, item_id int, rating double``.
     Fields after the third are dropped; the rating is taken exactly as
     written (no range check), and repeated lines stay repeated.
     """
-    typed = typed_columns(F.col("value"))
+    typed = typed_columns(F.col("value"), sep)
     return (
-        validate_rating_lines(lines)
+        validate_rating_lines(lines, sep=sep)
         .where(F.col("status") == "ok")
         .select(
             *keep,
@@ -124,6 +141,12 @@ def read_rating_text(spark, path: str) -> DataFrame:
     )
 
 
-def read_ratings(spark, path: str) -> DataFrame:
-    """Typed ratings from headerless '::' text files (malformed lines skipped)."""
-    return parse_rating_lines(read_rating_text(spark, path))
+def read_ratings(spark, path: str, sep: str | None = SEPARATOR) -> DataFrame:
+    """Typed ratings from headerless text files (malformed lines skipped).
+
+    With ``sep=None``, each file's separator is found from its lines.
+    """
+    lines = read_rating_text(spark, path)
+    if sep is None:
+        return parse_rating_lines(find_separators(lines), sep=F.col("sep"))
+    return parse_rating_lines(lines, sep=sep)
