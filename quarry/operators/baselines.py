@@ -35,6 +35,15 @@ def global_mean_rmse(split_df: DataFrame) -> DataFrame:
     )
 
 
+def biases(train: DataFrame, item_damping: float = 25.0, user_damping: float = 10.0) -> tuple[DataFrame, DataFrame]:
+    """``item_id, b_i`` and ``user_id, b_u`` from training rows that carry their mean ``mu``."""
+    item_bias = train.groupBy("item_id").agg(
+        (F.sum(F.col("rating") - F.col("mu")) / (F.count(F.lit(1)) + item_damping)).alias("b_i"))
+    user_bias = train.join(item_bias, "item_id").groupBy("user_id").agg(
+        (F.sum(F.col("rating") - F.col("mu") - F.col("b_i")) / (F.count(F.lit(1)) + user_damping)).alias("b_u"))
+    return item_bias, user_bias
+
+
 def bias_baseline_rmse(split_df: DataFrame, item_damping: float = 25.0,
                        user_damping: float = 10.0) -> DataFrame:
     """RMSE of ``mu + b_u + b_i`` with damped item then user biases.
@@ -47,21 +56,7 @@ def bias_baseline_rmse(split_df: DataFrame, item_damping: float = 25.0,
     train = split_df.where(F.col("split") == "train")
     test = split_df.where(F.col("split") == "test")
     mu = train.agg(F.avg("rating")).scalar()
-    item_bias = (
-        train.groupBy("item_id")
-        .agg(F.sum("rating").alias("s"), F.count(F.lit(1)).alias("n"))
-        .withColumn("mu", mu)
-        .select("item_id", ((F.col("s") - F.col("n") * F.col("mu")) /
-                            (F.col("n") + F.lit(item_damping))).alias("b_i"))
-    )
-    user_bias = (
-        train.join(item_bias, "item_id")
-        .withColumn("mu", mu)
-        .groupBy("user_id")
-        .agg(F.sum(F.col("rating") - F.col("mu") - F.col("b_i")).alias("s"),
-             F.count(F.lit(1)).alias("n"))
-        .select("user_id", (F.col("s") / (F.col("n") + F.lit(user_damping))).alias("b_u"))
-    )
+    item_bias, user_bias = biases(train.withColumn("mu", mu), item_damping, user_damping)
     scored = (
         test.join(item_bias, "item_id", "left")
         .join(user_bias, "user_id", "left")

@@ -34,6 +34,7 @@ from __future__ import annotations
 import json
 import math
 import os
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
@@ -47,10 +48,7 @@ from quarry.functions.hashing import DEFAULT_SEED, hashed_factor
 # Fixed-side factor tables at most this many rows are broadcast to the join.
 BROADCAST_FACTOR_BYTES = 64 << 20
 
-FACTOR_SCHEMA = T.StructType([
-    T.StructField("id", T.IntegerType()),
-    T.StructField("factors", T.ArrayType(T.DoubleType())),
-])
+FACTORS = T.StructField("factors", T.ArrayType(T.DoubleType()))
 
 
 def dot(a: Column, b: Column) -> Column:
@@ -59,9 +57,9 @@ def dot(a: Column, b: Column) -> Column:
 
 
 def hashed_user_factors(ids: DataFrame, id_col: str, rank: int, seed: int = DEFAULT_SEED,
-                        prefix: str = "") -> DataFrame:
-    """(id, factors): entry k of id's factor is u(prefix id ':' k)."""
-    key = F.concat(F.lit(prefix), F.col(id_col).cast("string"))
+                        prefix: str = "", hashed: str | None = None) -> DataFrame:
+    """(id, factors): entry k of id's factor is u(prefix id ':' k), with ``hashed`` in place of id if given."""
+    key = F.concat(F.lit(prefix), F.col(hashed or id_col).cast("string"))
     return ids.select(F.col(id_col).alias("id"), hashed_factor(key, rank, seed).alias("factors"))
 
 
@@ -147,7 +145,8 @@ def solve_normal_equations(
             factors = pa.ListArray.from_arrays(offsets, pa.array(x.reshape(-1), pa.float64()))
             yield pa.RecordBatch.from_arrays([ids, factors], names=["id", "factors"])
 
-    return equations.select("id", "g", "b", "n").mapInArrow(solve, FACTOR_SCHEMA)
+    return equations.select("id", "g", "b", "n").mapInArrow(
+        solve, T.StructType([equations.schema["id"], FACTORS]))
 
 
 def gram_of(factors: DataFrame, rank: int) -> np.ndarray:
@@ -231,9 +230,9 @@ def hot_keys(rows: DataFrame, key: str, parts: int) -> dict[int, int]:
         counts.unpersist()
 
 
-def _salt_table(spark: SparkSession, hot: dict[int, int], key: str) -> DataFrame:
+def _salt_table(rows: DataFrame, hot: dict[int, int], key: str) -> DataFrame:
     """(key, n_salts) for the hot keys."""
-    return spark.createDataFrame(list(hot.items()), f"{key} int, n_salts int")
+    return rows.sparkSession.createDataFrame(list(hot.items()), f"{key} {rows.schema[key].dataType.simpleString()}, n_salts int")
 
 
 def salted(rows: DataFrame, hot: dict[int, int], key: str, seed: int) -> DataFrame:
@@ -242,7 +241,7 @@ def salted(rows: DataFrame, hot: dict[int, int], key: str, seed: int) -> DataFra
     Any salt in range gives the same result, because partial sums of a key
     are merged across salts; the salt only spreads a hot key over tasks.
     """
-    table = F.broadcast(_salt_table(rows.sparkSession, hot, key))
+    table = F.broadcast(_salt_table(rows, hot, key))
     return rows.join(table, key, "left").withColumn(
         "salt",
         F.when(F.col("n_salts").isNull(), F.lit(0))
@@ -252,8 +251,7 @@ def salted(rows: DataFrame, hot: dict[int, int], key: str, seed: int) -> DataFra
 
 def replicate_salted(factors: DataFrame, hot: dict[int, int]) -> DataFrame:
     """Factor rows with a ``salt`` column; hot ids are repeated once per salt."""
-    spark = factors.sparkSession
-    table = F.broadcast(_salt_table(spark, hot, "id"))
+    table = F.broadcast(_salt_table(factors, hot, "id"))
     return factors.join(table, "id", "left").withColumn(
         "salt",
         F.explode(F.sequence(F.lit(0), F.coalesce(F.col("n_salts"), F.lit(1)) - 1)),
@@ -272,6 +270,7 @@ def fit_als_unscaled(
     scale_by_count: bool = False,
     num_partitions: int | None = None,
     stop_after: int | None = None,
+    hashed_id: Callable[[Column], Column] = lambda user_id: user_id,
 ) -> tuple[DataFrame, DataFrame]:
     """ALS with initial user factors from the seeded hash, items solved first.
 
@@ -281,7 +280,8 @@ def fit_als_unscaled(
     the same ``run_dir`` and ratings resumes after the last completed half-step;
     other ratings or settings raise an error there.
     ``stop_after`` (a half-step index) stops a run early, as an interruption
-    would.  Returns ``(user_factors, item_factors)`` read from ``run_dir``.
+    would.  ``hashed_id`` maps a user id to the one whose hash gives the initial factors,
+    where ids tell several trainings apart.  Returns ``(user_factors, item_factors)`` read from ``run_dir``.
     """
     spark = train.sparkSession
     settings = dict(rank=rank, iterations=iterations, reg=reg, implicit=implicit,
@@ -312,15 +312,12 @@ def fit_als_unscaled(
         broadcast_items = n_items * rank * 8 <= BROADCAST_FACTOR_BYTES
         total = 2 * iterations
         done = last_completed_half_step(spark, run_dir, total)
-        if done < 0:
-            users = hashed_user_factors(ratings.select("user_id").distinct(), "user_id", rank, seed)
-            items = None
+        items = spark.read.parquet(_half_dir(run_dir, done - (done % 2), "item")) if done >= 0 else None
+        if done >= 1:
+            users = spark.read.parquet(_half_dir(run_dir, done - (done + 1) % 2, "user"))
         else:
-            items = spark.read.parquet(_half_dir(run_dir, done - (done % 2), "item"))
-            users = (spark.read.parquet(_half_dir(run_dir, done, "user")) if done % 2 == 1
-                     else (spark.read.parquet(_half_dir(run_dir, done - 1, "user")) if done >= 1
-                           else hashed_user_factors(ratings.select("user_id").distinct(),
-                                                    "user_id", rank, seed)))
+            users = hashed_user_factors(ratings.select("user_id", hashed_id(F.col("user_id")).alias("_hashed")).distinct(),
+                                        "user_id", rank, seed, hashed="_hashed")
         for h in range(done + 1, total):
             if h % 2 == 0:
                 if hot:

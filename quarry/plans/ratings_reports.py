@@ -16,7 +16,7 @@ from quarry.operators import approx
 from quarry.operators import ratings as ops
 from quarry.operators.baselines import bias_baseline_rmse as bias_rmse_op
 from quarry.operators.baselines import global_mean_rmse as global_mean_op
-from quarry.operators.upsert import merge_latest
+from quarry.operators.upsert import merge_table
 from quarry.plans.common import run_dir, tables, write_parquet
 
 
@@ -129,11 +129,11 @@ def bias_baseline_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
 def upsert_latest_ratings(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Merge the ratings into a table keyed by (user, movie) holding the current rating.
 
-    Running it again over the same rows leaves the table as it is; other rows
-    are merged into it.
+    Running it again over the same rows leaves the table as it is; rows that the
+    ratings have gained since are merged into it.
     """
     table = run_dir(spark, "upsert-latest-ratings", out_dir)
-    return merge_latest(_ratings(spark, data_dir), table)
+    return merge_table(_ratings(spark, data_dir), table)
 
 
 def build_like_examples(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -8,6 +8,7 @@ run folder, and predictions are computed from what was written.
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 
 from quarry.functions.hashing import hashed_factor, keyed_uniform
 from quarry.operators import factorization as fz
+from quarry.operators.backtest import backtest
 from quarry.operators.metrics import joined_rmse_report, ranking_report, rmse_report
 from quarry.operators.ratings import (
     keyed_split,
@@ -23,6 +25,8 @@ from quarry.operators.ratings import (
     profile_ratings,
     valid_rating,
 )
+from quarry.operators.similarity import similar_items
+from quarry.operators.upsert import latest_rating_aggregate
 from quarry.plans.common import run_dir, stopwatch, tables
 from quarry.plans.text_ingest import load_ratings_text
 
@@ -410,3 +414,16 @@ def compare_recommenders(spark: SparkSession, data_dir: str, out_dir: str | None
     finally:
         train.unpersist()
         test.unpersist()
+
+
+# --- similar movies and backtests ------------------------------------------------
+
+def similar_movies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each movie's ten most similar ones by the current ratings of the users they share."""
+    return similar_items(latest_rating_aggregate(tables(spark, data_dir, "ratings")[0]).select("user_id", "item_id", "rating"))
+
+
+def backtest_recommender(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Error of explicit factors and biases on 2006, 2007 and 2008, each trained on the years before."""
+    years = [(dt.date(year, 1, 1), dt.date(year + 1, 1, 1)) for year in (2006, 2007, 2008)]
+    return backtest(tables(spark, data_dir, "ratings")[0], years, run_dir(spark, "backtest-recommender", out_dir), RANK, ITERATIONS, REG)
