@@ -28,6 +28,7 @@ from quarry.session import new_run_dir
 LENGTH, GRAM = 50, 16
 REACH = LENGTH - GRAM  # an anchor is so many bytes into a string at most
 CHUNK_BYTES = 8 << 20
+PART_BYTES = 32 << 20  # of text whose anchors meet in one task, which takes about as much memory for them
 SIDE = REACH // 2  # every string has this many bytes before its anchor, or after it
 SURROUNDINGS = 256  # that a chunk asks about for one anchor; with more, it looks up their strings at once
 _POWERS = powers(LENGTH)
@@ -244,7 +245,8 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     don't repeat each other; a null ``doc_id`` comes before all others.
     """
     spark = docs.sparkSession
-    parts = max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    parts = max(1, int(spark.conf.get("spark.sql.shuffle.partitions")), -(-size // PART_BYTES))
     path = new_run_dir(spark, "passages")
 
     def gather(batch: pa.RecordBatch) -> pa.RecordBatch:
@@ -263,6 +265,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
      .withColumn("chunk", F.monotonically_increasing_id())
      .write.option("path", f"{path}/texts").option("compression", "zstd").bucketBy(parts, "chunk").saveAsTable(table))
     chunks = spark.table(table)
+    spark.sql(f"drop table {table}")  # only its name: the files stay, and ``chunks`` reads them
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -73,8 +73,13 @@ def _check_passages(docs):
         assert (found[i].n_removed, bytes(found[i].kept)) == (len(gone), bytes(b for k, b in enumerate(data) if k not in gone))
 
 
-def test_repeated_passages(docs):
+def test_repeated_passages(docs, monkeypatch):
+    tables = docs.sparkSession.catalog.listTables
+    before = len(tables())
     _check_passages(docs)
+    monkeypatch.setattr(repeated_passages, "PART_BYTES", 4000)  # more parts than the session shuffles into
+    _check_passages(docs)
+    assert len(tables()) == before
 
 
 def test_passages_in_many_surroundings(spark):
