@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarry.functions.hashing import DEFAULT_SEED, keyed_uniform, split_label
-from quarry.operators import factorization, linear, metrics
+from quarry.operators import convex, factorization, linear, metrics
 from quarry.operators.examples import count_examples
 from quarry.operators.ratings import profile_ratings, split_sizes, valid_rating
 from quarry.sources.libsvm import binary_label, read_libsvm
@@ -64,20 +64,27 @@ def prepare_splits(train: DataFrame, test: DataFrame, num_partitions: int,
             test.repartition(num_partitions).persist(level))
 
 
-def train_svm(df: DataFrame, iterations: int = 100, reg: float = 1.0, optimizer: str = "ml"):
-    """Linear SVM weights (dense NumPy vector): ``"gd"`` fixed steps or ``"ml"`` LinearSVC."""
+def _train(df: DataFrame, loss: str, iterations: int, reg: float, optimizer: str, fit_intercept: bool):
     if optimizer == "gd":
-        (model,), _, _ = linear.fit_gd(df, [(linear.SVM, reg)], steps=iterations)
+        if fit_intercept:
+            raise ValueError("fixed steps fit no intercept")
+        (model,), _, _ = linear.fit_gd(df, [(loss, reg)], steps=iterations)
         return model.weights
-    return linear.fit_builtin(df, linear.SVM, reg, max_iter=iterations)
+    (fit,), _ = convex.fit_linear(df, [convex.Setting(loss, reg, fit_intercept)], relative=0.0, absolute=1e-6, max_passes=iterations)
+    return (fit.weights, fit.bias) if fit_intercept else fit.weights
 
 
-def train_logistic(df: DataFrame, iterations: int = 100, reg: float = 0.0, optimizer: str = "ml"):
-    """Logistic regression weights: ``"gd"`` fixed steps or ``"ml"`` LogisticRegression."""
-    if optimizer == "gd":
-        (model,), _, _ = linear.fit_gd(df, [(linear.LOGISTIC, reg)], steps=iterations)
-        return model.weights
-    return linear.fit_builtin(df, linear.LOGISTIC, reg, max_iter=iterations)
+def train_svm(df: DataFrame, iterations: int = 100, reg: float = 1.0, optimizer: str = "ml", fit_intercept: bool = False):
+    """Linear SVM weights (dense NumPy vector): ``"gd"`` takes fixed steps, ``"ml"`` goes for the optimum.
+
+    With ``fit_intercept``, returns the weights and the intercept.
+    """
+    return _train(df, linear.SVM, iterations, reg, optimizer, fit_intercept)
+
+
+def train_logistic(df: DataFrame, iterations: int = 100, reg: float = 0.0, optimizer: str = "ml", fit_intercept: bool = False):
+    """Logistic regression weights, with the options of :func:`train_svm`."""
+    return _train(df, linear.LOGISTIC, iterations, reg, optimizer, fit_intercept)
 
 
 def score_examples(weights, df: DataFrame, kind: str = "margin",

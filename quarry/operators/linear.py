@@ -17,10 +17,7 @@ Two families of trainers:
   dimension-sized vectors reach the Spark driver, which updates the weights.  Several models (losses and penalties) are
   trained in the same pass, so a penalty sweep costs one pass per step.
 
-* **Any-solver fits** (``fit_svm``, ``fit_logistic``) with Spark ML's
-  ``LinearSVC`` and ``LogisticRegression`` (no intercept, no
-  standardization); the objective of the result is checked against the
-  fixed-step weights and the better of the two is kept.
+* **Fits to the optimum** are in ``operators.convex``, on the same passes.
 
 Weights are a dense NumPy vector on the Spark driver, bounded by the feature
 dimension (not by the data), and travel to tasks as a broadcast variable.
@@ -37,8 +34,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from quarry.sources.libsvm import to_ml_vectors
-
 SVM = "svm"
 LOGISTIC = "logistic"
 
@@ -72,15 +67,20 @@ def _margins(weights: np.ndarray, rows, idx, val, n) -> np.ndarray:
     return np.bincount(rows, weights=contrib, minlength=n)
 
 
-def _coefficients(loss: str, y: np.ndarray, m: np.ndarray) -> np.ndarray:
+def _coefficients(loss, y: np.ndarray, m: np.ndarray) -> np.ndarray:
+    """Slope of each row's loss; ``loss`` is a name, or an object with ``slopes`` and ``values``."""
+    if not isinstance(loss, str):
+        return loss.slopes(y, m)
     if loss == SVM:
         s = 2.0 * y - 1.0
         return np.where(s * m < 1.0, -s, 0.0)
     return 1.0 / (1.0 + np.exp(-m)) - y
 
 
-def _objective_terms(loss: str, y: np.ndarray, m: np.ndarray) -> float:
+def _objective_terms(loss, y: np.ndarray, m: np.ndarray) -> float:
     """Sum over rows of the data term of the objective."""
+    if not isinstance(loss, str):
+        return float(loss.values(y, m).sum())
     if loss == SVM:
         s = 2.0 * y - 1.0
         return float(np.maximum(0.0, 1.0 - s * m).sum())
@@ -336,24 +336,3 @@ def objective(train: DataFrame, loss: str, weights: np.ndarray, reg: float) -> f
         return float("nan")
     _, terms, _ = gradient_pass(spark, data, [spec], weights.shape[0])
     return float(terms[0] / n + 0.5 * reg * float(weights @ weights))
-
-
-def fit_builtin(
-    train: DataFrame, loss: str, reg: float, max_iter: int = 100, dim: int | None = None
-) -> np.ndarray:
-    """Fit with Spark ML's LinearSVC or LogisticRegression; dense weights."""
-    from pyspark.ml.classification import LinearSVC, LogisticRegression
-
-    dim = feature_dimension(train) if dim is None else dim
-    data = to_ml_vectors(train, max(dim, 1), label_col="label01").persist()
-    try:
-        if loss == SVM:
-            est = LinearSVC(regParam=reg, fitIntercept=False, standardization=False,
-                            maxIter=max_iter, tol=1e-12)
-        else:
-            est = LogisticRegression(regParam=reg, fitIntercept=False, standardization=False,
-                                     maxIter=max_iter, tol=1e-12, family="binomial")
-        model = est.fit(data)
-        return np.asarray(model.coefficients.toArray(), dtype=np.float64)[:dim]
-    finally:
-        data.unpersist()

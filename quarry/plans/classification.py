@@ -11,10 +11,12 @@ from __future__ import annotations
 import os
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.operators import linear
+from quarry.functions.hashing import keyed_uniform
+from quarry.operators import convex, linear
 from quarry.operators.examples import keyed_split_examples
 from quarry.operators.metrics import auc_gap, binned_auc, exact_auc, threshold_curve
 from quarry.operators.ratings import keyed_split
@@ -157,20 +159,19 @@ def svm_reg_path_gd(spark: SparkSession, data_dir: str,
     return nonzero.join(aucs, "reg", "left").select("reg", "n_nonzero", "auc")
 
 
+def _fit_to_optimum(train: DataFrame, loss: str, reg: float) -> tuple[np.ndarray, np.ndarray]:
+    """Weights and the features that occur; the objective is within 1e-6 of the least one.
+
+    Without a penalty there may be no least one; the fit then takes ``STEPS`` passes.
+    """
+    (fit,), features = convex.fit_linear(train, [convex.Setting(loss, reg)], relative=0.0, absolute=1e-6,
+                                         max_passes=10 * STEPS if reg else STEPS)
+    return fit.weights, features
+
+
 def _fit_any(spark, data_dir, loss, reg, out_dir, name) -> DataFrame:
-    """Any-solver fit, kept only if its objective is no worse than fixed steps."""
     train, _ = split_examples(spark, data_dir)
-    data = train.persist()
-    try:
-        (gd,), features, _ = linear.fit_gd(data, [(loss, reg)], steps=STEPS)
-        dim = gd.weights.shape[0]
-        best = linear.fit_builtin(data, loss, reg, dim=dim)
-        if linear.objective(data, loss, best, reg) > linear.objective(data, loss, gd.weights, reg):
-            best = gd.weights
-        path = os.path.join(run_dir(spark, name, out_dir), "weights")
-        return _weights_table(spark, best, features, path)
-    finally:
-        data.unpersist()
+    return _weights_table(spark, *_fit_to_optimum(train, loss, reg), os.path.join(run_dir(spark, name, out_dir), "weights"))
 
 
 def train_svm(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -203,6 +204,60 @@ def score_new_libsvm_files(spark: SparkSession, data_dir: str, out_dir: str | No
                          os.path.join(folder, "scores"))
 
 
+def cross_validate_classifiers(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                               regs: tuple[float, ...] = (1e-4, 0.01, 1.0), folds: int = 3) -> DataFrame:
+    """Mean AUC over the folds for each model, penalty and intercept, and the test AUC of each model's best.
+
+    All fits, those on the whole training part included, share their passes.  The weights and
+    intercepts of all of them are written, with ``fold`` null for the whole part.
+    """
+    train, test = split_examples(spark, data_dir)
+    fold = F.floor(folds * keyed_uniform(F.concat(F.lit("fold:"), F.col("example_id").cast("string")))).cast("int")
+    train = train.withColumn("fold", fold)
+    names = {linear.SVM: "SVM", linear.LOGISTIC: "LR"}
+    settings = [convex.Setting(loss, reg, intercept, held_out) for loss in names for reg in regs
+                for intercept in (False, True) for held_out in (*range(folds), None)]
+    fits, features = convex.fit_linear(train, settings)
+    _write_fits(spark, fits, features, names, run_dir(spark, "cross-validate-classifiers", out_dir))
+
+    by_fold = _fit_aucs(train, fits, [k for k, s in enumerate(settings) if s.held_out is not None])
+    means: dict[tuple, list[float]] = {}
+    for k, s in enumerate(settings):
+        known = means.setdefault((s.loss, s.reg, s.intercept), [])
+        if by_fold.get(k) is not None:
+            known.append(by_fold[k])
+    means = {key: sum(aucs) / len(aucs) if aucs else None for key, aucs in means.items()}
+    # Of equally good settings, the larger penalty wins, then no intercept.
+    rank = lambda key: (means[key] is not None, means[key] or 0.0, key[1], not key[2])
+    chosen = {loss: max((key for key in means if key[0] == loss), key=rank) for loss in names}
+    whole = {(s.loss, s.reg, s.intercept): k for k, s in enumerate(settings) if s.held_out is None}
+    on_test = _fit_aucs(test, fits, [whole[key] for key in chosen.values()])
+    rows = [(names[key[0]], key[1], key[2], mean, key == chosen[key[0]], on_test.get(whole[key])) for key, mean in means.items()]
+    return spark.createDataFrame(rows, "model string, reg double, intercept boolean, mean_auc double, chosen boolean, test_auc double")
+
+
+def _write_fits(spark, fits: list[convex.Fitted], features: np.ndarray, names: dict[str, str], folder: str) -> None:
+    number, size = np.arange(len(fits)), len(features)
+    table = pa.table({"fit": np.repeat(number, size), "feature": np.tile(features, len(fits)),
+                      "weight": np.concatenate([fit.weights[features] for fit in fits])})
+    write_parquet(spark.createDataFrame(table), os.path.join(folder, "weights"))
+    rows = [(k, names[f.setting.loss], f.setting.reg, f.setting.intercept, f.setting.held_out, f.bias, f.bound) for k, f in enumerate(fits)]
+    schema = "fit long, model string, reg double, intercept boolean, fold int, intercept_value double, bound double"
+    write_parquet(spark.createDataFrame(rows, schema), os.path.join(folder, "fits"))
+
+
+def _fit_aucs(rows: DataFrame, fits: list[convex.Fitted], which: list[int]) -> dict[int, float | None]:
+    """AUC of each fit on the fold that it left out, or on all ``rows``; none for a fit without rows."""
+    keep = ("label01", "fold") if "fold" in rows.columns else ("label01",)
+    scored = linear.score_models(rows, {f"m{k}": (fits[k].weights, "margin") for k in which}, keep)
+    entries = []
+    for k in which:
+        entry = F.struct(F.lit(k).alias("fit"), (F.col(f"m{k}") + fits[k].bias).alias("score"))
+        entries.append(entry if fits[k].setting.held_out is None else F.when(F.col("fold") == fits[k].setting.held_out, entry))
+    by_fit = scored.select("label01", F.explode(F.array_compact(F.array(*entries))).alias("e")).select("label01", "e.*")
+    return {r["fit"]: r["auc"] for r in rounded_auc(by_fit, by=("fit",)).collect()}
+
+
 # --- whole jobs ------------------------------------------------------------------
 
 def _libsvm_split(spark, data_dir, folder):
@@ -248,13 +303,9 @@ def _fit_gd_only(train, loss, reg):
 
 
 def _fit_best(train, loss, reg):
-    """Built-in solver, timed alone; fixed-step weights replace it if they score better."""
-    (gd,), features, _ = linear.fit_gd(train, [(loss, reg)], steps=STEPS)
+    """Weights at the optimum; the clock covers the training call only."""
     with stopwatch() as clock:
-        built = linear.fit_builtin(train, loss, reg, dim=gd.weights.shape[0])
-    weights = built
-    if linear.objective(train, loss, gd.weights, reg) < linear.objective(train, loss, built, reg):
-        weights = gd.weights
+        weights, features = _fit_to_optimum(train, loss, reg)
     return weights, features, clock.seconds
 
 
@@ -265,5 +316,5 @@ def compare_classifiers_fixed_step(spark: SparkSession, data_dir: str,
 
 
 def compare_classifiers(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Whole classification job with the best of the built-in and fixed-step solvers."""
+    """Whole classification job with both models trained to their optimum."""
     return _compare(spark, data_dir, out_dir, "compare-classifiers", _fit_best)

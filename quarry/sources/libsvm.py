@@ -171,15 +171,3 @@ def read_libsvm(spark, path: str, num_features: int | None = None) -> DataFrame:
     """
     examples = parse_libsvm_lines(read_libsvm_text(spark, path))
     return examples if num_features is None else known_features(examples, num_features)
-
-
-def to_ml_vectors(examples: DataFrame, num_features: int, label_col: str = "label") -> DataFrame:
-    """``(label, features)`` with Spark ML sparse vectors, for built-in estimators."""
-    from pyspark.ml.linalg import SparseVector, VectorUDT
-
-    @F.udf(VectorUDT())
-    def to_sparse(indices, values):
-        return SparseVector(num_features, list(indices), list(values))
-
-    return examples.select(F.col(label_col).cast("double").alias("label"),
-                           to_sparse("indices", "values").alias("features"))

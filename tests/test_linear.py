@@ -1,9 +1,15 @@
 """Fixed-step gradient descent, scoring and built-in fits against NumPy."""
 
+import os
+
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from quarry.operators import linear
+from quarry import api
+from quarry.operators import convex, linear
+from quarry.plans import classification
+from tests.test_metrics import brute_auc
 
 
 def _frame(spark, rows):
@@ -84,12 +90,48 @@ def test_scores_are_margins_and_probabilities(spark):
     assert probs[2] == pytest.approx(0.5) and probs[1] == pytest.approx(1 / (1 + np.exp(-2.5)))
 
 
-def test_builtin_fits_are_no_worse_than_fixed_steps(spark):
+def test_fits_are_no_worse_than_fixed_steps(spark):
     rows = _random_rows(2, n=200, dim=30)
     df = _frame(spark, rows).cache()
     (svm, lr), _, _ = linear.fit_gd(df, [("svm", 1.0), ("logistic", 0.0)], steps=100)
-    dim = svm.weights.shape[0]
-    w_svm = linear.fit_builtin(df, "svm", 1.0, dim=dim)
+    w_svm, w_lr = api.train_svm(df, iterations=2000), api.train_logistic(df)
     assert linear.objective(df, "svm", w_svm, 1.0) <= linear.objective(df, "svm", svm.weights, 1.0) + 1e-6
-    w_lr = linear.fit_builtin(df, "logistic", 0.0, dim=dim)
     assert linear.objective(df, "logistic", w_lr, 0.0) <= linear.objective(df, "logistic", lr.weights, 0.0) + 1e-9
+
+
+def test_bounds_hold_for_folds_and_intercepts(spark):
+    rows = [(y, i, v, k % 3) for k, (y, i, v) in enumerate(_random_rows(3, n=90, dim=6))]
+    df = spark.createDataFrame(rows, "label01 double, indices array<int>, values array<double>, fold int").coalesce(1).cache()
+    settings = [convex.Setting(loss, reg, intercept, fold) for loss in ("svm", "logistic") for reg in (0.01, 1.0)
+                for intercept in (False, True) for fold in (1, None)]
+    loose, features = convex.fit_linear(df, settings)
+    tight, _ = convex.fit_linear(df, settings, relative=0.0, absolute=1e-5)
+
+    def value(fit):
+        s, total = fit.setting, 0.0
+        used = [r for r in rows if r[3] != s.held_out]
+        for y, indices, values, _ in used:
+            m = sum(v * fit.weights[i] for i, v in zip(indices, values)) + fit.bias
+            total += max(0.0, 1 - (2 * y - 1) * m) if s.loss == "svm" else np.logaddexp(0, m) - y * m
+        return total / len(used) + s.reg / 2 * float(fit.weights @ fit.weights)
+
+    assert list(features) == list(range(6))
+    for a, b in zip(loose, tight):
+        assert b.bound <= 1e-5 and -1e-5 <= value(a) - value(b) <= a.bound + 1e-9 and a.bound <= max(1e-4, 0.0101 * value(a))
+        assert a.setting.intercept or a.bias == 0
+
+
+def test_cross_validation_chooses_by_mean_auc(spark, data_root, scratch_dir):
+    path = os.path.join(data_root, "sf0.01")
+    rows = classification.cross_validate_classifiers(spark, path, scratch_dir, regs=(0.01, 1.0)).collect()
+    assert len(rows) == 8 and all(r.mean_auc is not None and (r.test_auc is None) != r.chosen for r in rows)
+    for model in ("SVM", "LR"):
+        best, = (r for r in rows if r.model == model and r.chosen)
+        assert best.mean_auc == max(r.mean_auc for r in rows if r.model == model)
+        fit = spark.read.parquet(os.path.join(scratch_dir, "fits")).where(F.col("fold").isNull()).where(
+            (F.col("model") == model) & (F.col("reg") == best.reg) & (F.col("intercept") == best.intercept)).first()
+        weights = spark.read.parquet(os.path.join(scratch_dir, "weights")).where(F.col("fit") == fit.fit)
+        w = {r.feature: r.weight for r in weights.collect()}
+        test = classification.split_examples(spark, path)[1].collect()
+        scores = [round(sum(v * w.get(i, 0.0) for i, v in zip(r.indices, r["values"])) + fit.intercept_value, 9) for r in test]
+        assert best.test_auc == pytest.approx(brute_auc(scores, [r.label01 for r in test]), abs=2e-3)
