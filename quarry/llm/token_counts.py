@@ -31,7 +31,10 @@ def token_counts(
 
     Counts equal those of the library for the file (``tokenizers`` for .json,
     ``sentencepiece`` for .model) over the whole text, without added begin, end or
-    special tokens.  A null or empty text has none.  Documents of over ``chunk_chars``
+    special tokens.  Texts are cut at single spaces, so the vocabulary must have no token
+    with a space between other characters, as ``byte_bpe_50k.json`` and
+    ``piece_bpe_32k.model``.  A null or empty text has no tokens, and repeated rows are
+    counted one by one.  Documents of over ``chunk_chars``
     characters are encoded in overlapping chunks.
     """
     shared = share_file(docs.sparkSession, tokenizer_path)

@@ -253,7 +253,10 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, least: float) -> DataFrame:
-    """``docs``, with all columns, without the rows that score ``least`` or more."""
+    """``docs``, with all columns, without the rows that score ``least`` or more.
+
+    A null text scores as an empty one, and repeated rows stay or go together.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def work(batch: pa.RecordBatch) -> pa.RecordBatch:
