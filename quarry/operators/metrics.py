@@ -102,12 +102,6 @@ def binned_auc(
     return exact_auc(bucketed, score="_bin", label=label, num_ranges=1)
 
 
-def matched_rmse(scored: DataFrame, prediction: str = "prediction", rating: str = "rating") -> Column:
-    """Aggregate: textbook RMSE over rows that have a prediction (null if none)."""
-    err = F.col(prediction) - F.col(rating)
-    return F.sqrt(F.sum(err * err) / F.count(F.col(prediction)))
-
-
 def rmse_report(test: DataFrame, predictions: DataFrame) -> DataFrame:
     """n_test, n_scored and matched RMSE, one row.
 

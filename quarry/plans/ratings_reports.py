@@ -75,7 +75,7 @@ def hot_items(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_hot_items(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Heavy-hitter movies from one pass of per-task Misra-Gries summaries."""
+    """Heavy-hitter movies from one pass, by a sketch of bounded size."""
     return approx.approx_hot_items(_ratings(spark, data_dir), min_share=0.01, error=0.0005)
 
 
