@@ -31,6 +31,7 @@ from quarry.llm.tokenizer_units import byte_encoder, loaded, share_file
 
 BLOCK = 128
 FITTING = 0.9
+SEGMENT_BYTES = 8 << 20  # of text; the more, the fewer words are looked up again
 _HEADER = struct.Struct("<4s3I")
 _MAGIC = b"QTB1"
 
@@ -116,7 +117,7 @@ def write_token_table(docs: DataFrame, tokenizer_path: str, path: str, end_id: i
         })
 
     ordered = docs.select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
-    segments = map_slices(ordered, pack, "doc_ids array<long>, lengths array<long>, n_ids long, packed binary")
+    segments = map_slices(ordered, pack, "doc_ids array<long>, lengths array<long>, n_ids long, packed binary", max_bytes=SEGMENT_BYTES)
     # The number rises with the partition, and within it; so it gives the order of all segments.
     segments.withColumn("segment", F.monotonically_increasing_id()).write.parquet(path)
 

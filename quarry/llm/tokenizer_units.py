@@ -15,6 +15,8 @@ from itertools import chain
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 
@@ -38,57 +40,23 @@ def loaded(content: bytes, build: Callable[[bytes], object]) -> object:
     return _loaded[key]
 
 
-class _Codes(dict):
-    """Numbers units as they come; ``fresh`` has those that aren't encoded yet."""
-
-    def __init__(self, fresh: list[str], number: Callable[[], int], regular: bool):
-        super().__init__()
-        self.fresh, self.number, self.regular = fresh, number, regular
-
-    def __missing__(self, unit: str) -> int:
-        if self.regular:
-            if not unit or unit[0].isspace() or unit[-1].isspace() or SPACE_MARK in (unit[0], unit[-1]):
-                self[unit] = -1
-                return -1
-            self.fresh.append(" " + unit)
-        else:
-            self.fresh.append(unit)
-        code = self[unit] = self.number()
-        return code
-
-
 class UnitEncoder:
-    """Encodes texts by their units.
+    """Encodes texts by their units, each of them once.
 
-    ``encode`` takes a list of units and gives their ids in one array, and for each unit
-    where its ids start there and how many they are.  ``opening`` is what the tokenizer
-    puts before a text that isn't empty.
+    ``encode`` takes a list of words that follow a space and a list of other units, and
+    gives their ids in one array, and for each unit where its ids start there and how many
+    they are.  ``opening`` is what the tokenizer puts before a text that isn't empty.
     """
 
-    def __init__(self, encode: Callable[[list[str]], tuple[np.ndarray, np.ndarray, np.ndarray]], opening: str = ""):
+    def __init__(self, encode: Callable[[list[str], list[str]], tuple[np.ndarray, np.ndarray, np.ndarray]], opening: str = ""):
         self.encode_units, self.opening = encode, opening
         self._forget()
 
     def _forget(self) -> None:
-        self.count, self.fresh = 0, []
-        self.after_space = _Codes(self.fresh, self._number, True)
-        self.whole = _Codes(self.fresh, self._number, False)
+        self.after_space: dict[str, int] = {}  # codes of words, -1 for those that don't start a unit
+        self.whole: dict[str, int] = {}  # codes of units with what stands before them
         self.ids, self.starts, self.sizes = np.zeros(0, np.uint32), np.zeros(0, np.int64), np.zeros(0, np.int64)
 
-    def _number(self) -> int:
-        self.count += 1
-        return self.count - 1
-
-    def _codes(self, text: str) -> np.ndarray:
-        if not text:
-            return np.zeros(0, np.int64)
-        first, *rest = text.split(" ")
-        codes = np.array(list(map(self.after_space.__getitem__, rest)), np.int64)
-        if not first or first[-1].isspace() or first[-1] == SPACE_MARK or codes.size and codes.min() < 0:
-            first, *rest = _BOUNDARY.split(text)
-            codes = np.fromiter((self.whole[" " + unit] for unit in rest), np.int64, len(rest))
-        return np.concatenate(([self.whole[self.opening + first]], codes))
-
     def lengths(self, texts: list[str]) -> np.ndarray:
         """Number of ids of each text."""
         codes, at = self._look_up(texts)
@@ -102,18 +70,45 @@ class UnitEncoder:
         source = np.arange(ends[-1]) + np.repeat(self.starts[codes] - ends[:-1], sizes)
         return self.ids[source], ends[at]
 
+    def _learn(self, words: list[str], units: list[str]) -> None:
+        """Encode the words and units that are new."""
+        new = [word for word in words if word not in self.after_space]
+        regular = [word for word in new if word and word.strip() == word and word.strip(SPACE_MARK) == word]
+        if len(regular) < len(new):
+            self.after_space.update(dict.fromkeys(new, -1))
+        others = [unit for unit in dict.fromkeys(units) if unit not in self.whole]
+        if not regular and not others:
+            return
+        count = len(self.sizes)
+        self.after_space.update(zip(regular, range(count, count + len(regular))))
+        self.whole.update(zip(others, range(count + len(regular), count + len(regular) + len(others))))
+        ids, starts, sizes = self.encode_units(regular, others)
+        self.starts = np.concatenate((self.starts, starts + len(self.ids)))
+        self.sizes = np.concatenate((self.sizes, sizes))
+        self.ids = np.concatenate((self.ids, ids))
+
     def _look_up(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        if self.count > MAX_UNITS:
+        """Codes of the units of all texts, and where each text's codes start."""
+        if len(self.sizes) > MAX_UNITS:
             self._forget()
-        parts = [self._codes(text) for text in texts]
-        if self.fresh:
-            ids, starts, sizes = self.encode_units(self.fresh)
-            self.fresh.clear()
-            self.starts = np.concatenate((self.starts, starts + len(self.ids)))
-            self.sizes = np.concatenate((self.sizes, sizes))
-            self.ids = np.concatenate((self.ids, ids))
-        at = np.concatenate(([0], np.cumsum([len(part) for part in parts], dtype=np.int64)))
-        return np.concatenate([np.zeros(0, np.int64), *parts]), at
+        split = pc.split_pattern(pa.array(texts, pa.string()), " ")
+        units, at = split.values.dictionary_encode(), split.offsets.to_numpy()
+        words = units.dictionary.to_numpy(zero_copy_only=False).tolist()  # only distinct ones are looked up one by one
+        firsts = [self.opening + first if first else "" for first in split.values.take(pa.array(at[:-1])).to_pylist()]
+        self._learn(words, firsts)
+        codes = np.fromiter(map(self.after_space.__getitem__, words), np.int64, len(words))[units.indices.to_numpy()]
+        codes[at[:-1]] = [-1 if not first or first[-1].isspace() or first[-1] == SPACE_MARK else self.whole[first] for first in firsts]
+        odd = np.unique(np.searchsorted(at, np.flatnonzero(codes < 0), side="right") - 1).tolist()
+        if not odd:
+            return codes, at
+        # Here some spaces stand beside other white space, and don't part units.
+        parts = np.split(codes, at[1:-1])
+        for i in odd:
+            first, *rest = _BOUNDARY.split(texts[i])
+            own = [self.opening + first, *(" " + unit for unit in rest)] if texts[i] else []
+            self._learn([], own)
+            parts[i] = np.fromiter(map(self.whole.__getitem__, own), np.int64, len(own))
+        return np.concatenate(parts), np.concatenate(([0], np.cumsum([len(part) for part in parts])))
 
 
 def byte_tokenizer(content: bytes):
@@ -127,27 +122,19 @@ def byte_tokenizer(content: bytes):
 
 
 def byte_encoder(content: bytes) -> UnitEncoder:
-    """Most new units are encoded as one text, whose tokens with a space in front start a unit."""
+    """Words are encoded as one text, in which each token with a space in front starts a word."""
     tokenizer = loaded(content, byte_tokenizer)
     opens = np.zeros(tokenizer.get_vocab_size(), bool)
     opens[[i for token, i in tokenizer.get_vocab().items() if token.startswith("Ġ")]] = True
 
-    def encode(units: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        plain = [len(u) > 1 and u[0] == " " and not (u[1].isspace() or u[-1].isspace() or " " in u[1:]) for u in units]
-        joined = [u for u, is_plain in zip(units, plain) if is_plain]
-        single = [u for u, is_plain in zip(units, plain) if not is_plain]
-        texts = ["".join(joined[k : k + 1000]) for k in range(0, len(joined), 1000)]
-        parts = [np.array(e.ids, np.uint32) for e in tokenizer.encode_batch_fast(texts + single, add_special_tokens=False)]
+    def encode(words: list[str], others: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        texts = [" " + " ".join(words[k : k + 1000]) for k in range(0, len(words), 1000)]
+        parts = [np.array(e.ids, np.uint32) for e in tokenizer.encode_batch_fast(texts + others, add_special_tokens=False)]
         ids = np.concatenate(parts)
         ends = np.cumsum([len(part) for part in parts])
         together = ends[len(texts) - 1] if texts else 0
-        begins = np.flatnonzero(opens[ids[:together]])
-        starts, stops = np.empty((2, len(units)), np.int64)
-        plain = np.array(plain)
-        starts[plain], stops[plain] = begins, np.append(begins[1:], together)[: len(begins)]
-        stops[~plain] = ends[len(texts) :]
-        starts[~plain] = np.concatenate(([together], ends[len(texts) :]))[:-1]
-        return ids, starts, stops - starts
+        starts = np.concatenate((np.flatnonzero(opens[ids[:together]]), [together], ends[len(texts) :]))
+        return ids, starts[:-1], np.diff(starts)
 
     return UnitEncoder(encode)
 
@@ -162,8 +149,8 @@ def piece_encoder(content: bytes) -> UnitEncoder:
     """For models that put a space before a text and change no character."""
     processor = loaded(content, piece_processor)
 
-    def encode(units: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        each = processor.encode([unit[1:] for unit in units], num_threads=1)
+    def encode(words: list[str], others: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        each = processor.encode(words + [unit[1:] for unit in others], num_threads=1)
         sizes = np.fromiter(map(len, each), np.int64, len(each))
         return np.fromiter(chain.from_iterable(each), np.uint32, int(sizes.sum())), np.cumsum(sizes) - sizes, sizes
 
