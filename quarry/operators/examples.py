@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from quarry.functions.hashing import DEFAULT_SEED
 from quarry.operators.ratings import keyed_split, split_sizes
+from quarry.operators.running import sums_before
 from quarry.sources.libsvm import binary_label
 
 
@@ -107,3 +108,27 @@ def split_leakage_examples(split_df: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("n_leaked"),
         F.countDistinct("example_id").alias("n_leaked_ids"),
     ).select(n_test.alias("n_test"), "n_leaked", "n_leaked_ids")
+
+
+def feature_drift(old: DataFrame, new: DataFrame) -> DataFrame:
+    """``feature, share_old, share_new, distance``: how far each feature's values differ between two sets of rows.
+
+    Shares are of the rows that have an entry; null and NaN entries don't count.  ``distance``
+    is the largest gap between the shares of rows with at most some value (the
+    Kolmogorov-Smirnov distance), where rows without an entry have the value 0.  A side
+    without rows has a null share, and then all distances are null.
+
+    Only entries are counted, outermost values first and each sign by itself, so the many
+    rows at 0 need none; a feature that most rows have is spread over tasks.
+    """
+    sides = {"old": old, "new": new}
+    counted = [entries(rows).select("feature", "value", *(F.lit(int(name == side)).alias(name) for name in sides)) for side, rows in sides.items()]
+    held = counted[0].unionByName(counted[1]).where(F.col("value").isNotNull() & ~F.isnan("value"))
+    counts = held.groupBy("feature", F.signum("value").alias("sign"), (-F.abs("value")).alias("inward")).agg(
+        *(F.sum(name).alias(name) for name in sides))
+    n_rows = {name: rows.agg(F.count(F.lit(1))).scalar() for name, rows in sides.items()}
+    beyond = [F.try_divide(F.col(name) + F.col(f"{name}_before"), n_rows[name]) for name in sides]
+    running = sums_before(counts, ["feature", "sign"], "inward", list(sides))
+    return running.withColumn("gap", F.abs(beyond[0] - beyond[1]) * F.abs("sign")).groupBy("feature").agg(
+        *(F.sum(name).alias(name) for name in sides), F.max("gap").alias("distance"),
+    ).select("feature", *(F.try_divide(F.col(name), n_rows[name]).alias(f"share_{name}") for name in sides), "distance")

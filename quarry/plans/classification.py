@@ -15,8 +15,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry import storage
 from quarry.functions.hashing import keyed_uniform
 from quarry.operators import convex, linear
+from quarry.operators.calibration import calibration_steps
 from quarry.operators.examples import keyed_split_examples
 from quarry.operators.metrics import auc_gap, binned_auc, exact_auc, threshold_curve
 from quarry.operators.ratings import keyed_split
@@ -99,6 +101,12 @@ def svm_threshold_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     return threshold_curve(scored.select(F.round("score", SCORE_DECIMALS).alias("score"), F.col("label01").alias("label")))
 
 
+def calibrate_svm_scores(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Probability of the positive class for every range of the fixed-step SVM's held-out scores, written and returned."""
+    scored = score_svm_gd(spark, data_dir).select(F.round("score", SCORE_DECIMALS).alias("score"), F.col("label01").alias("label"))
+    return write_parquet(calibration_steps(scored), os.path.join(run_dir(spark, "calibrate-svm-scores", out_dir), "calibration"))
+
+
 def auc_gap_error(spark: SparkSession, data_dir: str) -> DataFrame:
     """Held-out AUC gap of the fixed-step SVM and logistic regression, with its standard error.
 
@@ -204,6 +212,34 @@ def score_new_libsvm_files(spark: SparkSession, data_dir: str, out_dir: str | No
                          os.path.join(folder, "scores"))
 
 
+def refresh_classifier(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Retrain the logistic model with the LIBSVM lines, and serve it if it ranks held-out lines better.
+
+    Both models' weights are written, and malformed lines go to a quarantine table.  The
+    file ``served`` names the model to use; it changes only after the comparison.  Lines
+    with a NaN value are left out.
+    """
+    folder = run_dir(spark, "refresh-classifier", out_dir)
+    lines = load_libsvm_text(tables(spark, data_dir, "libsvm_lines")[0], folder).where(~F.exists("values", F.isnan))
+    new = keyed_split(lines.withColumnRenamed("label", "label01"), F.col("line_id").cast("string"))
+    columns = ["label01", "indices", "values"]
+    old = split_examples(spark, data_dir)[0].select(*columns)
+    training = {"current": old, "retrained": old.unionByName(new.where("split = 'train'").select(*columns))}
+    models = {}
+    for name, rows in training.items():
+        (model,), features, _ = linear.fit_gd(rows, [(linear.LOGISTIC, LOGISTIC_REG)], steps=STEPS)
+        _weights_table(spark, model.weights, features, os.path.join(folder, f"weights-{name}"))
+        models[name] = (model.weights, "probability")
+    scored = linear.score_models(new.where("split = 'test'"), models, ("label01",))
+    by_model = scored.select("label01", F.inline(F.array(*(F.struct(F.lit(m).alias("model"), F.col(m).alias("score")) for m in models))))
+    found = {r["model"]: (r["n_test"], r["auc"]) for r in rounded_auc(by_model, by=("model",)).collect()}
+    (_, current), (_, retrained) = (found.get(name, (0, None)) for name in models)
+    served = "retrained" if retrained is not None and retrained > current else "current"
+    storage.write_text(spark, os.path.join(folder, "served"), served)
+    report = [(name, rows.count(), *found.get(name, (0, None)), name == served) for name, rows in training.items()]
+    return spark.createDataFrame(report, "model string, n_train bigint, n_test bigint, auc double, served boolean")
+
+
 def cross_validate_classifiers(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                                regs: tuple[float, ...] = (1e-4, 0.01, 1.0), folds: int = 3) -> DataFrame:
     """Mean AUC over the folds for each model, penalty and intercept, and the test AUC of each model's best.

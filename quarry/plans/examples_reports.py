@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from quarry.operators import examples as ops
 from quarry.operators.metrics import auc_from_counts, exact_auc
 from quarry.plans.common import run_dir, tables
-from quarry.sources.libsvm import binary_label
+from quarry.sources.libsvm import binary_label, parse_libsvm_lines
 from quarry.sources.writers import libsvm_text
 
 
@@ -47,6 +47,11 @@ def feature_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.feature_stats(_examples(spark, data_dir))
 
 
+def libsvm_feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each feature of the LIBSVM lines differs from the examples table, before a model scores them."""
+    return ops.feature_drift(_examples(spark, data_dir), parse_libsvm_lines(tables(spark, data_dir, "libsvm_lines")[0]))
+
+
 def duplicate_examples(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of identical examples stored under two or more ids."""
     return ops.duplicate_examples(_examples(spark, data_dir))
