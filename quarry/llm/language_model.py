@@ -170,7 +170,9 @@ def score_documents(docs: DataFrame, learns: Column) -> DataFrame:
     """
     spark = docs.sparkSession
     path = new_run_dir(spark, "language-model")
-    make_chunks(docs, learns).withColumn("chunk", F.monotonically_increasing_id()).write.option("compression", "zstd").parquet(path)
+    # A file for each chunk: Parquet's reader takes a file's rows into memory together.
+    numbered = make_chunks(docs, learns).withColumn("chunk", F.monotonically_increasing_id())
+    numbered.write.option("compression", "zstd").option("maxRecordsPerFile", 1).parquet(path)
     chunks = spark.read.parquet(path)
     listed = chunks.select("chunk", F.posexplode(F.arrays_zip("words", "counts", "endings")).alias("place", "of"))
     entries = listed.select("chunk", "place", F.col("of.words").alias("word"), F.col("of.counts").alias("count"), F.col("of.endings").alias("ending"))

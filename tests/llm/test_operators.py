@@ -157,6 +157,14 @@ def test_network_learns_when_some_chunks_are_held_out(spark):
     assert (train(chunks.where(F.col("chunk") == held_out)) == untrained).all()
 
 
+def test_chunks_lie_in_files_of_their_own(docs, scratch_dir, spark, monkeypatch):
+    monkeypatch.setattr(language_model, "CHUNK_BYTES", 2000)
+    monkeypatch.setattr(language_model, "new_run_dir", lambda *_: os.path.join(scratch_dir, "chunks"))
+    language_model.score_documents(docs.coalesce(1), F.lit(True))
+    in_file = spark.read.parquet(os.path.join(scratch_dir, "chunks")).groupBy(F.input_file_name()).count().collect()
+    assert len(in_file) > 1 and {row["count"] for row in in_file} == {1}
+
+
 def test_empty_table(docs, scratch_dir, spark):
     none = docs.limit(0)
     path = os.path.join(scratch_dir, "none")
