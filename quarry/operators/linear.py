@@ -13,7 +13,7 @@ Two families of trainers:
   ``(label01, indices, values)`` into CSR arrays and computes margins and the
   partial gradient with NumPy, reducing its rows to one dense partial per
   model.  The partials are summed on the Spark driver when they are few enough, and
-  otherwise by a partial-aggregated ``groupBy(model, feature)``, so only
+  otherwise on the executors, by model and slice of features, so only
   dimension-sized vectors reach the Spark driver, which updates the weights.  Several models (losses and penalties) are
   trained in the same pass, so a penalty sweep costs one pass per step.
 
@@ -37,11 +37,6 @@ from pyspark.sql import types as T
 SVM = "svm"
 LOGISTIC = "logistic"
 
-_PARTIAL_SCHEMA = T.StructType([
-    T.StructField("model", T.IntegerType()),
-    T.StructField("feature", T.IntegerType()),
-    T.StructField("g", T.DoubleType()),
-])
 
 def _csr(batch: pa.RecordBatch, label_col: str = "label01"):
     """(labels, row_of_entry, indices, values, n_rows) of one Arrow batch."""
@@ -157,18 +152,29 @@ def _trace_reg(spec: GDModel) -> float:
     return 1.0 if spec.loss == SVM else 0.0
 
 
-# Largest partial-gradient payload (bytes) collected straight from the tasks;
-# above it, partials are summed by a partial-aggregated groupBy first.
-DIRECT_COLLECT_BYTES = 128 * 1024 * 1024
+# Largest partial-gradient payload (bytes) collected straight from several tasks in a pass;
+# above it, the tasks' partials are summed on the executors first.
+DIRECT_COLLECT_BYTES = 2 * 1024 * 1024
+# Features whose partials are summed together.
+SLICE_FEATURES = 1 << 16
 
 _BLOB_SCHEMA = T.StructType([
     T.StructField("model", T.IntegerType()),
+    T.StructField("first", T.IntegerType()),
     T.StructField("g", T.BinaryType()),
     T.StructField("terms", T.DoubleType()),
     T.StructField("touched", T.BinaryType()),
 ])
 
 
+def _sum_blobs(blobs: pa.Table) -> pa.Table:
+    """One row for the partials of the same model and features."""
+    total = np.sum([np.frombuffer(g.as_py(), np.float64) for g in blobs["g"]], axis=0)
+    touched = np.bitwise_or.reduce([np.frombuffer(t.as_py(), np.uint8) for t in blobs["touched"]])
+    return pa.table({"model": blobs["model"][:1], "first": blobs["first"][:1], "g": pa.array([total.tobytes()], pa.binary()),
+                     "terms": [float(np.sum(blobs["terms"].to_numpy()))], "touched": pa.array([touched.tobytes()], pa.binary())})
+
+
 def _partition_partials(batches, W, losses, dim):
     """Dense per-model gradient sums, data terms and touched-feature mask of one task."""
     k_models = len(losses)
@@ -192,11 +198,9 @@ def gradient_pass(spark: SparkSession, data: DataFrame, specs: list[GDModel], di
                    n_parts: int | None = None):
     """One pass: per-model gradient sums, data terms of the objective, touched features.
 
-    Each task reduces its rows to one dense partial per model.  When
-    ``partitions * models * dim`` doubles fit in ``DIRECT_COLLECT_BYTES`` the
-    partials are collected as they are (one stage per step); otherwise they
-    are emitted as sparse ``(model, feature, g)`` rows and summed by a
-    partial-aggregated ``groupBy`` so the Spark driver receives one row per feature.
+    Each task reduces its rows to one dense partial per model.  The Spark driver sums
+    them if they are small or from one task only.  Otherwise executors sum them by model
+    and slice of features, so that what the driver gets doesn't grow with the tasks.
     """
     losses = [s.loss for s in specs]
     n_models = len(specs)
@@ -204,58 +208,34 @@ def gradient_pass(spark: SparkSession, data: DataFrame, specs: list[GDModel], di
     bw = spark.sparkContext.broadcast(W)
     if n_parts is None:
         n_parts = data.rdd.getNumPartitions()
-    direct = n_parts * n_models * max(dim, 1) * 8 <= DIRECT_COLLECT_BYTES
+    direct = n_parts <= 1 or n_parts * n_models * max(dim, 1) * 8 <= DIRECT_COLLECT_BYTES
+    slices = range(0, max(dim, 1), SLICE_FEATURES)
 
     def blobs(batches):
         grads, terms, touched = _partition_partials(batches, bw.value, losses, dim)
-        mask = np.packbits(touched).tobytes()
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(np.arange(n_models, dtype=np.int32)),
-             pa.array([grads[k].tobytes() for k in range(n_models)], pa.binary()),
-             pa.array(terms, pa.float64()),
-             pa.array([mask] + [b""] * (n_models - 1), pa.binary())],
-            schema=pa.schema([("model", pa.int32()), ("g", pa.binary()),
-                              ("terms", pa.float64()), ("touched", pa.binary())]),
-        )
-
-    def sparse(batches):
-        grads, terms, touched = _partition_partials(batches, bw.value, losses, dim)
-        feats = np.flatnonzero(touched).astype(np.int32)
-        models = np.repeat(np.arange(n_models, dtype=np.int32), feats.shape[0] + 1)
-        features = np.tile(np.concatenate([feats, np.array([-1], np.int32)]), n_models)
-        values = np.concatenate([np.concatenate([grads[k][feats], [terms[k]]])
-                                 for k in range(n_models)])
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(models), pa.array(features), pa.array(values, pa.float64())],
-            schema=pa.schema([("model", pa.int32()), ("feature", pa.int32()), ("g", pa.float64())]),
-        )
+        for k in range(n_models):
+            for first in slices:
+                part = slice(first, first + SLICE_FEATURES)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([k], pa.int32()), pa.array([first], pa.int32()), pa.array([grads[k][part].tobytes()], pa.binary()),
+                     pa.array([0.0 if first else terms[k]], pa.float64()),
+                     pa.array([b"" if k else np.packbits(touched[part]).tobytes()], pa.binary())],
+                    names=_BLOB_SCHEMA.names)
 
     grads = np.zeros((n_models, dim))
     data_terms = np.zeros(n_models)
     touched = np.zeros(dim, dtype=bool)
     try:
-        if direct:
-            for r in data.mapInArrow(blobs, _BLOB_SCHEMA).collect():
-                k = r["model"]
-                grads[k] += np.frombuffer(r["g"], dtype=np.float64, count=dim)
-                data_terms[k] += r["terms"]
-                if r["touched"]:
-                    touched |= np.unpackbits(
-                        np.frombuffer(r["touched"], dtype=np.uint8), count=dim
-                    ).astype(bool)
-        else:
-            summed = (
-                data.mapInArrow(sparse, _PARTIAL_SCHEMA)
-                .groupBy("model", "feature")
-                .agg(F.sum("g").alias("g"))
-                .toPandas()
-            )
-            is_term = summed["feature"].to_numpy() < 0
-            terms_rows = summed[is_term]
-            data_terms[terms_rows["model"].to_numpy()] = terms_rows["g"].to_numpy()
-            feats = summed[~is_term]
-            grads[feats["model"].to_numpy(), feats["feature"].to_numpy()] = feats["g"].to_numpy()
-            touched[feats["feature"].to_numpy()] = True
+        partials = data.mapInArrow(blobs, _BLOB_SCHEMA)
+        if not direct:
+            partials = partials.groupBy("model", "first").applyInArrow(_sum_blobs, _BLOB_SCHEMA)
+        for r in partials.collect():
+            k, g = r["model"], np.frombuffer(r["g"], dtype=np.float64)
+            part = slice(r["first"], r["first"] + len(g))
+            grads[k, part] += g
+            data_terms[k] += r["terms"]
+            if r["touched"]:
+                touched[part] |= np.unpackbits(np.frombuffer(r["touched"], dtype=np.uint8), count=len(g)).astype(bool)
     finally:
         bw.unpersist()
     return grads, data_terms, np.flatnonzero(touched).astype(np.int64)

@@ -69,6 +69,17 @@ def test_gd_matches_numpy(spark, monkeypatch, direct):
         assert m.weights == pytest.approx(numpy_gd(rows, dim, loss, reg, 7), abs=1e-12)
 
 
+def test_driver_gets_one_gradient_for_all_tasks(spark, monkeypatch):
+    size = 100_000
+    data = _frame(spark, [(float(k % 2), [k, size - 1], [1.0, 2.0]) for k in range(64)]).repartition(8)
+    collect, received = type(data).collect, []
+    monkeypatch.setattr(type(data), "collect", lambda frame: received.extend(collect(frame)) or received)
+    (gradient,), (terms,), touched = linear.gradient_pass(spark, data, [linear.GDModel("svm", 1.0, np.zeros(size))], size)
+    assert sum(len(row["g"]) for row in received) == 8 * size
+    assert gradient[:3].tolist() == [1, -1, 1] and gradient[-1] == 0 and terms == 64
+    assert touched.tolist() == [*range(64), size - 1]
+
+
 def test_trace_is_objective_after_each_step(spark):
     rows = _random_rows(8, n=40, dim=10)
     df = _frame(spark, rows)
