@@ -56,7 +56,7 @@ class Words:
         onward = np.where(ends - starts >= BEGINNING, grams[np.minimum(starts + 5, len(grams) - 1)] & 0xFFFF, 0)
         features[at[1:] - 1] = grams[starts + 1] * np.uint32(2_246_822_519) + onward.astype(np.uint32) + np.uint32(1)
         features = (features * np.uint32(2_654_435_761)) >> np.uint32(32 - FEATURE_BITS)
-        return cls(starts, ends, first, offsets, features.astype(np.int64), at)
+        return cls(starts, ends, first, offsets, features.astype(np.int32), at)
 
     @classmethod
     def of_many(cls, texts: pa.Array, at_once: int = AT_ONCE) -> Words:
@@ -190,19 +190,26 @@ def _fit_field(words: Words, label: np.ndarray, text_of: np.ndarray, toxic: np.n
     own = np.flatnonzero(used[text_of])
     counts = np.diff(words.at)[own]
     at = np.concatenate(([0], np.cumsum(counts)))
-    features = words.features[np.arange(at[-1]) + np.repeat(words.at[own] - at[:-1], counts)]
+    features = np.concatenate([words.features[words.at[words.first[k]] : words.at[words.first[k + 1]]] for k in np.flatnonzero(used)])
     label, heads = label[own], words.heads()[own]
     before = np.concatenate(([0], label[:-1])) * ~heads
     seen = np.log(np.bincount(before * 2 + label, minlength=4).reshape(2, 2) + 1)
+    # Texts don't depend on each other, so some at a time give the same sums in less memory.
+    cuts = np.append(np.flatnonzero(heads)[::AT_ONCE], len(own))
+    parts = [(slice(a, b), slice(at[a], at[b])) for a, b in zip(cuts[:-1], cuts[1:])]
     size = 1 << FEATURE_BITS
     weights, bias, moves = np.zeros(size), np.log((label.sum() + 1) / len(label)), np.zeros((2, 2))
     squares = np.full(size, 1e-2)
     for _ in range(rounds):  # ascent on the likelihood of the labels, with a step of its own for each weight
-        p, moved = marginals(np.add.reduceat(weights[features], at[:-1]) + bias, heads, moves)
-        gradient = np.bincount(features, np.repeat(label - p, counts), minlength=size) - 0.01 * weights
+        gradient, moved = -0.01 * weights, np.zeros((2, 2))
+        for some, inside in parts:
+            emission = np.add.reduceat(weights[features[inside]], at[some] - at[some.start]) + bias
+            p, pairs = marginals(emission, heads[some], moves)
+            gradient += np.bincount(features[inside], np.repeat(label[some] - p, counts[some]), minlength=size)
+            moved += pairs.sum(axis=0)
         squares += gradient**2
         weights += 0.5 * gradient / np.sqrt(squares)
-        moves += 0.5 * (seen - np.log(moved.sum(axis=0) + 1))
+        moves += 0.5 * (seen - np.log(moved + 1))
         moves = np.clip(moves - moves[:, :1], -8, 8)
     return weights, bias, moves
 
