@@ -2,11 +2,13 @@
 
 import hashlib
 import os
+import threading
 
 import numpy as np
 import pytest
 
 from quarry.operators import factorization as fz
+from quarry.plans import recommendation
 
 
 def u(key: str) -> float:
@@ -243,3 +245,16 @@ def test_top_items_scored_in_chunks_match_brute_force(spark, monkeypatch, max_sc
         want = [(i + 1, iid) for i, (_, iid) in enumerate(cands[:5])]
         assert sorted(got.get(uid, [])) == want
     assert 31 not in got
+
+
+def test_fits_of_a_sweep_run_side_by_side(spark, sf001, scratch_dir, monkeypatch):
+    together = threading.Barrier(3, timeout=60)
+    ids = lambda rows, c: fz.hashed_user_factors(rows.select(c).distinct(), c, 2)
+
+    def fit(train, *_):
+        together.wait()
+        return ids(train, "user_id"), ids(train, "item_id")
+
+    monkeypatch.setattr(fz, "fit_als", fit)
+    found = recommendation.als_rank_sweep(spark, sf001, scratch_dir, ranks=(5, 10, 20), regs=(1.0,)).collect()
+    assert sorted(row["rank"] for row in found) == [5, 10, 20]
