@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from quarry.operators.backtest import backtest
-from quarry.operators.similarity import similar_items
+from quarry.operators.similarity import rows_by_tile, similar_items
 from quarry.operators.upsert import latest_rating_aggregate, merge_table
 from quarry.plans import ratings_reports, recommendation
 
@@ -40,6 +40,13 @@ def _check(found, rows):
     assert all(row[1] == pytest.approx(expected[key][1], abs=2e-9) for key, row in found.items())
 
 
+def test_ratings_go_only_to_tiles_of_their_users_movies(spark):
+    rows = spark.createDataFrame([(1, 0, 10, 4.0, 16.0), (1, 39, 49, 2.0, 4.0), (2, 5, 15, 3.0, 9.0)],
+                                 "user_id int, index int, item_id int, rating double, norm double")
+    found = sorted((r["user_id"], r["index"], r["tile"]) for r in rows_by_tile(rows, blocks=40, tile_items=1).collect())
+    assert found == [(1, 0, 0), (1, 0, 39), (1, 39, 39), (1, 39, 39 * 40 + 39), (2, 5, 5 * 40 + 5)]
+
+
 @pytest.mark.parametrize("tile_items", [7, 64, 1024])
 def test_one_very_active_user_and_one_very_popular_movie(spark, tile_items):
     rng = np.random.default_rng(4)
