@@ -55,14 +55,14 @@ def _factor_rows(users: DataFrame, items: DataFrame, folder: str) -> DataFrame:
 
 
 def train_als_explicit(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Count-scaled explicit ALS (rank 10, 20 iterations, lambda 1) with Spark ML."""
+    """Count-scaled explicit ALS (rank 10, 20 iterations, lambda 1)."""
     train, _ = split_ratings(spark, data_dir)
     users, items = fz.fit_als(train, RANK, ITERATIONS, REG)
     return _factor_rows(users, items, run_dir(spark, "train-als-explicit", out_dir))
 
 
 def train_als_implicit(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Count-scaled implicit ALS (rank 10, 20 iterations, lambda 1, alpha 1) with Spark ML."""
+    """Count-scaled implicit ALS (rank 10, 20 iterations, lambda 1, alpha 1)."""
     train, _ = split_ratings(spark, data_dir)
     users, items = fz.fit_als(train, RANK, ITERATIONS, REG, implicit=True, alpha=ALPHA)
     return _factor_rows(users, items, run_dir(spark, "train-als-implicit", out_dir))
@@ -103,10 +103,10 @@ def resume_als_training(spark: SparkSession, data_dir: str, out_dir: str | None
     folder = run_dir(spark, "resume-als-training", out_dir)
     steps = os.path.join(folder, "steps")
     try:
-        fz.fit_als_unscaled(train, steps, RANK, ITERATIONS, REG, stop_after=stop_after)
+        fz.fit_als_unscaled(train, steps, RANK, ITERATIONS, REG, stop_after=stop_after, keep_users=True)
     except fz.TrainingStopped:
         pass
-    users, items = fz.fit_als_unscaled(train, steps, RANK, ITERATIONS, REG)
+    users, items = fz.fit_als_unscaled(train, steps, RANK, ITERATIONS, REG, keep_users=True)
     return _factor_rows(users, items, folder)
 
 
