@@ -1,15 +1,20 @@
 """How a recommender would have done: trained on the past only, at several times.
 
-All trainings run as one.  The ids of users and movies carry the number of their cutoff, so
-the trainings share each pass over the ratings and never mix.
+Each training has its own share of the tasks, and some run side by side: a task then sums up
+the equations of one training's movies only.  Afterwards the ids of users and movies carry the
+number of their cutoff, so that all periods are scored together and never mix.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import os
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark import inheritable_thread_target
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarry.operators.baselines import biases
@@ -18,16 +23,13 @@ from quarry.operators.ratings import valid_rating
 
 # More than the range of 32-bit ids, so ids of different cutoffs never meet.
 _STRIDE = 1 << 33
+TRAININGS_AT_ONCE = 3
 
 
 def _micros(day: dt.date) -> int:
     return int(dt.datetime(day.year, day.month, day.day, tzinfo=dt.timezone.utc).timestamp()) * 10**6
 
 
-def _original_id(numbered: Column) -> Column:
-    return F.pmod(numbered + _STRIDE // 2, F.lit(_STRIDE)) - _STRIDE // 2
-
-
 def backtest(ratings: DataFrame, periods: Sequence[tuple[dt.date, dt.date]], run_dir: str, rank: int = 10,
              iterations: int = 20, reg: float = 1.0) -> DataFrame:
     """Error of explicit factors and of damped biases on each period, trained on what came before it.
@@ -47,7 +49,17 @@ def backtest(ratings: DataFrame, periods: Sequence[tuple[dt.date, dt.date]], run
     train = ids(rows.withColumn("period", number(lambda k: at < F.get(starts, k))))
     test = ids(rows.withColumn("period", number(lambda k: (at >= F.get(starts, k)) & (at < F.get(ends, k)))))
 
-    users, items = fit_als_unscaled(train, run_dir, rank, iterations, reg, hashed_id=_original_id)
+    at_once = max(1, min(TRAININGS_AT_ONCE, len(periods)))
+    tasks = max(1, spark.sparkContext.defaultParallelism // at_once)
+
+    def fit(k: int) -> list[DataFrame]:
+        past = rows.where(at < _micros(periods[k][0]))
+        factors = fit_als_unscaled(past, os.path.join(run_dir, f"period-{k}"), rank, iterations, reg, num_partitions=tasks)
+        return [side.select((F.col("id").cast("long") + k * _STRIDE).alias("id"), "factors") for side in factors]
+
+    with ThreadPoolExecutor(at_once) as pool:
+        fits = list(pool.map(inheritable_thread_target(spark)(fit), range(len(periods))))
+    users, items = (reduce(DataFrame.unionByName, side) for side in zip(*fits))
     means = train.groupBy("period").agg(F.avg("rating").alias("mu"), F.count(F.lit(1)).alias("n_train"))
     means = F.broadcast(means)  # a row for each period
     item_bias, user_bias = biases(train.join(means, "period"))

@@ -36,10 +36,13 @@ def global_mean_rmse(split_df: DataFrame) -> DataFrame:
 
 
 def biases(train: DataFrame, item_damping: float = 25.0, user_damping: float = 10.0) -> tuple[DataFrame, DataFrame]:
-    """``item_id, b_i`` and ``user_id, b_u`` from training rows that carry their mean ``mu``."""
+    """``item_id, b_i`` and ``user_id, b_u`` from training rows that carry their mean ``mu``.
+
+    The items' biases go to the training rows, which stay where they are.
+    """
     item_bias = train.groupBy("item_id").agg(
         (F.sum(F.col("rating") - F.col("mu")) / (F.count(F.lit(1)) + item_damping)).alias("b_i"))
-    user_bias = train.join(item_bias, "item_id").groupBy("user_id").agg(
+    user_bias = train.join(F.broadcast(item_bias), "item_id").groupBy("user_id").agg(
         (F.sum(F.col("rating") - F.col("mu") - F.col("b_i")) / (F.count(F.lit(1)) + user_damping)).alias("b_u"))
     return item_bias, user_bias
 

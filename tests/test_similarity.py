@@ -9,7 +9,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from quarry.operators import backtest as backtesting
 from quarry.operators.backtest import backtest
+from quarry.operators.factorization import fit_als_unscaled
 from quarry.operators.similarity import rows_by_tile, similar_items
 from quarry.operators.upsert import latest_rating_aggregate, merge_table
 from quarry.plans import ratings_reports, recommendation
@@ -103,3 +105,19 @@ def test_a_grown_table_merges_as_a_new_one(spark, data_root, scratch_dir):
         assert grown == sorted(map(repr, latest_rating_aggregate(ratings.union(ratings.limit(50))).collect()))
     fresh = ratings_reports.upsert_latest_ratings(spark, os.path.join(data_root, "odd"), os.path.join(scratch_dir, "fresh"))
     assert sorted(map(repr, fresh.collect())) == sorted(map(repr, latest_rating_aggregate(ratings).collect()))
+
+
+def test_backtest_gives_each_training_its_own_tasks(spark, scratch_dir, monkeypatch):
+    shares = []
+
+    def fit(past, folder, rank, iterations, reg, num_partitions):
+        shares.append((past.count(), num_partitions))
+        return fit_als_unscaled(past, folder, rank, iterations, reg, num_partitions=num_partitions)
+
+    monkeypatch.setattr(backtesting, "fit_als_unscaled", fit)
+    days = [dt.datetime(2000 + k, 6, 1) for k in range(3)]
+    frame = spark.createDataFrame([(u, i, 3.0, day) for day in days for u in range(4) for i in range(3)],
+                                  "user_id int, item_id int, rating double, rated_at timestamp")
+    backtest(frame, [(dt.date(y, 1, 1), dt.date(y + 1, 1, 1)) for y in (2000, 2001, 2002)], scratch_dir, 2, 1).collect()
+    assert sorted(n for n, _ in shares) == [0, 12, 24]
+    assert sum(tasks for _, tasks in shares) <= max(3, spark.sparkContext.defaultParallelism)
