@@ -16,7 +16,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.functions.hashing import hashed_factor, keyed_uniform
+from quarry.functions.hashing import hashed_factor
 from quarry.operators import factorization as fz
 from quarry.operators.backtest import backtest
 from quarry.operators.metrics import joined_rmse_report, ranking_report, rmse_report
@@ -25,7 +25,6 @@ from quarry.operators.ratings import (
     keyed_split_ratings,
     pair_key,
     profile_ratings,
-    valid_rating,
 )
 from quarry.operators.similarity import similar_items
 from quarry.operators.upsert import latest_rating_aggregate
@@ -147,34 +146,22 @@ def join_predictions_hashed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _hashed_pair_terms(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per (user, item) pair: counts, sums and the hashed-factor error terms.
+    """Per held-out (user, item) pair: counts, sums and the hashed-factor error terms.
 
     The split is keyed on the pair, so every pair is wholly 'train' or wholly
-    'test'.  One aggregation per pair gives its row count ``k`` and the sums
-    ``s1 = sum r`` and ``s2 = sum r^2``; the split, the seen users and items
-    and every squared-error sum follow from these pair rows.  All branches
-    read the same aggregation (no filter below it), so Spark scans the
-    ratings and shuffles once and reuses that exchange.
+    'test', and only test pairs are joined.  Each gives its row count ``k`` and the sums
+    ``s1 = sum r`` and ``s2 = sum r^2``, from which every squared-error sum follows.  Factors
+    are hashed once for each user and item with training rows, not for each pair.
     """
-    ratings = tables(spark, data_dir, "ratings")[0]
-    pairs = (
-        ratings.where(valid_rating())
-        .groupBy("user_id", "item_id")
-        .agg(F.count(F.lit(1)).alias("k"), F.sum("rating").alias("s1"),
-             F.sum(F.col("rating") * F.col("rating")).alias("s2"))
-        .withColumn("is_train", keyed_uniform(pair_key()) < F.lit(0.8))
-    )
-    per_user = pairs.groupBy("user_id").agg(
-        F.sum(F.when(F.col("is_train"), F.col("k"))).alias("n_u"))
-    per_item = pairs.groupBy("item_id").agg(F.max("is_train").alias("item_seen"))
-    x = hashed_factor(F.col("user_id").cast("string"), RANK)
-    y = hashed_factor(F.concat(F.lit("i"), F.col("item_id").cast("string")), RANK)
-    scored = ~F.col("is_train") & F.col("n_u").isNotNull() & F.col("item_seen")
+    train, test = split_ratings(spark, data_dir)
+    pairs = test.groupBy("user_id", "item_id").agg(
+        F.count(F.lit(1)).alias("k"), F.sum("rating").alias("s1"), F.sum(F.col("rating") * F.col("rating")).alias("s2"))
+    users = train.groupBy("user_id").agg(F.count(F.lit(1)).alias("n_u")).withColumn("x", hashed_factor(F.col("user_id").cast("string"), RANK))
+    items = train.select("item_id").distinct().withColumn("y", hashed_factor(F.concat(F.lit("i"), F.col("item_id").cast("string")), RANK))
     return (
-        pairs.join(per_user, "user_id").join(per_item, "item_id")
-        .withColumn("is_test", ~F.col("is_train"))
-        .withColumn("scored", scored)
-        .withColumn("p", F.when(F.col("scored"), fz.dot(x, y)))
+        pairs.join(items, "item_id", "left").join(users, "user_id", "left")
+        .withColumn("scored", F.col("x").isNotNull() & F.col("y").isNotNull())
+        .withColumn("p", F.when(F.col("scored"), fz.dot(F.col("x"), F.col("y"))))
         # sum over the pair's rows of (p - r)^2
         .withColumn("sse", F.col("k") * F.col("p") * F.col("p")
                     - 2 * F.col("p") * F.col("s1") + F.col("s2"))
@@ -185,7 +172,7 @@ def rmse_matched_hashed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Textbook RMSE over the scored test rows, with test and scored counts."""
     pairs = _hashed_pair_terms(spark, data_dir)
     agg = pairs.agg(
-        F.sum(F.when(F.col("is_test"), F.col("k"))).alias("n_test"),
+        F.sum("k").alias("n_test"),
         F.sum(F.when(F.col("scored"), F.col("k"))).alias("n_scored"),
         F.sum(F.when(F.col("scored"), F.col("sse"))).alias("sse"))
     return agg.select(
@@ -204,7 +191,7 @@ def rmse_joined_hashed(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     pairs = _hashed_pair_terms(spark, data_dir)
     agg = pairs.agg(
-        F.sum(F.when(F.col("is_test"), F.col("k"))).alias("n_test"),
+        F.sum("k").alias("n_test"),
         F.sum(F.when(F.col("scored"), F.col("k") * F.col("k"))).alias("n_terms"),
         F.sum(F.when(F.col("scored"), F.col("k") * F.col("sse"))).alias("sse"))
     return agg.select(
@@ -225,7 +212,7 @@ def rmse_by_activity_hashed(spark: SparkSession, data_dir: str) -> DataFrame:
         cond = F.col("scored") & ((F.col("n_u") >= lo) if hi is None else F.col("n_u").between(lo, hi))
         bucket = F.when(cond, F.lit(name)) if bucket is None else bucket.when(cond, F.lit(name))
     return (
-        pairs.withColumn("bucket", bucket)
+        pairs.where("scored").withColumn("bucket", bucket)
         .groupBy("bucket")
         .agg(F.countDistinct("user_id").alias("n_users"),
              F.sum("k").cast("bigint").alias("n_scored"),

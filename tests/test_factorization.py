@@ -296,3 +296,9 @@ def test_lists_skip_groups_that_cannot_hold_a_better_candidate():
     none = np.zeros(0, np.int64)
     places, _ = groups.best(users, none, none, 4)
     assert groups.ids[places].tolist() == np.argsort(-(users @ factors.T), axis=1)[:, :4].tolist()
+
+
+def test_hashed_errors_take_held_out_pairs_only(spark, sf001):
+    held_out = recommendation.split_ratings(spark, sf001)[1].groupBy("user_id", "item_id").count()
+    terms = recommendation._hashed_pair_terms(spark, sf001).select("user_id", "item_id", "k")
+    assert sorted(map(tuple, terms.collect())) == sorted(map(tuple, held_out.collect()))
