@@ -7,9 +7,13 @@ also for fits that leave out a fold of the rows.
 
 The hinge loss is rounded off over a ``width`` beside its corner, which moves it by half
 that width at most.  With a penalty, the gradient ``g`` bounds how far the loss still is
-from the least one: by ``||g||^2 / (2 * reg)`` for the weights, and by the intercept's part
-times the farthest that the best one can be.  A fit is done when this bound, the rounding
+from the least one: by ``||g||^2 / (2 * reg)`` without an intercept.  With one, the slopes of
+the two classes must cancel out; lessening those of the steeper class until they do gives a
+point of the dual problem, and so a bound.  A fit is done when this bound, the rounding
 included, is within its tolerance; otherwise its width shrinks and it goes on.
+
+Features that most rows have bend the loss far more than others do.  Under a small penalty,
+steps are scaled by that curvature, which saves many passes, and a gradient each.
 """
 
 from __future__ import annotations
@@ -26,6 +30,7 @@ from quarry.operators.linear import LOGISTIC, SVM, GDModel, feature_dimension, g
 
 MEMORY = 20
 FIRST_WIDTH = 0.1
+LEAST_CURVATURE = 0.005  # for the scale of steps; features of few rows would else move too far
 
 
 @dataclass(frozen=True)
@@ -74,8 +79,22 @@ class _RowLoss:
         return self._weigh(code, np.where(short > self.width, short - self.width / 2, short * short / (2 * self.width)))
 
 
-def minimize(point: np.ndarray) -> Generator[np.ndarray, tuple[float, np.ndarray], None]:
-    """Limited-memory BFGS from ``point``: yields points, and takes each one's value and gradient."""
+@dataclass(frozen=True)
+class _Squares:
+    """A slope of 1 in each row: on squared values, the gradient is then the features' sums of squares."""
+
+    def slopes(self, code: np.ndarray, margin: np.ndarray) -> np.ndarray:
+        return np.ones(len(code))
+
+    def values(self, code: np.ndarray, margin: np.ndarray) -> np.ndarray:
+        return np.zeros(len(code))
+
+
+def minimize(point: np.ndarray, scale_by: np.ndarray | float = 1.0) -> Generator[np.ndarray, tuple[float, np.ndarray], None]:
+    """Limited-memory BFGS from ``point``: yields points, and takes each one's value and gradient.
+
+    ``scale_by`` is a guess of the inverse curvature along each coordinate, up to a common factor.
+    """
     value, slope = yield point
     steps: list[tuple[np.ndarray, np.ndarray, float]] = []
     while True:
@@ -85,9 +104,9 @@ def minimize(point: np.ndarray) -> Generator[np.ndarray, tuple[float, np.ndarray
             way = way - shares[-1] * turned
         if steps:
             _, turned, scale = steps[-1]
-            way = way / (scale * (turned @ turned))
+            way = scale_by * way / (scale * (turned @ (scale_by * turned)))
         else:
-            way = way / max(np.linalg.norm(slope), 1.0)
+            way = scale_by * way / max(np.linalg.norm(slope), 1.0)
         for (moved, turned, scale), share in zip(steps, reversed(shares)):
             way = way + (share - scale * (turned @ way)) * moved
         fall = slope @ way
@@ -114,37 +133,50 @@ def minimize(point: np.ndarray) -> Generator[np.ndarray, tuple[float, np.ndarray
 class _Fit:
     """One fit between two passes: the point it asks about, and how good its last ones were."""
 
-    def __init__(self, setting: Setting, rows: int, size: int, relative: float, absolute: float):
+    def __init__(self, setting: Setting, rows: int, size: int, relative: float, absolute: float,
+                 longest: float, scale_by: np.ndarray | float):
         self.setting, self.rows, self.relative, self.absolute = setting, rows, relative, absolute
+        self.longest, self.scale_by = longest, scale_by  # no row is longer than this
         self.width = FIRST_WIDTH if setting.loss == SVM else 0.0
         self.best, self.bound, self.done = np.zeros(size), math.inf, rows == 0
         self._start(self.best)
 
     def _start(self, point: np.ndarray) -> None:
-        self.search = minimize(point)
+        self.search = minimize(point, self.scale_by)
         self.asks = next(self.search)
 
     def loss(self) -> _RowLoss:
         return _RowLoss(self.setting.loss, self.width, self.setting.held_out)
 
+    def model(self) -> GDModel:
+        """What a pass has to compute; the intercept is the weight of both classes' own feature."""
+        return GDModel(self.loss(), self.setting.reg, np.append(self.asks, self.asks[-1]))
+
     def take(self, gradient: np.ndarray, total: float) -> None:
-        """Use what a pass found at ``asks``; the last feature is the intercept."""
+        """Use what a pass found at ``asks``; the last two features are 1 in the rows of one class each."""
         reg, point = self.setting.reg, self.asks
-        slope = gradient / self.rows
+        slope = gradient[:-1] / self.rows
         slope[:-1] += reg * point[:-1]
-        slope[-1] *= self.setting.intercept
-        value = float(total / self.rows + reg / 2 * (point[:-1] @ point[:-1]))
+        negative, positive = abs(gradient[-2:]) / self.rows
+        slope[-1] = (negative - positive) * self.setting.intercept
+        loss = float(total / self.rows)
+        value = float(loss + reg / 2 * (point[:-1] @ point[:-1]))
         gap = math.inf
         if reg:
-            # Neither the best weights nor those here are longer than this, by the penalty's share of the loss.
-            length = math.sqrt(2 * (value + self.width) / reg)
-            gap = min(value, float(slope[:-1] @ slope[:-1] / (2 * reg) + abs(slope[-1]) * 2 * (1 + length)))
-        bound = gap + self.width / 2
+            gap = float(slope[:-1] @ slope[:-1] / (2 * reg))
+            if slope[-1]:
+                tilt = abs(slope[-1])
+                gap = float((np.linalg.norm(slope[:-1]) + tilt * self.longest) ** 2 / (2 * reg) + loss * tilt / max(negative, positive))
+            gap = min(value, gap)
+        # A row's rounding follows from its slope, and is at most this on average.
+        steep = float(negative + positive)
+        rounding = self.width * (steep - steep * steep / 2)
+        bound = gap + rounding
         if bound <= self.bound or not reg:
             self.best, self.bound = point, bound
         if bound <= max(self.absolute, self.relative * max(value - gap, 0.0)):
             self.done = True
-        elif self.width and gap <= self.width / 8:
+        elif self.width and gap <= rounding / 4:
             self.width /= 4
             self._start(point)
         else:
@@ -164,25 +196,37 @@ def fit_linear(train: DataFrame, settings: Sequence[Setting], relative: float =
     Each objective ends within ``relative`` or ``absolute`` of the least possible, whichever is
     more, unless ``max_passes`` come first; ``bound`` tells.  An unpenalized fit has no bound
     and takes all passes.  Also returns the features that occur in ``train``.  Features are
-    taken to have values around 1 or less.  Fits without rows have weights of 0.
+    taken to have values around 1 or less, and to occur once in a row.  Fits without rows have weights of 0.
     """
     spark = train.sparkSession
     size = feature_dimension(train)
     fold = F.col("fold") if "fold" in train.columns else F.lit(0)
-    # The intercept is one more feature, of value 1 in every row.
+    # The intercept is one more feature for each class, of value 1 in all of its rows.
+    own = F.when(F.col("label01") == 1, size + 1).otherwise(size)
     data = train.select((F.col("label01") + 2 * fold).cast("double").alias("label01"),
-                        F.concat("indices", F.array(F.lit(size))).alias("indices"),
+                        F.concat("indices", F.array(own)).alias("indices"),
                         F.concat("values", F.array(F.lit(1.0))).alias("values")).persist()
     try:
-        counts = {int(r["fold"]): r["n"] for r in data.groupBy(F.floor(F.col("label01") / 2).alias("fold")).agg(F.count("*").alias("n")).collect()}
-        fits = [_Fit(s, sum(n for k, n in counts.items() if k != s.held_out), size + 1, relative, absolute) for s in settings]
+        square = F.aggregate("values", F.lit(0.0), lambda total, v: total + v * v) - 1
+        by_fold = data.groupBy(F.floor(F.col("label01") / 2).alias("fold")).agg(
+            F.count("*").alias("n"), F.max(square).alias("longest"), F.sum(square).alias("squares")).collect()
+        counts = {int(r["fold"]): r["n"] for r in by_fold}
+        longest = math.sqrt(max((r["longest"] for r in by_fold), default=0.0))
+        mean_square = sum(r["squares"] for r in by_fold) / max(1, sum(counts.values()))
+        # A larger penalty outweighs the features' curvature; without any, the steps decide where a fit ends.
+        scaled = [0 < s.reg < mean_square for s in settings]
+        if any(scaled):
+            squared = data.withColumn("values", F.transform("values", lambda v: v * v))
+            (sums,), _, _ = gradient_pass(spark, squared, [GDModel(_Squares(), 0.0, np.zeros(size + 2))], size + 2)
+            curvature = np.append(sums[:-2], sums[-2:].sum()) / sum(counts.values())
+        fits = [_Fit(s, sum(n for k, n in counts.items() if k != s.held_out), size + 1, relative, absolute, longest,
+                     1 / (curvature + max(s.reg, LEAST_CURVATURE)) if by_curvature else 1.0) for s, by_curvature in zip(settings, scaled)]
         parts, features = data.rdd.getNumPartitions(), np.zeros(0, np.int64)
         for _ in range(max_passes):
             going = [fit for fit in fits if not fit.done]
             if not going:
                 break
-            models = [GDModel(fit.loss(), fit.setting.reg, fit.asks) for fit in going]
-            gradients, totals, touched = gradient_pass(spark, data, models, size + 1, parts)
+            gradients, totals, touched = gradient_pass(spark, data, [fit.model() for fit in going], size + 2, parts)
             features = touched[touched < size]
             for fit, gradient, total in zip(going, gradients, totals):
                 fit.take(gradient, total)

@@ -132,6 +132,21 @@ def test_bounds_hold_for_folds_and_intercepts(spark):
         assert a.setting.intercept or a.bias == 0
 
 
+def test_intercepts_take_few_passes(spark):
+    rng = np.random.default_rng(4)
+    rows = []
+    for _ in range(400):
+        # The first features occur in most rows, the last ones in few.
+        indices = np.flatnonzero(rng.random(60) < 1 / (1 + np.arange(60) / 4))
+        values = rng.random(len(indices)) + 0.1
+        values /= max(np.linalg.norm(values), 1e-9)
+        rows.append((float(values @ np.cos(indices) + 0.3 * rng.normal() > -0.2), indices.tolist(), values.tolist()))
+    (fit,), _ = convex.fit_linear(_frame(spark, rows).coalesce(1), [convex.Setting("svm", 0.01, True)], max_passes=50)
+    margins = [sum(v * fit.weights[i] for i, v in zip(indices, values)) + fit.bias for _, indices, values in rows]
+    loss = np.mean([max(0.0, 1 - (2 * y - 1) * m) for (y, _, _), m in zip(rows, margins)])
+    assert fit.bound <= 0.0101 * (loss + 0.01 / 2 * float(fit.weights @ fit.weights))
+
+
 def test_cross_validation_chooses_by_mean_auc(spark, data_root, scratch_dir):
     path = os.path.join(data_root, "sf0.01")
     rows = classification.cross_validate_classifiers(spark, path, scratch_dir, regs=(0.01, 1.0)).collect()
